@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinnis.plans import reports
+from kinnis.plans import quality, reports
+from kinnis.session import scratch_dir
 from kinnis.sources.tables import Tables
 
 
@@ -120,3 +121,50 @@ def table_key_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_properties(spark: SparkSession, root: str) -> DataFrame:
     return reports.scan_properties(_t(spark, root))
+
+
+# Integrity checks -----------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(_t(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_keys(_t(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, root))
+
+
+def check_favorite_links(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_favorite_links(_t(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_t(spark, root))
+
+
+def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_enums(_t(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domains(_t(spark, root))
+
+
+def check_user_identity(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_user_identity(_t(spark, root))
+
+
+def check_image_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_image_order(_t(spark, root))
+
+
+def check_inquiry_contact(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_inquiry_contact(_t(spark, root))
+
+
+def quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """All checks over the stored tables; violation tables go to a fresh scratch folder."""
+    return quality.quality_audit(_t(spark, root), scratch_dir(spark, "quality-audit"))
