@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinnis.plans import quality, reports
+from kinnis.plans import loads, quality, reports
 from kinnis.session import scratch_dir
-from kinnis.sources.tables import Tables
+from kinnis.sources.tables import Tables, clone_tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -168,3 +168,65 @@ def check_inquiry_contact(spark: SparkSession, root: str) -> DataFrame:
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """All checks over the stored tables; violation tables go to a fresh scratch folder."""
     return quality.quality_audit(_t(spark, root), scratch_dir(spark, "quality-audit"))
+
+
+# Loads ----------------------------------------------------------------------
+
+def _sandbox(spark: SparkSession, root: str, names: list[str]) -> Tables:
+    """Copy the named tables into a fresh scratch folder a load may change."""
+    dst = scratch_dir(spark, "sandbox")
+    clone_tables(spark, root, dst, names)
+    return Tables(spark, dst)
+
+
+def load_user_signups(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users", "user_signups"])
+    return loads.load_user_signups_into(t)
+
+
+def signup_rejections(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.plan_user_signups(t.user_signups, t.users)[1]
+
+
+def listing_submission_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.listing_submission_violations(t.listing_submissions, t.users)
+
+
+def apply_listing_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return loads.apply_listing_defaults(_t(spark, root).listing_submissions)
+
+
+def load_listing_submissions(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users", "properties", "listing_submissions"])
+    return loads.load_listing_submissions_into(t)
+
+
+def load_valid_listings(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users", "properties", "listing_submissions"])
+    return loads.load_valid_listings_into(t)
+
+
+def load_image_uploads(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["properties", "property_images", "image_uploads"])
+    return loads.load_image_uploads_into(t)
+
+
+def image_upload_rejections(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.plan_image_uploads(t.image_uploads, t.property_images, t.properties)[1]
+
+
+def load_favorite_clicks(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["favorites", "favorite_clicks"])
+    return loads.load_favorite_clicks_into(t)
+
+
+def first_click_per_pair(spark: SparkSession, root: str) -> DataFrame:
+    return loads.first_click_per_pair(_t(spark, root).favorite_clicks)
+
+
+def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["favorites"])
+    return loads.dedupe_favorites_into(t)
