@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinnis.plans import loads, quality, reports
+from kinnis import schema as S
+from kinnis.plans import generate, loads, quality, reports, seeding
 from kinnis.session import scratch_dir
-from kinnis.sources.tables import Tables, clone_tables
+from kinnis.sources.tables import Tables, clone_tables, write_table
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -230,3 +231,58 @@ def first_click_per_pair(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
     t = _sandbox(spark, root, ["favorites"])
     return loads.dedupe_favorites_into(t)
+
+
+# Generation and table lifecycle ------------------------------------------------
+#
+# Sizes follow the given tables (one candidate per stored row), so the work of
+# these jobs grows with the data they are pointed at.
+
+def _sizes(t: Tables) -> dict[str, int]:
+    return {name: t[name].count() for name in S.LOAD_ORDER}
+
+
+def gen_properties(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users"])
+    rows = generate.gen_properties(spark, t.users, _t(spark, root).properties.count())
+    write_table(rows, t.root, "properties", mode="overwrite")
+    return t.properties
+
+
+def gen_property_images(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["properties"])
+    rows = generate.gen_property_images(spark, t.properties,
+                                        _t(spark, root).property_images.count())
+    write_table(rows, t.root, "property_images", mode="overwrite")
+    return t.property_images
+
+
+def gen_favorites(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users", "properties"])
+    rows = generate.gen_favorites(spark, t.users, t.properties,
+                                  _t(spark, root).favorites.count())
+    write_table(rows, t.root, "favorites", mode="overwrite")
+    return t.favorites
+
+
+def gen_inquiries(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, ["users", "properties"])
+    rows = generate.gen_inquiries(spark, t.users, t.properties,
+                                  _t(spark, root).inquiries.count())
+    write_table(rows, t.root, "inquiries", mode="overwrite")
+    return t.inquiries
+
+
+def truncate_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, S.LOAD_ORDER)
+    return seeding.truncate_tables(spark, t.root)
+
+
+def seed_database(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, S.LOAD_ORDER)
+    return seeding.seed_database(spark, t.root, _sizes(t))
+
+
+def reseed_database(spark: SparkSession, root: str) -> DataFrame:
+    t = _sandbox(spark, root, S.LOAD_ORDER)
+    return seeding.reseed_database(spark, t.root, _sizes(t))
