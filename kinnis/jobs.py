@@ -10,11 +10,14 @@ against a real warehouse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
 from kinnis.plans import generate, loads, quality, reports, seeding
 from kinnis.session import scratch_dir
+from kinnis.sources import jdbc
 from kinnis.sources.tables import Tables, clone_tables, write_table
 
 
@@ -286,3 +289,15 @@ def seed_database(spark: SparkSession, root: str) -> DataFrame:
 def reseed_database(spark: SparkSession, root: str) -> DataFrame:
     t = _sandbox(spark, root, S.LOAD_ORDER)
     return seeding.reseed_database(spark, t.root, _sizes(t))
+
+
+# Relational database connector --------------------------------------------------
+
+def embedded_database_url(label: str) -> str:
+    """A fresh in-memory Derby database, visible only inside this Spark process."""
+    return f"jdbc:derby:memory:kinnis_{label}_{uuid.uuid4().hex[:10]};create=true"
+
+
+def export_to_database(spark: SparkSession, root: str) -> DataFrame:
+    url = embedded_database_url("export")
+    return jdbc.round_trip(_t(spark, root).properties, url, "PROPERTIES_EXPORT", "properties")
