@@ -301,3 +301,7 @@ def embedded_database_url(label: str) -> str:
 def export_to_database(spark: SparkSession, root: str) -> DataFrame:
     url = embedded_database_url("export")
     return jdbc.round_trip(_t(spark, root).properties, url, "PROPERTIES_EXPORT", "properties")
+
+
+def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.run_reports(_t(spark, root), scratch_dir(spark, "reports"))

@@ -362,3 +362,31 @@ REPORTS = [
     ("most_photographed", most_photographed),
     ("recent_inquiries", recent_inquiries),
 ]
+
+
+def run_reports(t, out_root: str | None = None) -> DataFrame:
+    """Run the six reports in order with their defaults, recording each outcome.
+
+    Each report's rows are collected (at most ten) and, when ``out_root`` is
+    given, stored under ``out_root/<report>``.  A failing report is recorded
+    as 'failed' with 0 rows and the others still run.  Returns (step, report,
+    status, row_count, seconds).
+    """
+    import time
+
+    outcomes = []
+    for step, (name, report) in enumerate(REPORTS, start=1):
+        started = time.perf_counter()
+        try:
+            df = report(t)
+            if out_root:
+                df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+                rows = t.spark.read.parquet(f"{out_root.rstrip('/')}/{name}").count()
+            else:
+                rows = len(df.collect())
+            status = "ok"
+        except Exception:
+            rows, status = 0, "failed"
+        outcomes.append((step, name, status, rows, round(time.perf_counter() - started, 3)))
+    return t.spark.createDataFrame(
+        outcomes, "step int, report string, status string, row_count bigint, seconds double")
