@@ -74,7 +74,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     never holds a whole key group in one task.
     """
     firsts = df.groupBy(*keys).agg(F.min(order_col).alias("__first"))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys] + [df[order_col] == firsts["__first"]]
+    firsts = firsts.select(*[F.col(k).alias(f"__f_{k}") for k in keys], "__first")
+    cond = [F.col(k).eqNullSafe(F.col(f"__f_{k}")) for k in keys]
+    cond.append(F.col(order_col) == F.col("__first"))
     return df.join(firsts, cond, "left_semi")
 
 
