@@ -90,3 +90,17 @@ def minus_days(ts: Column, days: int) -> Column:
 def to_seconds(ts: str | Column) -> Column:
     """Drop fractional seconds, staying zone-less."""
     return F.date_trunc("second", _col(ts)).cast("timestamp_ntz")
+
+
+def collated(c: str | Column, collation: str = "UNICODE_CI_AI_RTRIM") -> Column:
+    """The value under a Spark collation, for equality on alphabets ``fold`` does not cover.
+
+    ``fold`` handles ASCII and the Estonian letters; an ICU collation ignores
+    case and accents of any alphabet, at the cost of Parquet filter pushdown.
+    """
+    return F.collate(_col(c), collation)
+
+
+def format_text(template: str, *cols: str | Column) -> Column:
+    """``printf``-style text built from columns (usernames, URLs, alt texts)."""
+    return F.format_string(template, *[_col(c) for c in cols])

@@ -1,0 +1,95 @@
+"""Small relational building blocks the reports and loads are made of.
+
+Each is a thin, named composition of built-in DataFrame operations so plans
+stay inside Catalyst: projections with display labels, the filter shapes the
+reports use, the two join shapes, grouped counts and ranked cuts.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kinnis.functions.text import fold, norm_enum
+from kinnis.operators.keys import first_per_key
+from kinnis.operators.topk import top_k
+
+
+def project_alias(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Select columns under display labels; labels may hold spaces and non-ASCII letters."""
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items()])
+
+
+def filter_equals(df: DataFrame, col: str, value, ignore_case: bool = False) -> DataFrame:
+    """Rows whose ``col`` equals ``value``; optionally ignoring case and trailing spaces."""
+    if ignore_case:
+        return df.where(norm_enum(col) == F.lit(str(value).rstrip(" ").lower()))
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_since(df: DataFrame, col: str, cutoff: dt.datetime | Column) -> DataFrame:
+    """Rows at or after ``cutoff`` (inclusive), with no upper bound."""
+    bound = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp_ntz")
+    return df.where(F.col(col) >= bound)
+
+
+def filter_null_or_equals(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Rows whose ``col`` is null or equals ``value`` (case and trailing spaces ignored).
+
+    The null test is explicit: under three-valued logic the comparison alone
+    would drop null rows.
+    """
+    return df.where(F.col(col).isNull() | (norm_enum(col) == F.lit(value.rstrip(" ").lower())))
+
+
+def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """``<>`` compares text under the collation key; ``>`` ``>=`` ``<`` ``<=`` compare values."""
+    if op in ("<>", "!="):
+        return df.where(fold(col) != fold(F.lit(value)))
+    ops = {">": lambda c: c > value, ">=": lambda c: c >= value,
+           "<": lambda c: c < value, "<=": lambda c: c <= value, "=": lambda c: c == value}
+    return df.where(ops[op](F.col(col)))
+
+
+def join_left(parent: DataFrame, child: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """One-to-many left outer join keeping childless parents."""
+    return parent.join(child, on, "left")
+
+
+def join_inner(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Inner join a fact to several parents in the given order (most selective first)."""
+    out = fact
+    for dim, key in dims:
+        out = out.join(dim, key, "inner")
+    return out
+
+
+def count_by_entity(df: DataFrame, pk: str, carried: Sequence[str], col: str | None,
+                    name: str = "n") -> DataFrame:
+    """COUNT grouped by a primary key, carrying columns that depend on it."""
+    agg = F.count(F.col(col) if col else F.lit(1)).alias(name)
+    return df.groupBy(pk, *carried).agg(agg)
+
+
+def having_count(df: DataFrame, keys: Sequence[str], n: int, name: str = "n") -> DataFrame:
+    """Groups whose row count is strictly above ``n``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > n)
+
+
+def distinct_pairs(df: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+    """The first occurrence (lowest ``seq``) of every key combination."""
+    return first_per_key(df, keys, seq)
+
+
+def top_k_by_count(df: DataFrame, key: str, k: int | None, name: str = "n") -> DataFrame:
+    """Keys ranked by row count, descending, ties by key."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return top_k(counts, [F.col(name).desc(), F.col(key).asc()], k)
+
+
+def top_k_collated(df: DataFrame, col: str, k: int | None, tie: str) -> DataFrame:
+    """First ``k`` rows in the collation's order of ``col``, ties by ``tie``."""
+    return top_k(df, [fold(col).asc(), F.col(tie).asc()], k)

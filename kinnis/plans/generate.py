@@ -224,3 +224,19 @@ def gen_inquiries(spark: SparkSession, users: DataFrame, properties: DataFrame,
     agents = u_index.select(F.col("__pos").alias("__agent_pos"), F.col("user_id").alias("agent_id"))
     rows = rows.join(agents, "__agent_pos", "left").drop("__agent_pos")
     return rows.select(*S.INQUIRIES.columns)
+
+
+def gen_users(spark: SparkSession, existing: DataFrame, n: int = DEFAULT_ROWS,
+              seed: int = DEFAULT_SEED, as_of=None, salt: int = 0) -> DataFrame:
+    """Accounts from ``n`` generated requests, loaded like real sign-ups.
+
+    Requests whose username or email collides (ignoring case and trailing
+    spaces) with an existing account or an earlier request are skipped, not
+    replaced, so at most ``n`` rows come back, with ids after the stored
+    maximum.
+    """
+    from kinnis.plans.loads import plan_user_signups
+
+    requests = gen_user_requests(spark, n, seed, as_of, salt=salt)
+    accepted, _ = plan_user_signups(requests, existing)
+    return accepted.select(*S.USERS.columns)

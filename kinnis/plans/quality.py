@@ -290,20 +290,31 @@ def stored_checks(t) -> dict[str, DataFrame]:
     }
 
 
-def quality_audit(t, out_root: str) -> DataFrame:
+def quality_audit(t, out_root: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every check, write each one's violations to ``out_root/<check>``, summarize.
 
-    The summary is computed from the written violation tables, so its counts
-    are exactly those of the checks; it is returned even when errors exist.
+    The checks are independent, so up to ``parallel_jobs`` of them are
+    submitted at once and share the cluster.  The summary is computed from
+    the written violation tables, so its counts are exactly those of the
+    checks; it is returned even when errors exist.
     """
-    parts = []
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = t.spark
-    for check, df in stored_checks(t).items():
+    checks = stored_checks(t)
+
+    def write(item):
+        check, df = item
         path = f"{out_root.rstrip('/')}/{check}"
         df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
+        return check, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, checks.items()))
+    parts = []
+    for check, path in written:
         severity = "warning" if check == "check_favorite_links" else "error"
-        parts.append(_tables_of(check, written).groupBy("table_name")
+        parts.append(_tables_of(check, spark.read.parquet(path)).groupBy("table_name")
                      .agg(F.count(F.lit(1)).alias("violations"))
                      .select(F.lit(check).alias("check_name"), "table_name",
                              F.lit(severity).alias("severity"), "violations"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinnis.functions.text import as_of_literal, fold, minus_days, norm_enum
+from kinnis.operators.relational import project_alias
 from kinnis.operators.topk import attach_counts, top_k
 
 # Approximate-percentile accuracy: the rank error is at most N / accuracy.
@@ -353,6 +354,26 @@ def scan_properties(t) -> DataFrame:
     return t.properties
 
 
+# Display labels of the six reports' columns, in Estonian as the marketplace shows them.
+REPORT_LABELS = {
+    "cheapest_listings": {"property_id": "ID", "address": "Aadress", "city": "Linn",
+                          "price": "Hind", "property_type": "Tüüp"},
+    "listings_per_owner": {"username": "Kasutaja", "listing_count": "Lisatud kuulutused"},
+    "popular_cities": {"city": "Linn", "listing_count": "Kuulutuste arv"},
+    "favorite_listings": {"username": "Kasutaja", "address": "Aadress", "price": "Hind"},
+    "most_photographed": {"property_id": "Kinnisvara_ID", "address": "Aadress", "city": "Linn",
+                          "price": "Hind", "image_count": "Piltide arv"},
+    "recent_inquiries": {"inquiry_id": "Päringu_ID", "username": "Küsimuse_esitaja",
+                         "address": "Kinnisvara_aadress", "message": "Sõnum",
+                         "inquiry_at": "Kuupäev"},
+}
+
+
+def labelled(report: str, df: DataFrame) -> DataFrame:
+    """A report's rows under its display labels (keeps only the labelled columns)."""
+    return project_alias(df, REPORT_LABELS[report])
+
+
 # The six reports in the order they are run, with their defaults.
 REPORTS = [
     ("cheapest_listings", cheapest_listings),

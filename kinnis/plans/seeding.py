@@ -19,7 +19,6 @@ from kinnis import schema as S
 from kinnis.functions.text import DEFAULT_AS_OF
 from kinnis.operators.keys import next_id
 from kinnis.plans import generate as G
-from kinnis.plans.loads import plan_user_signups
 from kinnis.sources.tables import Tables, create_tables, empty_frame, table_exists, write_table
 
 LOG_SCHEMA = ("run_id string, step int, table_name string, phase string, rows_before bigint, "
@@ -62,9 +61,7 @@ def read_seed_log(spark: SparkSession, root: str) -> DataFrame:
 def _seed_table(spark: SparkSession, t: Tables, name: str, n: int, seed: int, as_of) -> int:
     """Generate and append one table; returns the rows added."""
     if name == "users":
-        requests = G.gen_user_requests(spark, n, seed, as_of, salt=t.users.count())
-        accepted, _ = plan_user_signups(requests, t.users)
-        rows = accepted
+        rows = G.gen_users(spark, t.users, n, seed, as_of, salt=t.users.count())
     elif name == "properties":
         rows = G.gen_properties(spark, t.users, n, seed, as_of,
                                 start=next_id(t.properties, "property_id"),
