@@ -305,3 +305,15 @@ def export_to_database(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.run_reports(_t(spark, root), scratch_dir(spark, "reports"))
+
+
+def price_per_sqft_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_per_sqft_by_city(_t(spark, root))
+
+
+def stale_active_listings(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stale_active_listings(_t(spark, root))
+
+
+def agent_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    return reports.agent_weekly_load(_t(spark, root))

@@ -411,3 +411,60 @@ def run_reports(t, out_root: str | None = None) -> DataFrame:
         outcomes.append((step, name, status, rows, round(time.perf_counter() - started, 3)))
     return t.spark.createDataFrame(
         outcomes, "step int, report string, status string, row_count bigint, seconds double")
+
+
+# --------------------------------------------------------------------------
+# Market and workload reports
+# --------------------------------------------------------------------------
+
+def price_per_sqft_by_city(t) -> DataFrame:
+    """Per city (spellings merged): listings and the mean, lowest and highest price per sqft.
+
+    Listings without a positive floor area are counted but do not enter the
+    per-sqft figures.
+    """
+    props = (t.properties.select("city", "property_id", "price", "sqft")
+             .withColumn("__ppsf", F.when(F.col("sqft") > 0,
+                                           F.col("price").cast("double") / F.col("sqft"))))
+    extra = {
+        "ppsf_sum": (F.sum("__ppsf"), F.sum),
+        "ppsf_n": (F.count("__ppsf"), F.sum),
+        "min_ppsf": (F.min("__ppsf"), F.min),
+        "max_ppsf": (F.max("__ppsf"), F.max),
+    }
+    groups = _city_groups(props, extra)
+    return groups.select(
+        "city", "listing_count",
+        (F.col("ppsf_sum") / F.col("ppsf_n")).alias("avg_price_per_sqft"),
+        F.col("min_ppsf").alias("min_price_per_sqft"),
+        F.col("max_ppsf").alias("max_price_per_sqft"))
+
+
+def stale_active_listings(t, as_of: dt.datetime | str | None = None, listed_days: int = 90,
+                          quiet_days: int = 30) -> DataFrame:
+    """Active listings on the market for ``listed_days`` with no inquiry in ``quiet_days``.
+
+    For owners to follow up on.  The latest inquiry ever (null if none) is
+    shown; inquiries dated after ``as_of`` count as recent.
+    """
+    now_ = as_of_literal(as_of)
+    active = (t.properties.where(_status_is("status", "active"))
+              .where(F.col("listing_at") <= minus_days(now_, listed_days))
+              .select("property_id", "owner_id", "city", "listing_at"))
+    last = t.inquiries.groupBy("property_id").agg(F.max("inquiry_at").alias("last_inquiry_at"))
+    rows = active.join(last, "property_id", "left")
+    return rows.where(F.col("last_inquiry_at").isNull()
+                      | (F.col("last_inquiry_at") < minus_days(now_, quiet_days))) \
+        .select("property_id", "owner_id", "city", "listing_at", "last_inquiry_at")
+
+
+def agent_weekly_load(t) -> DataFrame:
+    """Per known agent and week (starting Monday): inquiries naming them and distinct askers."""
+    per_week = (t.inquiries.where(F.col("agent_id").isNotNull())
+                .groupBy("agent_id",
+                         F.to_date(F.date_trunc("week", "inquiry_at")).alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("inquiry_count"),
+                     F.count_distinct("user_id").alias("askers")))
+    known = t.users.select(F.col("user_id").alias("agent_id")).distinct()
+    return per_week.join(known, "agent_id", "left_semi") \
+        .select("agent_id", "week_start", "inquiry_count", "askers")

@@ -15,7 +15,8 @@ REPORTS = ["cheapest_listings", "listings_per_owner", "popular_cities", "favorit
            "city_spellings", "listings_without_images", "listing_engagement", "user_activity",
            "inquiries_per_agent", "daily_inquiry_counts", "monthly_listings_per_city",
            "top_favorited_listings", "city_price_summary", "owner_status_breakdown",
-           "users_in_name_order", "table_key_bounds", "scan_properties"]
+           "users_in_name_order", "table_key_bounds", "scan_properties",
+           "price_per_sqft_by_city", "stale_active_listings", "agent_weekly_load"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
