@@ -23,7 +23,8 @@ MIN_BUCKET_WIDTH = 1 << 16
 MAX_BUCKETS = 100_000
 
 
-def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1) -> DataFrame:
+def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1,
+               bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ascending ``order_col``.
 
     ``order_col`` must be distinct and non-null.  The rows are split into
@@ -32,11 +33,20 @@ def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1) -> Da
     first id, and ``row_number`` inside a bucket (bounded in size) finishes
     the job.  The result equals a global ``row_number()`` but never funnels
     all rows through one task.
+
+    ``bounds`` may give any range containing every ``order_col`` value (for
+    example the range of the raw batch the rows came from); otherwise one
+    aggregate finds it.  ``df`` is read three times, so pass something cheap
+    to recompute (a checkpoint, a scan or a generated range).
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        found = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        if found is None or found["lo"] is None:
+            return df.withColumn(id_col, F.lit(None).cast("bigint"))
+        bounds = (found["lo"], found["hi"])
+    if bounds[0] is None:
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     width = max(MIN_BUCKET_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
     keyed = df.withColumn("__bucket", bucket)
@@ -85,6 +95,19 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_hits(stored: DataFrame, probe: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct key values of ``stored`` that also occur in ``probe``.
+
+    The stored table is scanned and probed against the (usually small)
+    distinct keys of the incoming rows, which the planner can broadcast, so
+    a large stored table is never shuffled just to find a few collisions.
+    A key with a null part never matches.
+    """
+    notnull = F.expr(" and ".join(f"`{c}` is not null" for c in cols))
+    keys = probe.select(*cols).where(notnull).distinct()
+    return stored.select(*cols).where(notnull).join(keys, list(cols), "left_semi").distinct()
+
+
 def drop_taken(candidates: DataFrame, keys: Mapping[str, Sequence[str]],
                taken: Mapping[str, DataFrame]) -> DataFrame:
     """Remove candidates whose key equals one already stored.
@@ -96,9 +119,7 @@ def drop_taken(candidates: DataFrame, keys: Mapping[str, Sequence[str]],
     for name, cols in keys.items():
         if name not in taken:
             continue
-        stored = taken[name].select(*cols).where(
-            F.expr(" and ".join(f"`{c}` is not null" for c in cols))).distinct()
-        out = out.join(stored, list(cols), "left_anti")
+        out = out.join(stored_hits(taken[name], candidates, cols), list(cols), "left_anti")
     return out
 
 
@@ -171,7 +192,7 @@ def taken_reason(rejected: DataFrame, order_col: str, keys: Mapping[str, Sequenc
                .where(F.col("__acc_seq") < F.col(order_col))
                .select(order_col).distinct())
         if name in taken:
-            stored = taken[name].select(*cols).distinct()
+            stored = stored_hits(taken[name], out, cols)
             hit = hit.unionByName(out.join(stored, list(cols), "left_semi").select(order_col))
         hit = hit.distinct().withColumn(flag, F.lit(True))
         out = out.join(hit, order_col, "left")

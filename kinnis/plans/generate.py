@@ -146,7 +146,7 @@ def gen_property_images(spark: SparkSession, properties: DataFrame, n: int = DEF
     if stored is not None:
         kept = kept.join(stored.select("property_id", "img_order").distinct(),
                          ["property_id", "img_order"], "left_anti")
-    numbered = assign_ids(kept, "cand", "img_id", start)
+    numbered = assign_ids(kept, "cand", "img_id", start, bounds=(salt, salt + n - 1))
     pid, order = F.col("property_id").cast("string"), F.col("img_order").cast("string")
     return numbered.select(
         "img_id", "property_id",
@@ -185,7 +185,8 @@ def gen_favorites(spark: SparkSession, users: DataFrame, properties: DataFrame,
             draw_int(0, u_count - 1, seed, "favorites.user", i).alias("__user_pos"),
             draw_int(0, p_count - 1, seed, "favorites.property", i).alias("__prop_pos"))
         kept = first_per_key(cands, ["__user_pos", "__prop_pos"], "cand")
-        numbered = assign_ids(kept, "cand", "favorite_id", start).where(
+        numbered = assign_ids(kept, "cand", "favorite_id", start,
+                              bounds=(salt, salt + m - 1)).where(
             F.col("favorite_id") < F.lit(start + n)).checkpoint(eager=True)
         if numbered.count() >= n:
             break

@@ -29,7 +29,7 @@ from kinnis import schema as S
 from kinnis.functions.text import as_of_literal, byte_length, char_length, fold, norm_enum, \
     to_seconds
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
-    taken_reason
+    stored_hits, taken_reason
 from kinnis.plans.quality import domain_rules
 from kinnis.sources.tables import Tables, write_table
 
@@ -50,6 +50,12 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _seq_bounds(df: DataFrame) -> tuple[int | None, int | None]:
+    """Range of ``seq`` in a batch: bounds for numbering any subset of it."""
+    row = df.agg(F.min("seq"), F.max("seq")).first()
+    return row[0], row[1]
+
+
 def rejections_path(root: str, batch: str) -> str:
     return f"{root.rstrip('/')}/_rejected/{batch}"
 
@@ -91,7 +97,8 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
     taken = _user_taken(users)
     free = drop_taken(valid, USER_KEYS, taken)
     winners = first_wins(free, "seq", USER_KEYS)
-    accepted = _materialize(assign_ids(winners, "seq", "user_id", next_id(users, "user_id")))
+    accepted = _materialize(assign_ids(winners, "seq", "user_id", next_id(users, "user_id"),
+                                       bounds=_seq_bounds(reqs)))
     losers = valid.join(accepted.select("seq"), "seq", "left_anti")
     reasons = taken_reason(losers, "seq", USER_KEYS, taken, accepted, USER_REASONS)
     rejected = (reqs.where(~F.col("__valid")).select("seq", F.lit("invalid").alias("reason"))
@@ -139,8 +146,7 @@ def listing_submission_violations(submissions: DataFrame, users: DataFrame) -> D
         F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("__rule"))
     per_row = per_row.select("seq", F.split("__rule", ":")[0].alias("rule"),
                              F.split("__rule", ":")[1].alias("column_name"))
-    known = users.select(F.col("user_id").alias("owner_id")).where("owner_id is not null") \
-        .distinct()
+    known = stored_hits(users.select(F.col("user_id").alias("owner_id")), subs, ["owner_id"])
     unknown = (subs.where(F.col("owner_id").isNotNull())
                .join(known, "owner_id", "left_anti")
                .select("seq", F.lit("owner_unknown").alias("rule"),
@@ -171,7 +177,7 @@ def apply_listing_defaults(submissions: DataFrame, as_of: dt.datetime | str | No
 
 def _listing_rows(subs: DataFrame, start: int, as_of) -> DataFrame:
     """Submissions shaped as stored listings, numbered from ``start`` in seq order."""
-    shaped = apply_listing_defaults(subs, as_of)
+    shaped = _materialize(apply_listing_defaults(subs, as_of))
     numbered = assign_ids(shaped, "seq", "property_id", start)
     return numbered.select(
         "property_id", "seq", "owner_id", "address", "city", "state", "zipcode",
@@ -248,9 +254,9 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
                        ) -> tuple[DataFrame, DataFrame]:
     """Accepted uploads (with new img ids) and skipped ones (with reason)."""
     lim = S.PROPERTY_IMAGES.char_limits
-    known = properties.select("property_id").where("property_id is not null").distinct() \
-        .withColumn("__known", F.lit(True))
-    reqs = (_dedupe(uploads).join(known, "property_id", "left")
+    batch = _dedupe(uploads)
+    known = stored_hits(properties, batch, ["property_id"]).withColumn("__known", F.lit(True))
+    reqs = (batch.join(known, "property_id", "left")
             .withColumn("__valid", _all([
                 F.col("property_id").isNotNull(), F.col("img_url").isNotNull(),
                 F.col("img_order").isNotNull(), F.col("img_order") > 0,
@@ -265,7 +271,8 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
              "url": images.select("property_id", fold("img_url").alias("__kurl"))}
     free = drop_taken(valid, IMAGE_KEYS, taken)
     winners = first_wins(free, "seq", IMAGE_KEYS)
-    accepted = _materialize(assign_ids(winners, "seq", "img_id", next_id(images, "img_id")))
+    accepted = _materialize(assign_ids(winners, "seq", "img_id", next_id(images, "img_id"),
+                                       bounds=_seq_bounds(reqs)))
     losers = valid.join(accepted.select("seq"), "seq", "left_anti")
     reasons = taken_reason(losers, "seq", IMAGE_KEYS, taken, accepted, IMAGE_REASONS)
     rejected = (reqs.where(~F.col("__valid")).select("seq", F.lit("invalid").alias("reason"))
@@ -293,9 +300,10 @@ PAIR = ["user_id", "property_id"]
 def plan_favorite_clicks(clicks: DataFrame, favorites: DataFrame) -> DataFrame:
     """First click of every user-listing pair not already saved, with new favorite ids."""
     firsts = first_per_key(_dedupe(clicks), PAIR, "seq")
-    saved = favorites.select(*PAIR).distinct()
-    fresh = firsts.join(saved, PAIR, "left_anti")
-    numbered = assign_ids(fresh, "seq", "favorite_id", next_id(favorites, "favorite_id"))
+    saved = stored_hits(favorites, firsts, PAIR)
+    fresh = _materialize(firsts.join(saved, PAIR, "left_anti"))
+    numbered = assign_ids(fresh, "seq", "favorite_id", next_id(favorites, "favorite_id"),
+                          bounds=_seq_bounds(clicks))
     return numbered.select("favorite_id", "seq", "user_id", "property_id",
                            to_seconds("clicked_at").alias("created_at"))
 

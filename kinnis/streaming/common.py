@@ -61,17 +61,33 @@ class LoggedAppend:
         return ensure_log(self.spark, self.log_path, self.log_schema)
 
     def repair(self) -> None:
-        stored_max = Tables(self.spark, self.root)[self.table].agg(
-            F.max(self.id_col)).first()[0]
+        """Append the last logged micro-batch if the table does not hold it yet.
+
+        Only the newest logged batch can be missing (each micro-batch repairs
+        before it writes), and a table append is one job, so checking the
+        batch's highest id is enough; that lookup is a pushed-down filter.
+        """
         log = self.log()
-        missing = log if stored_max is None else log.where(F.col(self.id_col) > stored_max)
-        missing = missing.checkpoint(eager=True)
-        if not missing.isEmpty():
-            write_table(missing, self.root, self.table, mode="append")
+        last = log.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        rows = log.where(F.col("batch_id") == last)
+        top = rows.agg(F.max(self.id_col)).first()[0]
+        table = Tables(self.spark, self.root)[self.table]
+        if top is None or not table.where(F.col(self.id_col) == top).isEmpty():
+            return
+        write_table(rows.checkpoint(eager=True), self.root, self.table, mode="append")
 
     def seen_batch(self, batch_id: int) -> bool:
         return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
 
+    def seen_seqs(self, batch: DataFrame, *more_logs: DataFrame) -> DataFrame:
+        """The seqs of ``batch`` that a log already holds (late copies, replays)."""
+        logs = self.log().select("seq")
+        for other in more_logs:
+            logs = logs.unionByName(other.select("seq"))
+        return logs.join(batch.select("seq").distinct(), "seq", "left_semi").distinct()
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
         log_cols = [c.split(" ")[0] for c in self.log_schema.split(", ")]

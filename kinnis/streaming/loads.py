@@ -42,7 +42,7 @@ def favorite_clicks_stream(spark: SparkSession, landing: str, root: str, checkpo
         sink.repair()
         if sink.seen_batch(batch_id):
             return
-        fresh = batch.join(sink.log().select("seq"), "seq", "left_anti")
+        fresh = batch.join(sink.seen_seqs(batch), "seq", "left_anti")
         rows = L.plan_favorite_clicks(fresh, Tables(spark, root).favorites)
         sink.append(rows, batch_id)
 
@@ -61,8 +61,7 @@ def user_signups_stream(spark: SparkSession, landing: str, root: str, checkpoint
         if sink.seen_batch(batch_id):
             return
         rejected_log = ensure_log(spark, rejected_path, REJECT_LOG)
-        seen = sink.log().select("seq").unionByName(rejected_log.select("seq"))
-        fresh = batch.join(seen, "seq", "left_anti")
+        fresh = batch.join(sink.seen_seqs(batch, rejected_log), "seq", "left_anti")
         accepted, rejected = L.plan_user_signups(fresh, Tables(spark, root).users)
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .select("batch_id", "seq", "reason").write.mode("append").parquet(rejected_path))
@@ -83,8 +82,7 @@ def image_uploads_stream(spark: SparkSession, landing: str, root: str, checkpoin
         if sink.seen_batch(batch_id):
             return
         rejected_log = ensure_log(spark, rejected_path, REJECT_LOG)
-        seen = sink.log().select("seq").unionByName(rejected_log.select("seq"))
-        fresh = batch.join(seen, "seq", "left_anti")
+        fresh = batch.join(sink.seen_seqs(batch, rejected_log), "seq", "left_anti")
         t = Tables(spark, root)
         accepted, rejected = L.plan_image_uploads(fresh, t.property_images, t.properties)
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -114,3 +114,21 @@ def test_contact_quarantine_stream(spark, odd, tmp_path):
     got = spark.read.parquet(quarantine)
     assert same(got, quality.check_inquiry_contact(odd))
     assert got.count() + spark.read.parquet(clean).count() == odd.inquiries.count()
+
+
+def test_logged_append_repairs_a_write_cut_short(spark, odd, tmp_path):
+    from kinnis.streaming.common import LoggedAppend
+    root = str(tmp_path / "wh")
+    clone_tables(spark, odd.root, root, ["favorites"])
+    before = Tables(spark, root).favorites.count()
+    sink = LoggedAppend(spark, root, "favorites", "favorite_id", str(tmp_path / "log"),
+                        SL.FAVORITE_LOG)
+    rows = L.plan_favorite_clicks(odd.favorite_clicks.where("seq <= 50"), odd.favorites)
+    # Log the batch but stop before the table append, as a crash would.
+    rows.withColumn("batch_id", F.lit(0).cast("bigint")).select(
+        *[c.split(" ")[0] for c in SL.FAVORITE_LOG.split(", ")]).write.parquet(
+        str(tmp_path / "log"))
+    assert sink.seen_batch(0)
+    sink.repair()
+    sink.repair()
+    assert Tables(spark, root).favorites.count() == before + rows.count()
