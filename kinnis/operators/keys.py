@@ -157,16 +157,18 @@ def first_wins(candidates: DataFrame, order_col: str,
             flagged = flagged.join(mins, list(cols), "left")
             win = win & (F.col(f"__min{i}").isNull() | (F.col(f"__min{i}") == F.col(order_col)))
         flagged = _checkpoint(flagged.withColumn("__win", win))
+        # One pass counts both sides: no winners means nothing is pending.
+        wins, total = flagged.agg(F.count_if("__win"), F.count(F.lit(1))).first()
+        if not wins:
+            break
         winners = flagged.where("__win").select(*candidates.columns)
-        if winners.isEmpty():
+        rounds.append(winners)
+        if wins == total:
             break
         rest = flagged.where(~F.col("__win")).select(*candidates.columns)
         for cols in keys.values():
             rest = rest.join(winners.select(*cols), list(cols), "left_anti")
-        rounds.append(winners)
         pending = _checkpoint(rest)
-        if pending.isEmpty():
-            break
     if not rounds:
         return candidates.limit(0)
     accepted = rounds[0]
