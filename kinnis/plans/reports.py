@@ -418,24 +418,29 @@ def run_reports(t, out_root: str | None = None) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def price_per_sqft_by_city(t) -> DataFrame:
-    """Per city (spellings merged): listings and the mean, lowest and highest price per sqft.
+    """Per city (spellings merged): listings and asking price per square foot.
 
-    Listings without a positive floor area are counted but do not enter the
-    per-sqft figures.
+    ``price_per_sqft`` is the city's total asking price over its total floor
+    area (a floor-area weighted mean), computed from exact sums; the lowest
+    and highest single-listing ratios come with it.  Listings without a
+    positive floor area are counted but do not enter the per-sqft figures.
     """
+    sized = F.col("sqft") > 0
     props = (t.properties.select("city", "property_id", "price", "sqft")
-             .withColumn("__ppsf", F.when(F.col("sqft") > 0,
-                                           F.col("price").cast("double") / F.col("sqft"))))
+             .withColumn("__ppsf", F.when(sized, F.col("price").cast("double") / F.col("sqft")))
+             .withColumn("__price", F.when(sized, F.col("price")))
+             .withColumn("__area", F.when(sized, F.col("sqft"))))
     extra = {
-        "ppsf_sum": (F.sum("__ppsf"), F.sum),
-        "ppsf_n": (F.count("__ppsf"), F.sum),
+        "price_sum": (F.sum("__price"), F.sum),
+        "area_sum": (F.sum("__area"), F.sum),
         "min_ppsf": (F.min("__ppsf"), F.min),
         "max_ppsf": (F.max("__ppsf"), F.max),
     }
     groups = _city_groups(props, extra)
     return groups.select(
         "city", "listing_count",
-        (F.col("ppsf_sum") / F.col("ppsf_n")).alias("avg_price_per_sqft"),
+        (F.col("price_sum").cast("double") / F.col("area_sum").cast("double"))
+        .alias("price_per_sqft"),
         F.col("min_ppsf").alias("min_price_per_sqft"),
         F.col("max_ppsf").alias("max_price_per_sqft"))
 
