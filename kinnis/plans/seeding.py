@@ -19,7 +19,7 @@ from kinnis import schema as S
 from kinnis.functions.text import DEFAULT_AS_OF
 from kinnis.operators.keys import next_id
 from kinnis.plans import generate as G
-from kinnis.sources.tables import Tables, create_tables, empty_frame, table_exists, write_table
+from kinnis.sources.tables import Tables, create_tables, empty_frame, ensure_table, write_table
 
 LOG_SCHEMA = ("run_id string, step int, table_name string, phase string, rows_before bigint, "
               "rows_added bigint, logged_at timestamp_ntz")
@@ -35,7 +35,8 @@ def truncate_tables(spark: SparkSession, root: str,
     """
     steps = []
     for step, name in enumerate(names, start=1):
-        before = Tables(spark, root)[name].count() if table_exists(spark, root, name) else 0
+        ensure_table(spark, root, name)
+        before = Tables(spark, root)[name].count()
         write_table(empty_frame(spark, name), root, name, mode="overwrite")
         after = Tables(spark, root)[name].count()
         steps.append((step, name, before, after))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
@@ -23,13 +22,14 @@ def empty_frame(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], S.ALL_TABLES[name].schema)
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the table can be read (its path exists)."""
-    try:
-        spark.read.schema(S.ALL_TABLES[name].schema).parquet(table_path(root, name))
-    except AnalysisException:
-        return False
-    return True
+def ensure_table(spark: SparkSession, root: str, name: str) -> None:
+    """Create the table empty but typed when it is missing; an existing table is untouched.
+
+    Appending zero rows creates the folder on first use and adds nothing
+    otherwise, so no existence test (and no race between test and write) is
+    needed.
+    """
+    write_table(empty_frame(spark, name), root, name, mode="append")
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,14 +69,10 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> No
 
 
 def create_tables(spark: SparkSession, root: str,
-                  names: Iterable[str] = S.LOAD_ORDER) -> list[str]:
+                  names: Iterable[str] = S.LOAD_ORDER) -> None:
     """Create the given tables empty but typed, leaving existing tables alone."""
-    created = []
     for name in names:
-        if not table_exists(spark, root, name):
-            write_table(empty_frame(spark, name), root, name, mode="overwrite")
-            created.append(name)
-    return created
+        ensure_table(spark, root, name)
 
 
 def clone_tables(spark: SparkSession, src_root: str, dst_root: str,
