@@ -28,144 +28,179 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # Reports ------------------------------------------------------------------
 
 def cheapest_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cheapest active listings, cheapest first."""
     return reports.cheapest_listings(_t(spark, root))
 
 
 def listings_per_owner(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users owning the most listings (owners of none count zero)."""
     return reports.listings_per_owner(_t(spark, root))
 
 
 def popular_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities with more than 1000 listings, spellings merged, largest first."""
     return reports.popular_cities(_t(spark, root))
 
 
 def favorite_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten saved listings in case-insensitive username order."""
     return reports.favorite_listings(_t(spark, root))
 
 
 def most_photographed(spark: SparkSession, root: str) -> DataFrame:
+    """The ten listings with the most photos (none counts zero)."""
     return reports.most_photographed(_t(spark, root))
 
 
 def recent_inquiries(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest inquiries of the last 30 days on active or unknown-status listings."""
     return reports.recent_inquiries(_t(spark, root))
 
 
 def listings_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every active listing."""
     return reports.listings_by_status(_t(spark, root))
 
 
 def inquiries_since(spark: SparkSession, root: str) -> DataFrame:
+    """Every inquiry sent on or after 2025-06-01, future ones included."""
     return reports.inquiries_since(_t(spark, root))
 
 
 def listings_active_or_unknown(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose status is active or missing."""
     return reports.listings_active_or_unknown(_t(spark, root))
 
 
 def owners_with_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every user with each listing they own; owners of nothing get one empty row."""
     return reports.owners_with_listings(_t(spark, root))
 
 
 def inquiry_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every inquiry with its asker and listing, whatever the status or time."""
     return reports.inquiry_details(_t(spark, root))
 
 
 def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Each city spelling with its collation key and listing count."""
     return reports.city_spellings(_t(spark, root))
 
 
 def listings_without_images(spark: SparkSession, root: str) -> DataFrame:
+    """Listings without any photo."""
     return reports.listings_without_images(_t(spark, root))
 
 
 def listing_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: photos, distinct savers, inquiries and the latest inquiry time."""
     return reports.listing_engagement(_t(spark, root))
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: listings owned, favorites saved, inquiries sent and handled as agent."""
     return reports.user_activity(_t(spark, root))
 
 
 def inquiries_per_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: inquiries naming them and the distinct listings involved."""
     return reports.inquiries_per_agent(_t(spark, root))
 
 
 def daily_inquiry_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Inquiries and distinct listings asked about, per calendar day."""
     return reports.daily_inquiry_counts(_t(spark, root))
 
 
 def monthly_listings_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """New listings per city (spellings merged) and month."""
     return reports.monthly_listings_per_city(_t(spark, root))
 
 
 def top_favorited_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten listings saved by the most distinct users."""
     return reports.top_favorited_listings(_t(spark, root))
 
 
 def city_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: listings, active listings and the price range and mean."""
     return reports.city_price_summary(_t(spark, root))
 
 
 def city_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: approximate price quartiles and median."""
     return reports.city_price_quantiles(_t(spark, root))
 
 
 def owner_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Listings per known owner and stored status value."""
     return reports.owner_status_breakdown(_t(spark, root))
 
 
 def users_in_name_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every user ranked in the collation's username order."""
     return reports.users_in_name_order(_t(spark, root))
 
 
 def table_key_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest id and row count of each stored table."""
     return reports.table_key_bounds(_t(spark, root))
 
 
 def scan_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The stored listings read with their declared schema."""
     return reports.scan_properties(_t(spark, root))
 
 
 # Integrity checks -----------------------------------------------------------
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary key values that are null or repeated."""
     return quality.check_primary_keys(_t(spark, root))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows repeating a unique key held by a lower id."""
     return quality.check_unique_keys(_t(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose declared link names no parent."""
     return quality.check_foreign_keys(_t(spark, root))
 
 
 def check_favorite_links(spark: SparkSession, root: str) -> DataFrame:
+    """Favorites naming unknown users or listings (warnings)."""
     return quality.check_favorite_links(_t(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null cells in required columns."""
     return quality.check_not_null(_t(spark, root))
 
 
 def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    """Status and type values outside their lists, stored and incoming."""
     return quality.check_enums(_t(spark, root))
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Values beyond column limits, in stored tables and incoming batches."""
     return quality.check_domains(_t(spark, root))
 
 
 def check_user_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and requests with neither username nor email."""
     return quality.check_user_identity(_t(spark, root))
 
 
 def check_image_order(spark: SparkSession, root: str) -> DataFrame:
+    """Photos and uploads with a slot number below one."""
     return quality.check_image_order(_t(spark, root))
 
 
 def check_inquiry_contact(spark: SparkSession, root: str) -> DataFrame:
+    """Inquiries with neither a usable message nor phone number."""
     return quality.check_inquiry_contact(_t(spark, root))
 
 
@@ -184,54 +219,65 @@ def _sandbox(spark: SparkSession, root: str, names: list[str]) -> Tables:
 
 
 def load_user_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Load account requests into a copy of users; returns the accepted rows."""
     t = _sandbox(spark, root, ["users", "user_signups"])
     return loads.load_user_signups_into(t)
 
 
 def signup_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Account requests the signup load skips, with the reason."""
     t = _t(spark, root)
     return loads.plan_user_signups(t.user_signups, t.users)[1]
 
 
 def listing_submission_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule each incoming listing breaks."""
     t = _t(spark, root)
     return loads.listing_submission_violations(t.listing_submissions, t.users)
 
 
 def apply_listing_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming listings with the omitted columns defaulted."""
     return loads.apply_listing_defaults(_t(spark, root).listing_submissions)
 
 
 def load_listing_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """All-or-nothing listing load into a copy of properties."""
     t = _sandbox(spark, root, ["users", "properties", "listing_submissions"])
     return loads.load_listing_submissions_into(t)
 
 
 def load_valid_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listing load that quarantines bad rows, into a copy of properties."""
     t = _sandbox(spark, root, ["users", "properties", "listing_submissions"])
     return loads.load_valid_listings_into(t)
 
 
 def load_image_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Load photo uploads into a copy of property_images; returns the accepted rows."""
     t = _sandbox(spark, root, ["properties", "property_images", "image_uploads"])
     return loads.load_image_uploads_into(t)
 
 
 def image_upload_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Photo uploads the upload load skips, with the reason."""
     t = _t(spark, root)
     return loads.plan_image_uploads(t.image_uploads, t.property_images, t.properties)[1]
 
 
 def load_favorite_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Turn save clicks into favorites in a copy of the table; returns new rows."""
     t = _sandbox(spark, root, ["favorites", "favorite_clicks"])
     return loads.load_favorite_clicks_into(t)
 
 
 def first_click_per_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Per user-listing pair: first click by arrival and distinct clicks."""
     return loads.first_click_per_pair(_t(spark, root).favorite_clicks)
 
 
 def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of favorites keeping only the earliest row of each pair."""
     t = _sandbox(spark, root, ["favorites"])
     return loads.dedupe_favorites_into(t)
 
@@ -246,6 +292,7 @@ def _sizes(t: Tables) -> dict[str, int]:
 
 
 def gen_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Generate as many listings as the given table holds, owned by its users."""
     t = _sandbox(spark, root, ["users"])
     rows = generate.gen_properties(spark, t.users, _t(spark, root).properties.count())
     write_table(rows, t.root, "properties", mode="overwrite")
@@ -253,6 +300,7 @@ def gen_properties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gen_property_images(spark: SparkSession, root: str) -> DataFrame:
+    """Generate photos from as many candidates as the given table has photos."""
     t = _sandbox(spark, root, ["properties"])
     rows = generate.gen_property_images(spark, t.properties,
                                         _t(spark, root).property_images.count())
@@ -261,6 +309,7 @@ def gen_property_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gen_favorites(spark: SparkSession, root: str) -> DataFrame:
+    """Generate as many distinct saved pairs as the given table holds."""
     t = _sandbox(spark, root, ["users", "properties"])
     rows = generate.gen_favorites(spark, t.users, t.properties,
                                   _t(spark, root).favorites.count())
@@ -269,6 +318,7 @@ def gen_favorites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gen_inquiries(spark: SparkSession, root: str) -> DataFrame:
+    """Generate as many inquiries as the given table holds."""
     t = _sandbox(spark, root, ["users", "properties"])
     rows = generate.gen_inquiries(spark, t.users, t.properties,
                                   _t(spark, root).inquiries.count())
@@ -277,16 +327,19 @@ def gen_inquiries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def truncate_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Empty a copy of the five tables, children first."""
     t = _sandbox(spark, root, S.LOAD_ORDER)
     return seeding.truncate_tables(spark, t.root)
 
 
 def seed_database(spark: SparkSession, root: str) -> DataFrame:
+    """Seed a copy of the five tables with generated rows, parents first."""
     t = _sandbox(spark, root, S.LOAD_ORDER)
     return seeding.seed_database(spark, t.root, _sizes(t))
 
 
 def reseed_database(spark: SparkSession, root: str) -> DataFrame:
+    """Empty a copy of the five tables, then seed it again."""
     t = _sandbox(spark, root, S.LOAD_ORDER)
     return seeding.reseed_database(spark, t.root, _sizes(t))
 
@@ -299,21 +352,26 @@ def embedded_database_url(label: str) -> str:
 
 
 def export_to_database(spark: SparkSession, root: str) -> DataFrame:
+    """Write the listings to an embedded database and read them back."""
     url = embedded_database_url("export")
     return jdbc.round_trip(_t(spark, root).properties, url, "PROPERTIES_EXPORT", "properties")
 
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Run the six reports in order and record each outcome."""
     return reports.run_reports(_t(spark, root), scratch_dir(spark, "reports"))
 
 
 def price_per_sqft_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: asking price per square foot."""
     return reports.price_per_sqft_by_city(_t(spark, root))
 
 
 def stale_active_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Active listings 90+ days old without an inquiry in 30 days."""
     return reports.stale_active_listings(_t(spark, root))
 
 
 def agent_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and week: inquiries naming them and distinct askers."""
     return reports.agent_weekly_load(_t(spark, root))
