@@ -14,25 +14,47 @@ from kinnis.sources.tables import Tables
 from kinnis.streaming.common import ensure_log, read_stream, start_batches
 
 
+RESULT_BUCKETS = 64
+
+
 def inquiry_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                          max_files_per_trigger: int | None = 1,
+                          buckets: int = RESULT_BUCKETS) -> StreamingQuery:
     """Running inquiry count and latest inquiry time per listing.
 
     A stateful streaming aggregation: each micro-batch is partially
     aggregated before the state update, so a listing holding a tenth of all
-    inquiries costs one state row.  After every micro-batch the whole state is
-    written to ``result`` (complete output mode), replacing the previous
-    version.
+    inquiries costs one state row.  In update mode only the listings a
+    micro-batch touched come out, with their new totals; they replace the old
+    rows in ``result``, which is partitioned by a hash bucket of the listing
+    so only touched buckets are rewritten.  A replayed micro-batch yields the
+    same totals, so rewriting is idempotent.
     """
     counts = (read_stream(spark, landing, "inquiries", max_files_per_trigger)
               .groupBy("property_id")
               .agg(F.count(F.lit(1)).alias("inquiry_count"),
                    F.max("inquiry_at").alias("last_inquiry_at")))
+    schema = ("property_id bigint, inquiry_count bigint, last_inquiry_at timestamp_ntz, "
+              "bucket int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
-
-    return (counts.writeStream.queryName("inquiry_counts").outputMode("complete")
+        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("property_id"),
+                                                    F.lit(buckets)).cast("int"))
+        updates = updates.checkpoint(eager=True)
+        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        # Appending zero rows creates the result folder on first use.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("bucket") \
+            .parquet(result)
+        current = spark.read.schema(schema).parquet(result).where(F.col("bucket").isin(touched))
+        kept = current.join(updates.select("property_id"), "property_id", "left_anti")
+        merged = kept.unionByName(updates.select(*[c.split(" ")[0] for c in schema.split(", ")]))
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(result))
+
+    return (counts.writeStream.queryName("inquiry_counts").outputMode("update")
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
