@@ -192,14 +192,19 @@ def load_listing_submissions_into(t: Tables, as_of=None) -> DataFrame:
     """All or nothing: refuse the batch on any violation, else append every row.
 
     Violations are written to ``_rejected/listing_submissions``; the returned
-    frame is then empty.
+    frame is then empty.  Submissions loaded before (recorded with their new
+    ids in ``_loaded/listing_submissions``) are left out, so running a batch
+    again adds nothing.
     """
-    violations = _materialize(listing_submission_violations(t.listing_submissions, t.users))
+    log_path = f"{t.root}/_loaded/listing_submissions"
+    subs = _dedupe(t.listing_submissions)
+    subs = subs.join(_seen_seqs(t.spark, [log_path]), "seq", "left_anti")
+    violations = _materialize(listing_submission_violations(subs, t.users))
     if not violations.isEmpty():
         violations.write.mode("append").parquet(rejections_path(t.root, "listing_submissions"))
-        return _listing_rows(_dedupe(t.listing_submissions), 1, as_of).limit(0)
-    rows = _materialize(_listing_rows(_dedupe(t.listing_submissions),
-                                      next_id(t.properties, "property_id"), as_of))
+        return _listing_rows(subs, 1, as_of).limit(0)
+    rows = _materialize(_listing_rows(subs, next_id(t.properties, "property_id"), as_of))
+    rows.select("seq", "property_id").write.mode("append").parquet(log_path)
     write_table(rows, t.root, "properties", mode="append")
     return rows
 
