@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous loads and continuously maintained results."""
