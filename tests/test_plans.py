@@ -19,10 +19,10 @@ REPORTS = ["cheapest_listings", "listings_per_owner", "popular_cities", "favorit
            "check_user_identity", "check_image_order", "check_inquiry_contact"]
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -59,3 +59,17 @@ def test_children_are_aggregated_before_the_join(spark):
     plan = plan_of(jobs.listing_engagement(spark, sf_dir("sf0.01")))
     # Every child table is reduced by a partial aggregate before any exchange.
     assert plan.count("HashAggregate") >= 6
+
+
+def test_engagement_shuffles_each_input_once_without_broadcasts(spark):
+    # As on large tables, where nothing is small enough to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.listing_engagement(spark, sf_dir("sf0.01")), mode="simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # properties once, photos once, inquiries once, favorites twice (distinct users).
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("SortMergeJoin") == 3
