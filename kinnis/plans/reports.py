@@ -185,17 +185,30 @@ def listings_without_images(t) -> DataFrame:
 
 
 def listing_engagement(t) -> DataFrame:
-    """Per listing: photos, distinct savers, inquiries and the latest inquiry time."""
-    images = t.property_images.groupBy("property_id").agg(
-        F.count(F.lit(1)).alias("image_count"))
-    savers = t.favorites.groupBy("property_id").agg(
-        F.count_distinct("user_id").alias("favorite_users"))
-    asked = t.inquiries.groupBy("property_id").agg(
-        F.count(F.lit(1)).alias("inquiry_count"), F.max("inquiry_at").alias("last_inquiry_at"))
-    rows = (t.properties.select("property_id")
-            .join(images, "property_id", "left")
-            .join(savers, "property_id", "left")
-            .join(asked, "property_id", "left"))
+    """Per listing: photos, distinct savers, inquiries and the latest inquiry time.
+
+    Photos, favorites and inquiries are tagged and unioned into one stream
+    counted by a single aggregation (partial before the shuffle), so the
+    viral listing holding a tenth of all inquiries is combined map-side and
+    every child table is shuffled once; the distinct savers are first
+    grouped by (listing, user), which spreads a popular listing's savers.
+    """
+    ntz = F.lit(None).cast("timestamp_ntz")
+    none = F.lit(None).cast("bigint")
+    children = (
+        t.property_images.select("property_id", F.lit(1).alias("img"), F.lit(0).alias("inq"),
+                                 ntz.alias("at"), none.alias("saver"))
+        .unionByName(t.favorites.select("property_id", F.lit(0).alias("img"),
+                                        F.lit(0).alias("inq"), ntz.alias("at"),
+                                        F.col("user_id").alias("saver")))
+        .unionByName(t.inquiries.select("property_id", F.lit(0).alias("img"),
+                                        F.lit(1).alias("inq"), F.col("inquiry_at").alias("at"),
+                                        none.alias("saver")))
+        .where(F.col("property_id").isNotNull()))
+    per_listing = children.groupBy("property_id").agg(
+        F.sum("img").alias("image_count"), F.count_distinct("saver").alias("favorite_users"),
+        F.sum("inq").alias("inquiry_count"), F.max("at").alias("last_inquiry_at"))
+    rows = t.properties.select("property_id").join(per_listing, "property_id", "left")
     return rows.select(
         "property_id",
         F.coalesce("image_count", F.lit(0)).cast("bigint").alias("image_count"),
@@ -205,16 +218,30 @@ def listing_engagement(t) -> DataFrame:
 
 
 def user_activity(t) -> DataFrame:
-    """Per user: listings owned, favorites saved, inquiries sent and handled as agent."""
-    def per(df: DataFrame, key: str, name: str) -> DataFrame:
-        return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("user_id"))
-                .agg(F.count(F.lit(1)).alias(name)))
-    rows = (t.users.select("user_id")
-            .join(per(t.properties, "owner_id", "listings_owned"), "user_id", "left")
-            .join(per(t.favorites, "user_id", "favorites_saved"), "user_id", "left")
-            .join(per(t.inquiries, "user_id", "inquiries_sent"), "user_id", "left")
-            .join(per(t.inquiries, "agent_id", "inquiries_as_agent"), "user_id", "left"))
+    """Per user: listings owned, favorites saved, inquiries sent and handled as agent.
+
+    The four child streams are tagged and unioned, so one partially
+    aggregated shuffle counts all of them, and inquiries are scanned once
+    for both of their roles.
+    """
     names = ["listings_owned", "favorites_saved", "inquiries_sent", "inquiries_as_agent"]
+
+    def tagged(df: DataFrame, key: str, role: str) -> DataFrame:
+        return df.select(F.col(key).alias("user_id"),
+                         *[F.lit(1 if n == role else 0).alias(n) for n in names])
+
+    inquiry_roles = t.inquiries.select(F.explode(F.array(
+        F.struct(F.col("user_id").alias("user_id"),
+                 *[F.lit(1 if n == "inquiries_sent" else 0).alias(n) for n in names]),
+        F.struct(F.col("agent_id").alias("user_id"),
+                 *[F.lit(1 if n == "inquiries_as_agent" else 0).alias(n) for n in names]),
+    )).alias("r")).select("r.*")
+    activity = (tagged(t.properties, "owner_id", "listings_owned")
+                .unionByName(tagged(t.favorites, "user_id", "favorites_saved"))
+                .unionByName(inquiry_roles)
+                .where(F.col("user_id").isNotNull()))
+    counts = activity.groupBy("user_id").agg(*[F.sum(n).alias(n) for n in names])
+    rows = t.users.select("user_id").join(counts, "user_id", "left")
     return rows.select("user_id", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n)
                                     for n in names])
 
