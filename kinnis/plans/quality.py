@@ -54,17 +54,16 @@ def _failing_columns(df: DataFrame, rules: dict[str, Column], id_col: str) -> Da
 # --------------------------------------------------------------------------
 
 def check_primary_keys(t, tables: Iterable[str] = STORED) -> DataFrame:
-    """Primary key values that are null or held by more than one row."""
-    parts = []
-    for name in tables:
-        key = _row_id(name)
-        counts = t[name].groupBy(F.col(key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count"))
-        parts.append(counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
-                     .select(F.lit(name).alias("table_name"),
-                             F.col("key_value").cast("bigint").alias("key_value"),
-                             "row_count"))
-    return _union(parts)
+    """Primary key values that are null or held by more than one row.
+
+    The key columns of all tables are tagged with their table and counted
+    by one partially aggregated shuffle.
+    """
+    keys = _union([t[name].select(F.lit(name).alias("table_name"),
+                                  F.col(_row_id(name)).cast("bigint").alias("key_value"))
+                   for name in tables])
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 # Unique keys: constraint -> (table, key expressions); text compares through fold().
