@@ -66,38 +66,64 @@ def check_primary_keys(t, tables: Iterable[str] = STORED) -> DataFrame:
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
-# Unique keys: constraint -> (table, key expressions); text compares through fold().
+# Unique keys: constraint -> (table, key parts).  Each key is written as up to two
+# numbers and one text; text compares through fold().
 UNIQUE_KEYS = {
-    "unique_username": ("users", lambda: [fold("username")]),
-    "unique_email": ("users", lambda: [fold("email")]),
-    "unique_favorite": ("favorites", lambda: [F.col("user_id"), F.col("property_id")]),
-    "unique_property_image": ("property_images", lambda: [F.col("property_id"), fold("img_url")]),
+    "unique_username": ("users", lambda: (None, None, fold("username"))),
+    "unique_email": ("users", lambda: (None, None, fold("email"))),
+    "unique_favorite": ("favorites", lambda: (F.col("user_id"), F.col("property_id"), None)),
+    "unique_property_image": ("property_images",
+                              lambda: (F.col("property_id"), None, fold("img_url"))),
     "unique_img_order_per_property": ("property_images",
-                                      lambda: [F.col("property_id"), F.col("img_order")]),
+                                      lambda: (F.col("property_id"), F.col("img_order"), None)),
 }
 
 
+def _unique_key_rows(t) -> DataFrame:
+    """(constraint_name, row_id, a, b, s) for every row and unique key with no null part.
+
+    Each table is scanned once for all of its keys: one struct per key is
+    exploded.
+    """
+    by_table: dict[str, list] = {}
+    for constraint, (name, parts) in UNIQUE_KEYS.items():
+        a, b, text = parts()
+        present = [p for p in (a, b, text) if p is not None]
+        complete = F.lit(True)
+        for p in present:
+            complete = complete & p.isNotNull()
+        by_table.setdefault(name, []).append(F.struct(
+            F.lit(constraint).alias("constraint_name"),
+            (a if a is not None else F.lit(None)).cast("bigint").alias("a"),
+            (b if b is not None else F.lit(None)).cast("bigint").alias("b"),
+            (text if text is not None else F.lit(None)).cast("string").alias("s"),
+            complete.alias("complete")))
+    frames = []
+    for name, structs in by_table.items():
+        frames.append(t[name].select(F.col(_row_id(name)).alias("row_id"),
+                                     F.explode(F.array(*structs)).alias("k"))
+                      .where("k.complete")
+                      .select(F.col("k.constraint_name").alias("constraint_name"), "row_id",
+                              "k.a", "k.b", "k.s"))
+    return _union(frames)
+
+
 def check_unique_keys(t) -> DataFrame:
     """Rows repeating a unique key that a row with a lower primary key already holds.
 
-    Per key value the lowest primary key is found by a grouped minimum;
-    only groups with more than one row are joined back to the rows.
+    All five keys are counted by one grouped aggregation (partial before the
+    shuffle); only key values held by more than one row are joined back to
+    their rows, with null-safe equality on the unused key parts.
     """
-    parts = []
-    for constraint, (name, key_exprs) in UNIQUE_KEYS.items():
-        pk = _row_id(name)
-        exprs = key_exprs()
-        names = [f"__k{i}" for i in range(len(exprs))]
-        keyed = t[name].select(F.col(pk).alias("row_id"),
-                               *[e.alias(n) for e, n in zip(exprs, names)])
-        keyed = keyed.where(F.expr(" and ".join(f"{n} is not null" for n in names)))
-        groups = (keyed.groupBy(*names)
-                  .agg(F.min("row_id").alias("kept_id"), F.count(F.lit(1)).alias("__n"))
-                  .where("__n > 1"))
-        hits = keyed.join(groups, names).where(F.col("row_id") > F.col("kept_id"))
-        parts.append(hits.select(F.lit(constraint).alias("constraint_name"), "row_id",
-                                 "kept_id"))
-    return _union(parts)
+    keyed = _unique_key_rows(t)
+    cols = ["constraint_name", "a", "b", "s"]
+    groups = (keyed.groupBy(*cols)
+              .agg(F.min("row_id").alias("kept_id"), F.count(F.lit(1)).alias("__n"))
+              .where("__n > 1")
+              .select(*[F.col(c).alias(f"__g_{c}") for c in cols], "kept_id"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in cols]
+    hits = keyed.join(groups, cond).where(F.col("row_id") > F.col("kept_id"))
+    return hits.select("constraint_name", "row_id", "kept_id")
 
 
 def _missing_links(t, links: dict[str, tuple[str, str, str, str]], label: str,

@@ -187,28 +187,23 @@ def listings_without_images(t) -> DataFrame:
 def listing_engagement(t) -> DataFrame:
     """Per listing: photos, distinct savers, inquiries and the latest inquiry time.
 
-    Photos, favorites and inquiries are tagged and unioned into one stream
-    counted by a single aggregation (partial before the shuffle), so the
-    viral listing holding a tenth of all inquiries is combined map-side and
-    every child table is shuffled once; the distinct savers are first
-    grouped by (listing, user), which spreads a popular listing's savers.
+    Each child table is aggregated by listing on its own (partially, before
+    its shuffle), so the viral listing holding a tenth of all inquiries is
+    combined map-side; the distinct savers are first grouped by (listing,
+    user), which spreads a popular listing's savers over many tasks.  The
+    three aggregates come out hash-partitioned by listing, so the joins that
+    attach them need no further shuffle.
     """
-    ntz = F.lit(None).cast("timestamp_ntz")
-    none = F.lit(None).cast("bigint")
-    children = (
-        t.property_images.select("property_id", F.lit(1).alias("img"), F.lit(0).alias("inq"),
-                                 ntz.alias("at"), none.alias("saver"))
-        .unionByName(t.favorites.select("property_id", F.lit(0).alias("img"),
-                                        F.lit(0).alias("inq"), ntz.alias("at"),
-                                        F.col("user_id").alias("saver")))
-        .unionByName(t.inquiries.select("property_id", F.lit(0).alias("img"),
-                                        F.lit(1).alias("inq"), F.col("inquiry_at").alias("at"),
-                                        none.alias("saver")))
-        .where(F.col("property_id").isNotNull()))
-    per_listing = children.groupBy("property_id").agg(
-        F.sum("img").alias("image_count"), F.count_distinct("saver").alias("favorite_users"),
-        F.sum("inq").alias("inquiry_count"), F.max("at").alias("last_inquiry_at"))
-    rows = t.properties.select("property_id").join(per_listing, "property_id", "left")
+    images = t.property_images.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("image_count"))
+    savers = t.favorites.groupBy("property_id").agg(
+        F.count_distinct("user_id").alias("favorite_users"))
+    asked = t.inquiries.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("inquiry_count"), F.max("inquiry_at").alias("last_inquiry_at"))
+    rows = (t.properties.select("property_id")
+            .join(images, "property_id", "left")
+            .join(savers, "property_id", "left")
+            .join(asked, "property_id", "left"))
     return rows.select(
         "property_id",
         F.coalesce("image_count", F.lit(0)).cast("bigint").alias("image_count"),

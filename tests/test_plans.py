@@ -57,11 +57,11 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_children_are_aggregated_before_the_join(spark):
     plan = plan_of(jobs.listing_engagement(spark, sf_dir("sf0.01")), mode="simple")
-    # The tagged children are reduced by partial aggregates before any exchange.
-    assert "partial_sum" in plan and "partial_max" in plan
+    # Every child table is reduced by a partial aggregate before its exchange.
+    assert "partial_count(1)" in plan and "partial_max" in plan
 
 
-def test_engagement_shuffles_children_together_without_broadcasts(spark):
+def test_engagement_shuffles_each_input_once_without_broadcasts(spark):
     # As on large tables, where nothing is small enough to broadcast.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -70,7 +70,7 @@ def test_engagement_shuffles_children_together_without_broadcasts(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Listings once; the tagged children twice (once by listing and saver for the
-    # distinct savers, once by listing), whatever the number of child tables.
-    assert plan.count("Exchange hashpartitioning") == 3
-    assert plan.count("SortMergeJoin") == 1
+    # Listings, photos and inquiries once each, favorites twice (distinct savers);
+    # the joins reuse the aggregates' partitioning.
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("SortMergeJoin") == 3
