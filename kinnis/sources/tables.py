@@ -80,3 +80,21 @@ def clone_tables(spark: SparkSession, src_root: str, dst_root: str,
     """Copy tables into another root, for example a sandbox a load can change."""
     for name in names:
         write_table(scan_table(spark, src_root, name), dst_root, name, mode="overwrite")
+
+
+def register_views(spark: SparkSession, root: str,
+                   names: Iterable[str] = S.LOAD_ORDER) -> list[str]:
+    """Expose tables as temporary views for ``spark.sql`` users, with their declared schemas.
+
+    Tables that are missing below ``root`` are skipped.
+    """
+    from pyspark.errors import AnalysisException
+
+    registered = []
+    for name in names:
+        try:
+            scan_table(spark, root, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        registered.append(name)
+    return registered

@@ -125,3 +125,13 @@ def test_constraint_cases(spark, tmp_path):
     assert domains == {(6, "username")}
     contact = {r.inquiry_id for r in quality.check_inquiry_contact(t).collect()}
     assert contact == {2, 3, 6}
+
+
+def test_views_serve_sql_users(spark):
+    from kinnis.sources.tables import register_views
+
+    from .conftest import sf_dir
+    names = register_views(spark, sf_dir("sf0.001"), list(S.ALL_TABLES))
+    assert set(names) == set(S.ALL_TABLES)
+    got = spark.sql("SELECT count(*) AS n FROM properties WHERE lower(rtrim(status)) = 'active'")
+    assert got.first().n == reports.listings_by_status(Tables(spark, sf_dir("sf0.001"))).count()
