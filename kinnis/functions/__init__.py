@@ -4,3 +4,8 @@ from kinnis.functions.text import (
     DEFAULT_AS_OF, as_of_literal, byte_length, char_length, collated, fold, format_text, has_text,
     minus_days, norm_enum, now, to_seconds, trim_spaces,
 )
+
+__all__ = [
+    "DEFAULT_AS_OF", "as_of_literal", "byte_length", "char_length", "collated", "fold",
+    "format_text", "has_text", "minus_days", "norm_enum", "now", "to_seconds", "trim_spaces",
+]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinnis import schema as S
-from kinnis.functions.text import as_of_literal, byte_length, char_length, fold, norm_enum, \
+from kinnis.functions.text import as_of_literal, char_length, fold, norm_enum, \
     to_seconds
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
     stored_hits, taken_reason

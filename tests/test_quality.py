@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from kinnis import jobs
 from kinnis.plans import reference_sql
