@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinnis.plans import reports
 from kinnis.plans.quality import inquiry_has_contact
 from kinnis.sources.tables import Tables
-from kinnis.streaming.common import ensure_log, read_stream, start_batches
+from kinnis.streaming.common import CATCH_UP, ensure_log, read_stream, start_batches
 
 
 RESULT_BUCKETS = 64
@@ -19,7 +19,8 @@ RESULT_BUCKETS = 64
 
 def inquiry_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1,
-                          buckets: int = RESULT_BUCKETS) -> StreamingQuery:
+                          buckets: int = RESULT_BUCKETS,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Running inquiry count and latest inquiry time per listing.
 
     A stateful streaming aggregation: each micro-batch is partially
@@ -56,7 +57,7 @@ def inquiry_counts_stream(spark: SparkSession, landing: str, result: str, checkp
 
     return (counts.writeStream.queryName("inquiry_counts").outputMode("update")
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
 CLICK_LOG = ("seq bigint, property_id bigint, user_id bigint, window_start timestamp_ntz, "
@@ -64,8 +65,8 @@ CLICK_LOG = ("seq bigint, property_id bigint, user_id bigint, window_start times
 
 
 def hourly_click_counts_stream(spark: SparkSession, landing: str, state: str, result: str,
-                               checkpoint: str, max_files_per_trigger: int | None = 1
-                               ) -> StreamingQuery:
+                               checkpoint: str, max_files_per_trigger: int | None = 1,
+                               trigger: dict | None = None) -> StreamingQuery:
     """Save clicks per listing and hourly event-time window, late clicks included.
 
     A watermark would drop clicks that arrive days late, so windows are kept
@@ -97,12 +98,13 @@ def hourly_click_counts_stream(spark: SparkSession, landing: str, state: str, re
          .partitionBy("day").parquet(result))
 
     stream = read_stream(spark, landing, "favorite_clicks", max_files_per_trigger)
-    return start_batches(stream, handle, checkpoint, "hourly_click_counts")
+    return start_batches(stream, handle, checkpoint, "hourly_click_counts", trigger)
 
 
 def recent_inquiries_stream(spark: SparkSession, landing: str, root: str, result: str,
                             checkpoint: str, as_of=None, days: int = 30, k: int = 10,
-                            max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                            max_files_per_trigger: int | None = 1,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Keep the newest ``k`` inquiries on active or unknown-status listings current.
 
     Users and listings are fixed tables joined to each micro-batch; the
@@ -124,11 +126,12 @@ def recent_inquiries_stream(spark: SparkSession, landing: str, root: str, result
         top.write.mode("overwrite").parquet(result)
 
     stream = read_stream(spark, landing, "inquiries", max_files_per_trigger)
-    return start_batches(stream, handle, checkpoint, "recent_inquiries")
+    return start_batches(stream, handle, checkpoint, "recent_inquiries", trigger)
 
 
 def inquiry_contact_streams(spark: SparkSession, landing: str, quarantine: str, clean: str,
-                            checkpoint: str, max_files_per_trigger: int | None = 1
+                            checkpoint: str, max_files_per_trigger: int | None = 1,
+                            trigger: dict | None = None
                             ) -> tuple[StreamingQuery, StreamingQuery]:
     """Divert inquiries without usable contact to ``quarantine``; pass the rest to ``clean``.
 
@@ -140,8 +143,8 @@ def inquiry_contact_streams(spark: SparkSession, landing: str, quarantine: str,
     bad = (stream.where(~usable).select("inquiry_id", "message", "phone_number")
            .writeStream.queryName("inquiry_quarantine").format("parquet")
            .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine")
-           .trigger(availableNow=True).start())
+           .trigger(**(trigger or CATCH_UP)).start())
     good = (stream.where(usable).writeStream.queryName("inquiry_clean").format("parquet")
             .option("path", clean).option("checkpointLocation", f"{checkpoint}/clean")
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
     return bad, good

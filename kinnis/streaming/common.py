@@ -95,11 +95,19 @@ class LoggedAppend:
         write_table(rows, self.root, self.table, mode="append")
 
 
+CATCH_UP = {"availableNow": True}
+
+
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str) -> StreamingQuery:
-    """Run ``handler`` on every micro-batch until the landing folder is caught up."""
+                  checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``handler`` on every micro-batch.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger``: the default
+    ``{"availableNow": True}`` processes what has landed and stops (a
+    scheduled catch-up run); ``{"processingTime": "1 minute"}`` keeps running.
+    """
     return (stream.writeStream.queryName(name)
             .foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or CATCH_UP))
             .start())

@@ -33,7 +33,8 @@ def _paths(root: str, name: str) -> tuple[str, str]:
 
 
 def favorite_clicks_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                           max_files_per_trigger: int | None = 1,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Load save clicks into favorites as they arrive; first click per pair wins."""
     accepted_path, _ = _paths(root, "favorite_clicks")
     sink = LoggedAppend(spark, root, "favorites", "favorite_id", accepted_path, FAVORITE_LOG)
@@ -47,11 +48,12 @@ def favorite_clicks_stream(spark: SparkSession, landing: str, root: str, checkpo
         sink.append(rows, batch_id)
 
     stream = read_stream(spark, landing, "favorite_clicks", max_files_per_trigger)
-    return start_batches(stream, handle, checkpoint, "favorite_clicks_load")
+    return start_batches(stream, handle, checkpoint, "favorite_clicks_load", trigger)
 
 
 def user_signups_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = 1,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Load account requests into users as they arrive, first come first served."""
     accepted_path, rejected_path = _paths(root, "user_signups")
     sink = LoggedAppend(spark, root, "users", "user_id", accepted_path, USER_LOG)
@@ -68,11 +70,12 @@ def user_signups_stream(spark: SparkSession, landing: str, root: str, checkpoint
         sink.append(accepted, batch_id)
 
     stream = read_stream(spark, landing, "user_signups", max_files_per_trigger)
-    return start_batches(stream, handle, checkpoint, "user_signups_load")
+    return start_batches(stream, handle, checkpoint, "user_signups_load", trigger)
 
 
 def image_uploads_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = 1,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Add uploaded photos as they arrive, skipping repeated slots and URLs per listing."""
     accepted_path, rejected_path = _paths(root, "image_uploads")
     sink = LoggedAppend(spark, root, "property_images", "img_id", accepted_path, IMAGE_LOG)
@@ -90,7 +93,7 @@ def image_uploads_stream(spark: SparkSession, landing: str, root: str, checkpoin
         sink.append(accepted, batch_id)
 
     stream = read_stream(spark, landing, "image_uploads", max_files_per_trigger)
-    return start_batches(stream, handle, checkpoint, "image_uploads_load")
+    return start_batches(stream, handle, checkpoint, "image_uploads_load", trigger)
 
 
 def accepted_rows(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:

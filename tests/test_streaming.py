@@ -132,3 +132,21 @@ def test_logged_append_repairs_a_write_cut_short(spark, odd, tmp_path):
     sink.repair()
     sink.repair()
     assert Tables(spark, root).favorites.count() == before + rows.count()
+
+
+def test_continuous_trigger_keeps_up_and_stops_cleanly(spark, odd, tmp_path):
+    root = str(tmp_path / "wh")
+    clone_tables(spark, odd.root, root, ["favorites"])
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    land(odd.favorite_clicks, "seq", landing, 0)
+    q = SL.favorite_clicks_stream(spark, landing, root, ckpt, max_files_per_trigger=None,
+                                  trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        land(odd.favorite_clicks, "seq", landing, 1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = SL.accepted_rows(spark, root, "favorite_clicks",
+                           ["favorite_id", "seq", "user_id", "property_id", "created_at"])
+    assert same(got, L.plan_favorite_clicks(odd.favorite_clicks, odd.favorites))
