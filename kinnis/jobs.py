@@ -375,3 +375,8 @@ def stale_active_listings(spark: SparkSession, root: str) -> DataFrame:
 def agent_weekly_load(spark: SparkSession, root: str) -> DataFrame:
     """Per agent and week: inquiries naming them and distinct askers."""
     return reports.agent_weekly_load(_t(spark, root))
+
+
+def favorite_to_inquiry_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: saved user-listing pairs and the share that led to an inquiry."""
+    return reports.favorite_to_inquiry_conversion(_t(spark, root))

@@ -495,3 +495,31 @@ def agent_weekly_load(t) -> DataFrame:
     known = t.users.select(F.col("user_id").alias("agent_id")).distinct()
     return per_week.join(known, "agent_id", "left_semi") \
         .select("agent_id", "week_start", "inquiry_count", "askers")
+
+
+def favorite_to_inquiry_conversion(t) -> DataFrame:
+    """Per city (spellings merged): saved user-listing pairs and how many led to an inquiry.
+
+    A saved pair converts when the same user sent an inquiry about the same
+    listing (at any time).  Both sides are reduced to distinct pairs first, so
+    the semi join compares pairs, and a listing popular on both sides spreads
+    over many (user, listing) keys instead of one.
+    """
+    saved = t.favorites.select("user_id", "property_id").where(
+        "user_id is not null and property_id is not null").distinct()
+    asked = t.inquiries.select("user_id", "property_id").where(
+        "user_id is not null and property_id is not null").distinct()
+    converted = saved.join(asked, ["user_id", "property_id"], "left_semi") \
+        .withColumn("__hit", F.lit(1))
+    pairs = saved.join(converted, ["user_id", "property_id"], "left")
+    per_listing = pairs.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("saved_pairs"), F.count("__hit").alias("converted_pairs"))
+    cities = t.properties.select("property_id", "city")
+    props = cities.join(per_listing, "property_id")
+    extra = {"saved_pairs": (F.sum("saved_pairs"), F.sum),
+             "converted_pairs": (F.sum("converted_pairs"), F.sum)}
+    groups = _city_groups(props, extra)
+    return groups.select(
+        "city", F.col("saved_pairs").cast("bigint").alias("saved_pairs"),
+        F.col("converted_pairs").cast("bigint").alias("converted_pairs"),
+        (F.col("converted_pairs") / F.col("saved_pairs")).cast("double").alias("conversion_rate"))
