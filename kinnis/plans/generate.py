@@ -51,11 +51,23 @@ WORDS = ["bright", "quiet", "spacious", "renovated", "sauna", "balcony", "garden
          "shops", "park", "new", "roof", "wooden", "stone", "large", "small", "home", "room"]
 
 
-def _dense_index(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Existing keys numbered 0..P-1 in key order, and P."""
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    indexed = assign_ids(distinct, key, "__pos", start=0).checkpoint(eager=True)
-    return indexed, indexed.count()
+class KeyIndex:
+    """Existing parent keys numbered 0..P-1 in key order (materialized once).
+
+    Generators draw a position and join it back to its key, so drawn parents
+    always exist.  One index can serve several generators of a seed run.
+    """
+
+    def __init__(self, parents: DataFrame, key: str):
+        distinct = parents.select(key).where(F.col(key).isNotNull()).distinct()
+        self.key = key
+        self.frame = assign_ids(distinct, key, "__pos", start=0).checkpoint(eager=True)
+        self.size = self.frame.count()
+
+
+def _dense_index(parents: DataFrame | KeyIndex, key: str) -> tuple[DataFrame, int]:
+    index = parents if isinstance(parents, KeyIndex) else KeyIndex(parents, key)
+    return index.frame, index.size
 
 
 def _pick(df: DataFrame, pos_col: str, index: DataFrame, key: str, out: str) -> DataFrame:
@@ -92,7 +104,7 @@ def gen_user_requests(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, as_
         .alias("created_at"))
 
 
-def gen_properties(spark: SparkSession, users: DataFrame, n: int = DEFAULT_ROWS,
+def gen_properties(spark: SparkSession, users: DataFrame | KeyIndex, n: int = DEFAULT_ROWS,
                    seed: int = DEFAULT_SEED, as_of=None, start: int = 1, salt: int = 0
                    ) -> DataFrame:
     """``n`` listings with ids start..start+n-1, each owned by an existing user."""
@@ -123,7 +135,8 @@ def gen_properties(spark: SparkSession, users: DataFrame, n: int = DEFAULT_ROWS,
     return rows.select(*S.PROPERTIES.columns)
 
 
-def gen_property_images(spark: SparkSession, properties: DataFrame, n: int = DEFAULT_ROWS,
+def gen_property_images(spark: SparkSession, properties: DataFrame | KeyIndex,
+                        n: int = DEFAULT_ROWS,
                         seed: int = DEFAULT_SEED, start: int = 1, salt: int = 0,
                         stored: DataFrame | None = None) -> DataFrame:
     """Photos from ``n`` candidates; a candidate whose slot is taken is skipped.
@@ -156,7 +169,8 @@ def gen_property_images(spark: SparkSession, properties: DataFrame, n: int = DEF
         F.concat(F.lit("Property "), pid, F.lit(" image "), order).alias("alt_text"))
 
 
-def gen_favorites(spark: SparkSession, users: DataFrame, properties: DataFrame,
+def gen_favorites(spark: SparkSession, users: DataFrame | KeyIndex,
+                  properties: DataFrame | KeyIndex,
                   n: int = DEFAULT_ROWS, seed: int = DEFAULT_SEED, as_of=None,
                   start: int = 1, salt: int = 0, stored: DataFrame | None = None
                   ) -> DataFrame:
@@ -201,7 +215,8 @@ def gen_favorites(spark: SparkSession, users: DataFrame, properties: DataFrame,
                        to_seconds(as_of_literal(as_of)).alias("created_at"))
 
 
-def gen_inquiries(spark: SparkSession, users: DataFrame, properties: DataFrame,
+def gen_inquiries(spark: SparkSession, users: DataFrame | KeyIndex,
+                  properties: DataFrame | KeyIndex,
                   n: int = DEFAULT_ROWS, seed: int = DEFAULT_SEED, as_of=None,
                   start: int = 1, salt: int = 0) -> DataFrame:
     """``n`` inquiries: uniform asker and listing, an agent one time in five."""

@@ -59,24 +59,35 @@ def read_seed_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_log_path(root))
 
 
-def _seed_table(spark: SparkSession, t: Tables, name: str, n: int, seed: int, as_of) -> int:
-    """Generate and append one table; returns the rows added."""
+def _seed_table(spark: SparkSession, t: Tables, name: str, n: int, seed: int, as_of,
+                indexes: dict[str, G.KeyIndex]) -> int:
+    """Generate and append one table; returns the rows added.
+
+    Parent key indexes are built once per run, after their table is final.
+    """
+    def index(parent: str, key: str) -> G.KeyIndex:
+        if parent not in indexes:
+            indexes[parent] = G.KeyIndex(t[parent], key)
+        return indexes[parent]
+
     if name == "users":
         rows = G.gen_users(spark, t.users, n, seed, as_of, salt=t.users.count())
     elif name == "properties":
-        rows = G.gen_properties(spark, t.users, n, seed, as_of,
+        rows = G.gen_properties(spark, index("users", "user_id"), n, seed, as_of,
                                 start=next_id(t.properties, "property_id"),
                                 salt=t.properties.count())
     elif name == "property_images":
-        rows = G.gen_property_images(spark, t.properties, n, seed,
+        rows = G.gen_property_images(spark, index("properties", "property_id"), n, seed,
                                      start=next_id(t.property_images, "img_id"),
                                      salt=t.property_images.count(), stored=t.property_images)
     elif name == "favorites":
-        rows = G.gen_favorites(spark, t.users, t.properties, n, seed, as_of,
+        rows = G.gen_favorites(spark, index("users", "user_id"),
+                               index("properties", "property_id"), n, seed, as_of,
                                start=next_id(t.favorites, "favorite_id"),
                                salt=t.favorites.count(), stored=t.favorites)
     else:
-        rows = G.gen_inquiries(spark, t.users, t.properties, n, seed, as_of,
+        rows = G.gen_inquiries(spark, index("users", "user_id"),
+                               index("properties", "property_id"), n, seed, as_of,
                                start=next_id(t.inquiries, "inquiry_id"),
                                salt=t.inquiries.count())
     rows = rows.checkpoint(eager=True)
@@ -98,6 +109,7 @@ def seed_database(spark: SparkSession, root: str, sizes: dict[str, int] | None =
     run_id = run_id or uuid.uuid4().hex[:12]
     create_tables(spark, root)
     done = _finished_steps(spark, root, run_id)
+    indexes: dict[str, G.KeyIndex] = {}
     for step, name in enumerate(S.LOAD_ORDER, start=1):
         if tables is not None and name not in tables:
             continue
@@ -106,7 +118,7 @@ def seed_database(spark: SparkSession, root: str, sizes: dict[str, int] | None =
         t = Tables(spark, root)
         before = t[name].count()
         _log(spark, root, run_id, step, name, "started", before, None)
-        added = _seed_table(spark, t, name, int(sizes[name]), seed, as_of)
+        added = _seed_table(spark, t, name, int(sizes[name]), seed, as_of, indexes)
         _log(spark, root, run_id, step, name, "finished", before, added)
     return seed_summary(spark, root, run_id)
 
