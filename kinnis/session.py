@@ -43,10 +43,11 @@ def build_session(master: str | None = None, app_name: str = "kinnis",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage.  Only when it is
-    unset (a laptop or a test run) is a private local folder created and
-    registered, so that ``DataFrame.checkpoint()`` and the scratch folders
-    below have somewhere to go.
+    On a cluster this setting must point at shared storage, and a missing
+    setting is an error.  Only in local mode (a laptop or a test run) is a
+    private local folder created and registered when it is unset, so that
+    ``DataFrame.checkpoint()`` and the scratch folders below have somewhere
+    to go.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "checkpoints and scratch tables must be visible to every executor")
         configured = tempfile.mkdtemp(prefix="kinnis-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
