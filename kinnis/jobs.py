@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
 from kinnis.plans import generate, loads, quality, reports, seeding
-from kinnis.session import scratch_dir
+from kinnis.session import checkpoint_root, scratch_dir
 from kinnis.sources import jdbc
 from kinnis.sources.tables import Tables, clone_tables, write_table
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
+    # Several jobs checkpoint to cut lineage; make sure the folder is known.
+    checkpoint_root(spark)
     return Tables(spark, root)
 
 
