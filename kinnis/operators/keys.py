@@ -144,8 +144,8 @@ def first_wins(candidates: DataFrame, order_col: str,
     the longest chain of requests that wait on each other.  When arrival order
     is unrelated to the key values, such chains are short: this is the greedy
     maximal matching/independent set whose dependence length is polylogarithmic
-    for random orders (Blelloch, Fineman and Shun, SPAA 2012), and the test
-    data needs two or three rounds.  An adversarial order still terminates,
+    for random orders (Blelloch, Fineman and Shun, SPAA 2012); a batch of
+    two million sign-ups took two rounds.  An adversarial order still terminates,
     with more rounds.  Each round's pending set is checkpointed, so the plan
     stays small.  A key with a null part never collides.  Returns the
     accepted rows of ``candidates``.
