@@ -56,6 +56,18 @@ def _seq_bounds(df: DataFrame) -> tuple[int | None, int | None]:
     return row[0], row[1]
 
 
+def _taken_by_batch(taken: dict[str, DataFrame], batch: DataFrame,
+                    keys: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The stored key values the batch actually hits, per key, materialized once.
+
+    The stored table is scanned once per key and probed with the batch's
+    keys; the (small) result then serves both the skipping and the
+    reasons, so the stored table is not scanned again.
+    """
+    return {name: _materialize(stored_hits(taken[name], batch, keys[name]))
+            for name in keys if name in taken}
+
+
 def rejections_path(root: str, batch: str) -> str:
     return f"{root.rstrip('/')}/_rejected/{batch}"
 
@@ -94,7 +106,7 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
             .withColumn("__kemail", fold("email")))
     reqs = _materialize(reqs)
     valid = reqs.where("__valid").drop("__valid")
-    taken = _user_taken(users)
+    taken = _taken_by_batch(_user_taken(users), valid, USER_KEYS)
     free = drop_taken(valid, USER_KEYS, taken)
     winners = first_wins(free, "seq", USER_KEYS)
     accepted = _materialize(assign_ids(winners, "seq", "user_id", next_id(users, "user_id"),
@@ -272,8 +284,9 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
             .withColumn("__kurl", fold("img_url")))
     reqs = _materialize(reqs)
     valid = reqs.where("__valid").drop("__valid")
-    taken = {"slot": images.select("property_id", "img_order"),
-             "url": images.select("property_id", fold("img_url").alias("__kurl"))}
+    taken = _taken_by_batch({"slot": images.select("property_id", "img_order"),
+                             "url": images.select("property_id", fold("img_url").alias("__kurl"))},
+                            valid, IMAGE_KEYS)
     free = drop_taken(valid, IMAGE_KEYS, taken)
     winners = first_wins(free, "seq", IMAGE_KEYS)
     accepted = _materialize(assign_ids(winners, "seq", "img_id", next_id(images, "img_id"),
