@@ -26,6 +26,7 @@ def _ts(s):
 @pytest.fixture(scope="module")
 def small(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("edge"))
+    # Accounts, listings and messages below are made up for the test.
     users = [(1, "anna", "a@x"), (2, "Bert", "b@x"), (3, "a_z", "c@x"), (4, "Ülle", "d@x")]
     props = [(1, 1, "Pärnu", 50000, "active"), (2, 1, "parnu", 50000, "active"),
              (3, 2, "Tartu", 30000, "sold"), (4, 3, "Tartu", 90000, "pending"),
@@ -100,6 +101,7 @@ def test_first_wins_over_two_keys(spark, small):
 
 def test_constraint_cases(spark, tmp_path):
     root = str(tmp_path)
+    # Made-up accounts (the password hashes are placeholders) and inquiries.
     users = [(1, "anna", "a@x", "h", _ts("2024-01-01 00:00:00")),
              (1, "ANNA ", "b@x", "h", _ts("2024-01-01 00:00:00")),
              (3, "", "", "h", _ts("2024-01-01 00:00:00")),
