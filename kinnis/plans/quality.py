@@ -235,8 +235,9 @@ def check_domains(t, tables: Iterable[str] = DOMAIN_SOURCES) -> DataFrame:
         bad = _failing_columns(df, rules, spec.key)
         parts.append(bad.select(F.lit(name).alias("source"),
                                 F.col("row_id").cast("bigint").alias("row_id"),
-                                "column_name").distinct())
-    return _union(parts)
+                                "column_name"))
+    # One distinct over all tables: a single shuffle of the (few) failing cells.
+    return _union(parts).distinct()
 
 
 def _identity_fails() -> Column:
