@@ -32,11 +32,6 @@ def _row_id(name: str) -> str:
     return S.ALL_TABLES[name].key
 
 
-def _batch(t, name: str) -> DataFrame:
-    """A raw batch with exact copies (equal seq) counted once."""
-    return t[name].dropDuplicates(["seq"])
-
-
 def _failing_columns(df: DataFrame, rules: dict[str, Column], id_col: str) -> DataFrame:
     """One row per (row, failing rule): ``row_id`` and ``column_name``.
 
@@ -185,7 +180,8 @@ def check_enums(t, include_batches: bool = True) -> DataFrame:
     """Status and type values outside their lists (case and trailing spaces ignored)."""
     sources = [("properties", t.properties)]
     if include_batches:
-        sources.append(("listing_submissions", _batch(t, "listing_submissions")))
+        # Copies share their seq and values; the grouping below counts them once.
+        sources.append(("listing_submissions", t.listing_submissions))
     parts = []
     for name, df in sources:
         key = _row_id(name)
@@ -230,9 +226,8 @@ def check_domains(t, tables: Iterable[str] = DOMAIN_SOURCES) -> DataFrame:
     parts = []
     for name in tables:
         spec = S.ALL_TABLES[name]
-        df = _batch(t, name) if name in S.BATCH_TABLES else t[name]
         rules = domain_rules(spec.columns)
-        bad = _failing_columns(df, rules, spec.key)
+        bad = _failing_columns(t[name], rules, spec.key)
         parts.append(bad.select(F.lit(name).alias("source"),
                                 F.col("row_id").cast("bigint").alias("row_id"),
                                 "column_name"))
@@ -248,7 +243,7 @@ def check_user_identity(t, include_batches: bool = True) -> DataFrame:
     """Accounts (and account requests) whose username and email are both empty."""
     sources = [("users", t.users)]
     if include_batches:
-        sources.append(("user_signups", _batch(t, "user_signups")))
+        sources.append(("user_signups", t.user_signups))
     parts = [df.where(_identity_fails())
              .select(F.lit(name).alias("source"), F.col(_row_id(name)).alias("row_id"))
              .distinct() for name, df in sources]
@@ -259,7 +254,7 @@ def check_image_order(t, include_batches: bool = True) -> DataFrame:
     """Photos (and uploads) whose slot number is zero or negative."""
     sources = [("property_images", t.property_images)]
     if include_batches:
-        sources.append(("image_uploads", _batch(t, "image_uploads")))
+        sources.append(("image_uploads", t.image_uploads))
     parts = [df.where(F.col("img_order") <= 0)
              .select(F.lit(name).alias("source"), F.col(_row_id(name)).alias("row_id"),
                      "img_order").distinct() for name, df in sources]
