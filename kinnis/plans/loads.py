@@ -140,9 +140,11 @@ SUBMISSION_REQUIRED = ["owner_id", "address", "city", "state", "price", "bedroom
 def listing_submission_violations(submissions: DataFrame, users: DataFrame) -> DataFrame:
     """Every rule each submission breaks: (seq, rule, column_name), one row per break.
 
-    A null breaks only ``not_null``; enum and domain rules skip nulls.
+    A null breaks only ``not_null``; enum and domain rules skip nulls.  Copies
+    of a submission break the same rules, so the final ``distinct`` counts
+    them once without deduplicating the whole batch first.
     """
-    subs = _dedupe(submissions)
+    subs = submissions
     rules: dict[str, Column] = {}
     for c in SUBMISSION_REQUIRED:
         rules[f"not_null:{c}"] = F.col(c).isNull()
