@@ -382,3 +382,8 @@ def agent_weekly_load(spark: SparkSession, root: str) -> DataFrame:
 def favorite_to_inquiry_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per city: saved user-listing pairs and the share that led to an inquiry."""
     return reports.favorite_to_inquiry_conversion(_t(spark, root))
+
+
+def listing_search(spark: SparkSession, root: str) -> DataFrame:
+    """Active Tallinn listings of 100,000 to 400,000 with two or more bedrooms."""
+    return reports.listing_search(_t(spark, root))

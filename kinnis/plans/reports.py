@@ -523,3 +523,32 @@ def favorite_to_inquiry_conversion(t) -> DataFrame:
         "city", F.col("saved_pairs").cast("bigint").alias("saved_pairs"),
         F.col("converted_pairs").cast("bigint").alias("converted_pairs"),
         (F.col("converted_pairs") / F.col("saved_pairs")).cast("double").alias("conversion_rate"))
+
+
+def listing_search(t, city: str | None = "Tallinn", min_price: int | None = 100_000,
+                   max_price: int | None = 400_000, min_bedrooms: int | None = 2,
+                   property_type: str | None = None, status: str | None = "active"
+                   ) -> DataFrame:
+    """Listings matching a buyer's search, cheapest first (ties by id).
+
+    ``city`` matches under the collation (case, trailing spaces and the
+    Estonian accents ignored); price bounds are inclusive; ``None`` drops a
+    criterion.  Price and bedroom bounds are plain column comparisons, so
+    they reach the Parquet scan as pushed filters.
+    """
+    rows = t.properties
+    if city is not None:
+        rows = rows.where(fold("city") == fold(F.lit(city)))
+    if min_price is not None:
+        rows = rows.where(F.col("price") >= F.lit(min_price))
+    if max_price is not None:
+        rows = rows.where(F.col("price") <= F.lit(max_price))
+    if min_bedrooms is not None:
+        rows = rows.where(F.col("bedrooms") >= F.lit(min_bedrooms))
+    if property_type is not None:
+        rows = rows.where(_status_is("property_type", property_type))
+    if status is not None:
+        rows = rows.where(_status_is("status", status))
+    return (rows.select("property_id", "address", "city", "price", "bedrooms", "bathrooms",
+                        "sqft", "property_type")
+            .orderBy(F.col("price").asc(), F.col("property_id").asc()))

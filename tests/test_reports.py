@@ -7,7 +7,7 @@ from .compare import duck, duck_rows, same, spark_rows
 from .conftest import sf_dir
 
 ORDERED = {"cheapest_listings", "listings_per_owner", "popular_cities", "favorite_listings",
-           "most_photographed", "recent_inquiries", "top_favorited_listings"}
+           "most_photographed", "recent_inquiries", "top_favorited_listings", "listing_search"}
 
 REPORTS = ["cheapest_listings", "listings_per_owner", "popular_cities", "favorite_listings",
            "most_photographed", "recent_inquiries", "listings_by_status", "inquiries_since",
@@ -17,7 +17,7 @@ REPORTS = ["cheapest_listings", "listings_per_owner", "popular_cities", "favorit
            "top_favorited_listings", "city_price_summary", "owner_status_breakdown",
            "users_in_name_order", "table_key_bounds", "scan_properties",
            "price_per_sqft_by_city", "stale_active_listings", "agent_weekly_load",
-           "favorite_to_inquiry_conversion"]
+           "favorite_to_inquiry_conversion", "listing_search"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
