@@ -123,9 +123,10 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
 def load_user_signups_into(t: Tables) -> DataFrame:
     """Append accepted account requests to users; write skipped ones with reasons."""
     accepted, rejected = plan_user_signups(t.user_signups, t.users)
-    accepted, rejected = _materialize(accepted), _materialize(rejected)
-    write_table(accepted, t.root, "users", mode="append")
+    # Reasons are worked out against the stored accounts, so they are written
+    # before the accepted rows (already materialized) join them.
     rejected.write.mode("append").parquet(rejections_path(t.root, "user_signups"))
+    write_table(accepted, t.root, "users", mode="append")
     return accepted
 
 
@@ -304,9 +305,10 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
 def load_image_uploads_into(t: Tables) -> DataFrame:
     """Append accepted uploads to property_images; write skipped ones with reasons."""
     accepted, rejected = plan_image_uploads(t.image_uploads, t.property_images, t.properties)
-    accepted, rejected = _materialize(accepted), _materialize(rejected)
-    write_table(accepted, t.root, "property_images", mode="append")
+    # Reasons are worked out against the stored photos, so they are written
+    # before the accepted rows join them.
     rejected.write.mode("append").parquet(rejections_path(t.root, "image_uploads"))
+    write_table(accepted, t.root, "property_images", mode="append")
     return accepted
 
 
