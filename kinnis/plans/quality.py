@@ -124,8 +124,14 @@ def check_unique_keys(t) -> DataFrame:
 def _missing_links(t, links: dict[str, tuple[str, str, str, str]], label: str,
                    id_label: str) -> DataFrame:
     parts = []
+    parents: dict[str, DataFrame] = {}
     for link, (child, col, parent, pk) in links.items():
-        known = t[parent].select(F.col(pk).alias("__pk")).where("__pk is not null").distinct()
+        # One distinct key set per parent table, shared by all links to it, so
+        # the plan holds identical exchanges that Spark computes once.
+        if parent not in parents:
+            parents[parent] = (t[parent].select(F.col(pk).alias("__pk"))
+                               .where("__pk is not null").distinct())
+        known = parents[parent]
         rows = (t[child].where(F.col(col).isNotNull())
                 .select(F.col(_row_id(child)).alias(id_label), F.col(col).alias("missing_id")))
         orphans = rows.join(known, F.col("missing_id") == F.col("__pk"), "left_anti")
