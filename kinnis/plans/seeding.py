@@ -90,9 +90,11 @@ def _seed_table(spark: SparkSession, t: Tables, name: str, n: int, seed: int, as
                                index("properties", "property_id"), n, seed, as_of,
                                start=next_id(t.inquiries, "inquiry_id"),
                                salt=t.inquiries.count())
-    rows = rows.checkpoint(eager=True)
+    # One write computes the rows; the stored row count (from Parquet
+    # metadata) then tells how many were added.
+    before = t[name].count()
     write_table(rows, t.root, name, mode="append")
-    return rows.count()
+    return t[name].count() - before
 
 
 def seed_database(spark: SparkSession, root: str, sizes: dict[str, int] | None = None,
