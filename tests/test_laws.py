@@ -58,3 +58,16 @@ def test_city_spellings_sum_to_city_groups(t):
     groups = {r.city_key: r.listing_count for r in reports._city_groups(
         t.properties.select("city", "property_id")).collect()}
     assert per_key == groups
+
+
+def test_listing_search_criteria_only_narrow(t):
+    everything = reports.listing_search(t, city=None, min_price=None, max_price=None,
+                                        min_bedrooms=None, status=None).count()
+    assert everything == t.properties.count()
+    narrow = reports.listing_search(t, city="TALLINN ", min_price=1, max_price=10**9,
+                                    min_bedrooms=1, property_type="HOUSE")
+    rows = narrow.collect()
+    assert all(r.property_type.rstrip(" ").lower() == "house" for r in rows)
+    assert all(r.city.rstrip(" ").upper().replace("Ä", "A") == "TALLINN" for r in rows)
+    prices = [r.price for r in rows]
+    assert prices == sorted(prices)
