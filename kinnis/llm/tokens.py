@@ -1,25 +1,32 @@
 """Fast tokenization with the tokenizers library.
 
 Its byte-pair vocabularies never join characters across a single space that
-has a non-space on both sides.  Texts are therefore encoded piece by piece, and
-each worker remembers the ids of the pieces that it has met.
+has a non-space on both sides.  Texts are therefore cut there, each distinct
+piece is encoded once, and every worker remembers the pieces that it has met.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-PIECE_CACHE = 1_000_000
+PIECE_CACHE = 800_000
 LONGEST_CACHED = 64
 # Texts handled together hold about this many characters.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 23
 # A special token of the vocabularies, which keeps joined pieces apart.
 BARRIER = "<|endoftext|>"
+# Marks a piece that no space precedes.
+HEAD = "\0"
+# A word with ASCII punctuation behind it is encoded as two parts.
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,67 +34,106 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def safe_pieces(text: str) -> list[str]:
-    """Cut a text before single spaces between non-spaces; each piece but the first starts with one."""
-    parts = text.split(" ")
-    if len(" ".join(text.split())) == len(text):  # white space stands alone everywhere
-        return [parts[0], *[" " + p for p in parts[1:]]]
-    pieces = parts[:1]
-    for part in parts[1:]:
-        last = pieces[-1]
-        if part and last and not part[0].isspace() and not last[-1].isspace():
-            pieces.append(" " + part)
-        else:  # part of a longer run of white space: no safe cut here
-            pieces[-1] = f"{last} {part}"
-    return pieces
-
-
 class PieceEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.barrier = self.tokenizer.token_to_id(BARRIER)
-        self.known: dict[str, bytes] = {}
-
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode many pieces in one go and cut the ids at the barriers."""
-        joined = self.tokenizer.encode_batch_fast([BARRIER.join(pieces)], add_special_tokens=False)
-        ids = np.array(joined[0].ids, "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.barrier = vocabulary[BARRIER]
+        # A token shows either that a word starts (after a space) or that it ends.
+        self.starts, self.ends = (np.zeros(max(vocabulary.values()) + 1, bool) for _ in range(2))
+        for token, i in vocabulary.items():
+            self.starts[i], self.ends[i] = token.startswith("Ġ"), token.endswith("</w>")
+        # Ids by piece; False stands for a piece that cannot be encoded on its own.
+        self.known: dict[str, bytes | bool] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, cuts: list[int], gap: int) -> None:
         data, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, [*np.flatnonzero(ids == self.barrier).tolist(), len(ids)]):
+        for piece, end in zip(pieces, cuts):
             self.known[piece] = data[4 * start:4 * end]
-            start = end + 1
+            start = end + gap
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode pieces of letters only; the vocabulary tells where each begins or ends."""
+        ids = self._ids(" " + " ".join(words))
+        cuts = (np.append(np.flatnonzero(self.starts[ids])[1:], len(ids)) if self.starts[ids[:1]].all()
+                else np.flatnonzero(self.ends[ids]) + 1)
+        if len(cuts) == len(words):
+            self._remember(words, ids, cuts.tolist(), 0)
+        else:  # letters that the vocabulary's rules take apart
+            self._learn_pieces(words)
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode any pieces, with a special token between them."""
+        ids = self._ids(BARRIER.join(p[1:] if p[0] == HEAD else " " + p for p in pieces))
+        self._remember(pieces, ids, [*np.flatnonzero(ids == self.barrier).tolist(), len(ids)], 1)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces to ``known``."""
+        words, others, split = set(), set(), {}
+        for piece in pieces:
+            if piece.isalpha() and (piece.isascii() or piece.lower().isalpha()):
+                words.add(piece)
+            elif (found := WORD_AND_MARKS.fullmatch(piece)) and found[1].lower().isalpha():
+                split[piece] = found[1], HEAD + found[2]
+                words.add(found[1])
+                others.add(HEAD + found[2])
+            else:
+                text = piece.removeprefix(HEAD)
+                if not text or text[0].isspace() or text[-1].isspace() or "<|" in text:
+                    self.known[piece] = b"" if piece == HEAD else False
+                else:
+                    others.add(piece)
+        for new, learn in ((words, self._learn_words), (others, self._learn_pieces)):
+            if new := [p for p in new if p not in self.known]:
+                learn(new)
+        for piece, (word, marks) in split.items():
+            self.known[piece] = self.known[word] + self.known[marks]
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, exactly those that encoding it in one go gives; null counts as empty."""
         group, size = [], 0
         for text in texts:
-            group.append(safe_pieces(text or ""))
-            size += len(text or "")
+            group.append(text or "")
+            size += len(group[-1])
             if size >= GROUP_CHARS:
                 yield from self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
+        if group:
+            yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+    def _encode_group(self, group: list[str]) -> Iterator[bytes]:
         if len(self.known) > PIECE_CACHE:
             self.known.clear()
-        missing = set().union(*group).difference(self.known)
-        odd = [p for p in missing if len(p) > LONGEST_CACHED or "<|" in p]
-        once = dict(zip(odd, self._direct(odd))) if odd else {}
-        missing.difference_update(odd)
-        if missing:
-            self._learn(list(missing))
-        for pieces in group:
-            if once and not once.keys().isdisjoint(pieces):
-                yield b"".join(once[p] if p in once else self.known[p] for p in pieces)
-            else:
-                yield b"".join(map(self.known.__getitem__, pieces))
+        # A text that holds the mark itself is encoded in one go.
+        marked = [HEAD + t if HEAD not in t else "" for t in group]
+        parts = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
+        coded = parts.flatten().dictionary_encode()
+        pieces, piece = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, pieces))
+        if missing := [i for i, f in enumerate(found) if f is None]:
+            self._learn([pieces[i] for i in missing])
+            for i in missing:
+                found[i] = self.known[pieces[i]]
+        odd = np.flatnonzero(np.fromiter((f is False for f in found), bool, len(found)))
+        for i in odd:
+            found[i] = b""
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, begin = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        # Line up the ids of all pieces in the order of the texts.
+        size = sizes[piece]
+        ends = np.cumsum(size)
+        data = ids[np.repeat(begin[piece] - ends + size, size) + np.arange(ends[-1])].tobytes()
+        cuts = parts.offsets.to_numpy()
+        edges = np.concatenate([[0], ends])[cuts].tolist()
+        direct = set((np.searchsorted(cuts, np.flatnonzero(np.isin(piece, odd)), "right") - 1).tolist()
+                     if len(odd) else ())
+        for i, text in enumerate(group):
+            yield self._ids(text).tobytes() if i in direct else data[4 * edges[i]:4 * edges[i + 1]]
 
 
 @cache
