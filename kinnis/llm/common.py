@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,27 +34,34 @@ def ready(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def in_sample(key: Column | str, wanted: int, total: int) -> Column:
+    """Whether a row's hash falls into the share ``wanted / total`` of all hashes.
+
+    The same rows are picked on every run, without sorting or gathering keys.
+    """
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < int((1 << 40) * min(1.0, wanted / max(total, 1)))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int,
                     max_chars: int) -> tuple[list[tuple[str, int]], dict[int, int]]:
     """A bounded sample of labelled texts for fitting, and the labels' true class sizes.
 
     ``labels`` holds the rows that may be learned from: ``doc_id`` and the 0/1
-    column ``label``; null labels are ignored.  Per class, the ``per_class``
-    ids that come first in hash order are taken, so the sample is the same on
-    every run.  Texts of more than ``max_chars`` characters are not used for
-    fitting.  The driver thus receives at most ``2 * per_class * max_chars``
+    column ``label``; null labels are ignored.  Per class, about ``per_class``
+    ids are picked by their hash, so the sample is the same on every run.
+    Texts of more than ``max_chars`` characters are not used for fitting.  The
+    driver thus receives about ``2 * per_class`` texts of at most ``max_chars``
     characters, whatever the size of the corpus.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("y"))
     sizes = {r["y"]: r["n"] for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
-    picks = None
-    for y in (0, 1):
-        part = (known.where(F.col("y") == y).distinct()
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
-        picks = part if picks is None else picks.unionByName(part)
+    picked = F.lit(False)
+    for y, n in sizes.items():
+        picked |= (F.col("y") == y) & in_sample("doc_id", per_class, n)
+    picks = known.where(picked).distinct()
     rows = (documents.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(picks), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "y").collect())
+            .join(F.broadcast(picks), "doc_id").select("doc_id", "text", "y").collect())
+    rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"], r["y"]))
     return [(r["text"], r["y"]) for r in rows], sizes
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kinnis.llm import char_model
 from kinnis.llm.char_model import CharModels
+from kinnis.llm.common import in_sample
 
 UNKNOWN = "und"
 RESULT = "lang_pred string, score double, entropy double, rejected boolean"
@@ -52,16 +53,17 @@ def fit(known: DataFrame, text: str = "text", lang: str = "lang", sample: int =
         max_chars: int = 50_000, tolerance: float = 1e-3) -> LanguageModel:
     """Count all rows with a text and a language, then calibrate on a bounded sample.
 
-    The sample holds the first ``sample`` known texts in hash order among those
-    of at most ``max_chars`` characters.  The rejection limit lies half as far
+    The sample holds about ``sample`` known texts, picked by their hash among
+    those of at most ``max_chars`` characters.  The rejection limit lies half as far
     again from the usual value as the share ``tolerance`` of them reaches.
     """
     models = char_model.fit(known, text, lang)
     if models is None:
         return LanguageModel(None)
-    rows = (known.where(F.col(lang).isNotNull() & F.length(text).between(1, max_chars))
-            .select(F.col(text).alias("t"), F.col(lang).cast("string").alias("l"))
-            .orderBy(F.xxhash64("t"), "t", "l").limit(sample).collect())
+    labelled = known.where(F.col(lang).isNotNull()).select(F.col(text).alias("t"), F.col(lang).cast("string").alias("l"))
+    rows = (labelled.where(in_sample("t", sample, labelled.count()) & F.length("t").between(1, max_chars))
+            .distinct().collect())
+    rows.sort()
     if not rows:
         return LanguageModel(models)
     sums, sizes = models.text_scores([r["t"] for r in rows])
