@@ -213,14 +213,16 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     texts = materialize(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "candidate-texts")
 
-    # Every text joins the group of the leader that it shares most parts with.
-    strongest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    links = compare(strongest, texts, words, limit)
+    # Every text joins the group of the leader that it shares most parts with;
+    # then it is compared with the likeliest member of each other group it met.
+    likeliest = F.max_by("b", F.struct("shared", "b")).alias("b")
+    links = compare(pairs.groupBy("a").agg(likeliest), texts, words, limit)
+    met_groups = _across(pairs, _groups(links, involved))
+    links = links.unionByName(compare(met_groups.groupBy("a", "b_group").agg(likeliest), texts, words, limit))
+
+    # What still lies apart after that queries the other group as a whole.
     groups = _groups(links, involved)
-
-    # A text that also met other groups queries them.
-    group = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
-    across = (pairs.join(group("a"), "a").join(group("b"), "b").where("a_group <> b_group"))
+    across = _across(pairs, groups)
     queries = materialize(across.select("a", F.col("b_group").alias("component"))
                           .union(across.select(F.col("b").alias("a"), F.col("a_group").alias("component")))
                           .distinct(), "group-queries")
@@ -233,6 +235,12 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
 
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different groups."""
+    group = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
+    return pairs.join(group("a"), "a").join(group("b"), "b").where("a_group <> b_group")
+
+
 def _groups(links: DataFrame, involved: DataFrame) -> DataFrame:
     """Component of every involved text, also of those without a link."""
     found = components(links)
