@@ -66,20 +66,23 @@ def has_text(c: str | Column) -> Column:
     return F.coalesce(col.isNotNull() & (byte_length(trim_spaces(col)) > 0), F.lit(False))
 
 
+def timestamp_literal(ts: dt.datetime | str) -> Column:
+    """A timestamp_ntz literal.
+
+    The time is passed as text: a Python datetime would go through the time
+    zones of the process and of the session.
+    """
+    text = ts if isinstance(ts, str) else ts.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of: dt.datetime | str | None = None) -> Column:
     """The job's notion of "now" as a timestamp_ntz literal, cut to whole seconds."""
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
-
-
-def now(as_of: dt.datetime | str | None = None) -> Column:
-    """Current time: the given as-of time, or the session clock when ``as_of`` is 'clock'."""
-    if as_of == "clock":
-        return to_seconds(F.localtimestamp())
-    return as_of_literal(as_of)
+    return timestamp_literal(as_of.replace(microsecond=0))
 
 
 def minus_days(ts: Column, days: int) -> Column:
@@ -87,20 +90,24 @@ def minus_days(ts: Column, days: int) -> Column:
     return ts - F.make_dt_interval(F.lit(days))
 
 
-def to_seconds(ts: str | Column) -> Column:
-    """Drop fractional seconds, staying zone-less."""
-    return F.date_trunc("second", _col(ts)).cast("timestamp_ntz")
+def _less(ts: Column, minutes: Column, seconds: Column) -> Column:
+    zero = F.lit(0)
+    return ts - F.make_dt_interval(zero, zero, minutes, seconds)
 
 
-def collated(c: str | Column, collation: str = "UNICODE_CI_AI_RTRIM") -> Column:
-    """The value under a Spark collation, for equality on alphabets ``fold`` does not cover.
+def to_seconds(ts: str | Column) -> Column:
+    """Drop fractional seconds.  Subtracting them needs no time zone, unlike ``date_trunc``."""
+    return _less(_col(ts), F.lit(0), F.date_part(F.lit("second"), _col(ts)) % 1)
 
-    ``fold`` handles ASCII and the Estonian letters; an ICU collation ignores
-    case and accents of any alphabet, at the cost of Parquet filter pushdown.
-    """
-    return F.collate(_col(c), collation)
+
+def to_hours(ts: str | Column) -> Column:
+    """The start of the clock hour, without going through a time zone."""
+    col = _col(ts)
+    return _less(col, F.date_part(F.lit("minute"), col).cast("int"), F.date_part(F.lit("second"), col))
 
 
-def format_text(template: str, *cols: str | Column) -> Column:
-    """``printf``-style text built from columns (usernames, URLs, alt texts)."""
-    return F.format_string(template, *[_col(c) for c in cols])
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one zone-less time to another."""
+    gap = _col(end) - _col(start)
+    part = lambda unit, size: F.date_part(F.lit(unit), gap).cast("double") * size
+    return part("day", 86400) + part("hour", 3600) + part("minute", 60) + part("second", 1)

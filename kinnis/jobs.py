@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
-from kinnis.plans import generate, loads, quality, reports, seeding
+from kinnis.plans import generate, loads, market, quality, reports, seeding
 from kinnis.session import checkpoint_root, scratch_dir
 from kinnis.sources import jdbc
 from kinnis.sources.tables import Tables, clone_tables, write_table
@@ -233,9 +233,11 @@ def signup_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_submission_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule each incoming listing breaks."""
+    """Every rule each incoming listing breaks, written to a quarantine table and read back."""
     t = _t(spark, root)
-    return loads.listing_submission_violations(t.listing_submissions, t.users)
+    path = scratch_dir(spark, "listing-quarantine")
+    loads.listing_submission_violations(t.listing_submissions, t.users).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def apply_listing_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -286,44 +288,49 @@ def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
 
 # Generation and table lifecycle ------------------------------------------------
 #
-# Sizes follow the given tables (one candidate per stored row), so the work of
-# these jobs grows with the data they are pointed at.
+# Seeding takes its sizes from the given tables (one candidate per stored row);
+# the single generators use the library's default of two million rows.
 
 def _sizes(t: Tables) -> dict[str, int]:
     return {name: t[name].count() for name in S.LOAD_ORDER}
 
 
+def gen_users(spark: SparkSession, root: str) -> DataFrame:
+    """Add accounts from two million generated requests to a copy of users; returns the new ones."""
+    t = _sandbox(spark, root, ["users"])
+    rows = generate.gen_users(spark, t.users).checkpoint(eager=True)
+    write_table(rows, t.root, "users")
+    return rows
+
+
 def gen_properties(spark: SparkSession, root: str) -> DataFrame:
-    """Generate as many listings as the given table holds, owned by its users."""
+    """Generate two million listings, owned by the stored users."""
     t = _sandbox(spark, root, ["users"])
-    rows = generate.gen_properties(spark, t.users, _t(spark, root).properties.count())
+    rows = generate.gen_properties(spark, t.users)
     write_table(rows, t.root, "properties", mode="overwrite")
     return t.properties
 
 
 def gen_property_images(spark: SparkSession, root: str) -> DataFrame:
-    """Generate photos from as many candidates as the given table has photos."""
+    """Generate photos of the stored listings from two million candidates."""
     t = _sandbox(spark, root, ["properties"])
-    rows = generate.gen_property_images(spark, t.properties,
-                                        _t(spark, root).property_images.count())
+    rows = generate.gen_property_images(spark, t.properties)
     write_table(rows, t.root, "property_images", mode="overwrite")
     return t.property_images
 
 
 def gen_favorites(spark: SparkSession, root: str) -> DataFrame:
-    """Generate as many distinct saved pairs as the given table holds."""
+    """Generate two million distinct saved pairs; fails when fewer are possible."""
     t = _sandbox(spark, root, ["users", "properties"])
-    rows = generate.gen_favorites(spark, t.users, t.properties,
-                                  _t(spark, root).favorites.count())
+    rows = generate.gen_favorites(spark, t.users, t.properties)
     write_table(rows, t.root, "favorites", mode="overwrite")
     return t.favorites
 
 
 def gen_inquiries(spark: SparkSession, root: str) -> DataFrame:
-    """Generate as many inquiries as the given table holds."""
+    """Generate two million inquiries between stored users and listings."""
     t = _sandbox(spark, root, ["users", "properties"])
-    rows = generate.gen_inquiries(spark, t.users, t.properties,
-                                  _t(spark, root).inquiries.count())
+    rows = generate.gen_inquiries(spark, t.users, t.properties)
     write_table(rows, t.root, "inquiries", mode="overwrite")
     return t.inquiries
 
@@ -364,6 +371,21 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.run_reports(_t(spark, root), scratch_dir(spark, "reports"))
 
 
+def labelled_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The six reports under their display labels, cell by cell."""
+    return reports.labelled_reports(_t(spark, root), scratch_dir(spark, "labelled-reports"))
+
+
+def agent_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: inquiries, answered ones and the median time to the first answer."""
+    return market.agent_response_times(_t(spark, root))
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: asking-price changes and days on the market."""
+    return market.listing_price_changes(_t(spark, root))
+
+
 def price_per_sqft_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Per city: asking price per square foot."""
     return reports.price_per_sqft_by_city(_t(spark, root))

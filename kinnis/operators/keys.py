@@ -16,50 +16,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per id bucket when numbering.  Each bucket holds at most this many rows
-# (sequence numbers are distinct), and the number of buckets is kept below
-# MAX_BUCKETS so the offsets table stays small enough to broadcast.
-MIN_BUCKET_WIDTH = 1 << 16
-MAX_BUCKETS = 100_000
-
-
-def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1,
-               bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... following ascending ``order_col``.
-
-    ``order_col`` must be distinct and non-null.  The rows are split into
-    buckets of consecutive ``order_col`` ranges; one small aggregate counts
-    each bucket, a running sum over those few counts gives every bucket its
-    first id, and ``row_number`` inside a bucket (bounded in size) finishes
-    the job.  The result equals a global ``row_number()`` but never funnels
-    all rows through one task.
-
-    ``bounds`` may give any range containing every ``order_col`` value (for
-    example the range of the raw batch the rows came from); otherwise one
-    aggregate finds it.  ``df`` is read three times, so pass something cheap
-    to recompute (a checkpoint, a scan or a generated range).
+
+def assign_ids(df: DataFrame, order_cols: str | Sequence[str], id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col`` = start, start+1, ... following ascending ``order_cols``.
+
+    The rows are range-partitioned by sampled bounds, so every partition gets
+    about as many rows however the values are spread.  The row counts of the
+    partitions give each its first id, and the position inside a partition does
+    the rest.  The sorted rows are checkpointed once, so that both passes see
+    the same partitions.
     """
-    if bounds is None:
-        found = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        if found is None or found["lo"] is None:
-            return df.withColumn(id_col, F.lit(None).cast("bigint"))
-        bounds = (found["lo"], found["hi"])
-    if bounds[0] is None:
-        return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(MIN_BUCKET_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    keyed = df.withColumn("__bucket", bucket)
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # At most MAX_BUCKETS rows: one partition is fine, and the result is broadcast.
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    in_bucket = Window.partitionBy("__bucket").orderBy(order_col)
-    numbered = (keyed.join(F.broadcast(offsets), "__bucket")
-                .withColumn(id_col, (F.lit(start) + F.col("__offset")
-                                     + F.row_number().over(in_bucket) - 1).cast("bigint")))
-    return numbered.drop("__bucket", "__offset")
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    ordered = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+               .withColumn("__id_part", F.spark_partition_id())
+               .withColumn("__id_pos", F.monotonically_increasing_id())).checkpoint(eager=True)
+    counts = ordered.groupBy("__id_part").agg(F.count(F.lit(1)).alias("__n"), F.min("__id_pos").alias("__first"))
+    # One row per partition: small enough for one window and a broadcast.
+    before = Window.orderBy("__id_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__id_part", (F.coalesce(F.sum("__n").over(before), F.lit(0))
+                                       - F.col("__first") + start).alias("__id_shift"))
+    return (ordered.join(F.broadcast(offsets), "__id_part")
+            .withColumn(id_col, (F.col("__id_pos") + F.col("__id_shift")).cast("bigint"))
+            .drop("__id_part", "__id_pos", "__id_shift"))
 
 
 def next_id(df: DataFrame, id_col: str) -> int:
@@ -68,13 +46,6 @@ def next_id(df: DataFrame, id_col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def key_bounds(df: DataFrame, col: str) -> DataFrame:
-    """Global MIN and MAX of a key (null on an empty table) plus the row count."""
-    return df.agg(F.min(col).cast("bigint").alias("min_id"),
-                  F.max(col).cast("bigint").alias("max_id"),
-                  F.count(F.lit(1)).alias("row_count"))
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep, for every key value, the row with the lowest ``order_col``.
 
@@ -157,10 +128,12 @@ def first_wins(candidates: DataFrame, order_col: str,
         win = F.lit(True)
         for i, (name, cols) in enumerate(keys.items()):
             notnull = F.expr(" and ".join(f"`{c}` is not null" for c in cols))
-            mins = (pending.where(notnull).groupBy(*cols)
-                    .agg(F.min(order_col).alias(f"__min{i}")))
-            flagged = flagged.join(mins, list(cols), "left")
-            win = win & (F.col(f"__min{i}").isNull() | (F.col(f"__min{i}") == F.col(order_col)))
+            # Joined on the order column, which no two rows share: a key value that
+            # very many requests want then never meets in one task.
+            mins = (pending.where(notnull).groupBy(*cols).agg(F.min(order_col).alias(order_col))
+                    .select(order_col, F.lit(True).alias(f"__first{i}")))
+            flagged = flagged.join(mins, order_col, "left")
+            win = win & (F.col(f"__first{i}").isNotNull() | ~notnull)
         flagged = _checkpoint(flagged.withColumn("__win", win))
         # One pass counts both sides: no winners means nothing is pending.
         wins, total = flagged.agg(F.count_if("__win"), F.count(F.lit(1))).first()

@@ -19,17 +19,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     return ordered if k is None else ordered.limit(int(k))
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n",
-             col: str | None = None) -> DataFrame:
-    """Grouped COUNT(col) (nulls skipped) or COUNT(*) when ``col`` is None.
-
-    The count runs as partial aggregates before the shuffle, so a key holding
-    a large share of the rows costs one row per map task, not a hot reducer.
-    """
-    agg = F.count(F.col(col) if col else F.lit(1)).alias(name)
-    return df.groupBy(*keys).agg(agg)
-
-
 def attach_counts(parent: DataFrame, key: str, counts: DataFrame, count_key: str,
                   name: str) -> DataFrame:
     """Left-join pre-aggregated counts onto a parent; parents without children count 0.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinnis import schema as S
@@ -21,7 +21,7 @@ from kinnis.functions.random import (
     draw_choice, draw_digits, draw_int, draw_optional, draw_past, draw_sentences,
 )
 from kinnis.functions.text import as_of_literal, to_seconds
-from kinnis.operators.keys import assign_ids, first_per_key
+from kinnis.operators.keys import assign_ids
 
 DEFAULT_SEED = 12345
 DEFAULT_ROWS = 2_000_000
@@ -34,13 +34,7 @@ CITIES = ["Tallinn", "Tartu", "Pärnu", "Narva", "Viljandi", "Rakvere"]
 STATES = ["Harju", "Tartu", "Pärnu", "Ida-Viru", "Viljandi", "Lääne-Viru"]
 
 # Our own filler vocabulary for names, streets and descriptions.
-FIRST_NAMES = ["mari", "jaan", "kadri", "peeter", "liis", "toomas", "kristi", "andres", "eve",
-               "margus", "triin", "rein", "anu", "priit", "kaja", "siim", "helen", "urmas",
-               "katrin", "tarmo", "laura", "martin", "piret", "juhan", "tiina", "oskar",
-               "maarja", "raivo", "sirje", "indrek", "merike", "kalev"]
-SURNAMES = ["tamm", "saar", "mets", "kask", "sepp", "magi", "rebane", "ilves", "kukk", "lepp",
-            "org", "parn", "koppel", "kuusk", "vaher", "oja", "luik", "kallas", "raud", "kivi",
-            "lill", "hunt", "karu", "jogi", "soo", "tuul", "laas", "teder", "rand", "vill"]
+SYLLABLES = [c + v for c in "bdghjklmnprstv" for v in "aeiou"]
 MAIL_DOMAINS = ["example.com", "example.org", "example.net", "mail.example.ee"]
 STREETS = ["Kuuse", "Männi", "Aia", "Pargi", "Kooli", "Jõe", "Mere", "Sadama", "Vabriku",
            "Raudtee", "Metsa", "Tiigi", "Lille", "Kase", "Pikk", "Lai", "Uus", "Vana"]
@@ -61,7 +55,7 @@ class KeyIndex:
     def __init__(self, parents: DataFrame, key: str):
         distinct = parents.select(key).where(F.col(key).isNotNull()).distinct()
         self.key = key
-        self.frame = assign_ids(distinct, key, "__pos", start=0).checkpoint(eager=True)
+        self.frame = assign_ids(distinct, key, "__pos", start=0)
         self.size = self.frame.count()
 
 
@@ -80,23 +74,24 @@ def gen_user_requests(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, as_
                       start_seq: int = 1, salt: int = 0) -> DataFrame:
     """``n`` synthetic account requests (user_signups shape).
 
-    Username: a first name, a surname and a 0..9999 suffix; email built from
-    them; a SHA-256 password hash of a synthetic token; an Estonian phone
-    number; created in the past five years.  Repeats are possible and are
-    skipped by the signup load, as a real loader would.
+    Username: a made-up name of six syllables and a number from 0 to 9999, so
+    there are over 10**14 of them and few repeat however many are drawn; the
+    email is drawn the same way on its own.  Further a SHA-256 password hash of a
+    synthetic token, an Estonian phone number, and a time in the past five
+    years.  Repeats are skipped by the signup load, as a real loader would.
     """
     i = F.col("id") + F.lit(salt)
-    first = draw_choice(FIRST_NAMES, seed, "users.first", i)
-    last = draw_choice(SURNAMES, seed, "users.last", i)
-    suffix = draw_int(0, 9999, seed, "users.suffix", i).cast("string")
-    base = (spark.range(n)
-            .withColumn("__first", first).withColumn("__last", last)
-            .withColumn("__suffix", suffix))
-    return base.select(
+
+    def handle(purpose: str) -> Column:
+        """A made-up name and number."""
+        parts = [draw_choice(SYLLABLES, seed, f"{purpose}.{k}", i) for k in range(6)]
+        return F.concat(*parts, draw_int(0, 9999, seed, f"{purpose}.number", i).cast("string"))
+
+    return spark.range(n).select(
         (F.col("id") + F.lit(start_seq)).alias("seq"),
-        F.concat("__first", F.lit("_"), "__last", "__suffix").alias("username"),
-        F.concat("__first", F.lit("."), "__last", "__suffix", F.lit("@"),
-                 draw_choice(MAIL_DOMAINS, seed, "users.domain", i)).alias("email"),
+        handle("users.name").alias("username"),
+        F.concat(handle("users.mail"), F.lit("@"), draw_choice(MAIL_DOMAINS, seed, "users.domain", i))
+        .alias("email"),
         F.sha2(F.concat_ws(":", F.lit("token"), F.lit(seed), i.cast("string")), 256)
         .alias("password_hash"),
         F.concat(F.lit("+372"), draw_digits(8, seed, "users.phone", i)).alias("phone_number"),
@@ -154,12 +149,12 @@ def gen_property_images(spark: SparkSession, properties: DataFrame | KeyIndex,
         i.alias("cand"),
         draw_int(0, count - 1, seed, "images.property", i).alias("__prop_pos"),
         draw_int(1, 10, seed, "images.order", i).alias("img_order"))
-    kept = first_per_key(cands, ["__prop_pos", "img_order"], "cand")
+    kept = cands.groupBy("__prop_pos", "img_order").agg(F.min("cand").alias("cand"))
     kept = _pick(kept, "__prop_pos", index, "property_id", "property_id")
     if stored is not None:
         kept = kept.join(stored.select("property_id", "img_order").distinct(),
                          ["property_id", "img_order"], "left_anti")
-    numbered = assign_ids(kept, "cand", "img_id", start, bounds=(salt, salt + n - 1))
+    numbered = assign_ids(kept, "cand", "img_id", start)
     pid, order = F.col("property_id").cast("string"), F.col("img_order").cast("string")
     return numbered.select(
         "img_id", "property_id",
@@ -198,10 +193,9 @@ def gen_favorites(spark: SparkSession, users: DataFrame | KeyIndex,
             i.alias("cand"),
             draw_int(0, u_count - 1, seed, "favorites.user", i).alias("__user_pos"),
             draw_int(0, p_count - 1, seed, "favorites.property", i).alias("__prop_pos"))
-        kept = first_per_key(cands, ["__user_pos", "__prop_pos"], "cand")
-        numbered = assign_ids(kept, "cand", "favorite_id", start,
-                              bounds=(salt, salt + m - 1)).where(
-            F.col("favorite_id") < F.lit(start + n)).checkpoint(eager=True)
+        kept = cands.groupBy("__user_pos", "__prop_pos").agg(F.min("cand").alias("cand"))
+        numbered = assign_ids(kept, "cand", "favorite_id", start).where(
+            F.col("favorite_id") < F.lit(start + n))
         if numbered.count() >= n:
             break
         m *= 2

@@ -14,8 +14,9 @@ The relational loader's behaviour is rebuilt set-wise:
 ``plan_*`` functions only compute (accepted rows and rejected rows with a
 reason).  ``*_into`` functions also write: they materialize the result to the
 checkpoint folder first (the target is also an input), append the accepted
-rows to the table and write the rejections next to it.  Re-running a batch
-adds nothing, because every accepted key is then already stored.
+rows to the table and write the rejections next to it.  A finished batch is
+remembered by its contents, so running it again adds nothing to any table or
+log, while a new file may number its rows from 1 again.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from kinnis.functions.text import as_of_literal, char_length, fold, norm_enum, \
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
     stored_hits, taken_reason
 from kinnis.plans.quality import domain_rules
-from kinnis.sources.tables import Tables, write_table
+from kinnis.sources.tables import Tables, read_log, write_table
 
 
 def _dedupe(df: DataFrame) -> DataFrame:
@@ -50,10 +51,29 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _seq_bounds(df: DataFrame) -> tuple[int | None, int | None]:
-    """Range of ``seq`` in a batch: bounds for numbering any subset of it."""
-    row = df.agg(F.min("seq"), F.max("seq")).first()
-    return row[0], row[1]
+def batch_id(batch: DataFrame) -> str:
+    """Fingerprint of a batch's contents: equal for the same rows in any order or number of copies."""
+    row = _dedupe(batch).agg(F.bit_xor(F.xxhash64(*batch.columns)), F.count(F.lit(1))).first()
+    return f"{(row[0] or 0) & (1 << 64) - 1:016x}-{row[1]}"
+
+
+BATCH_LOG = "table_name string, batch string"
+
+
+def is_loaded(t: Tables, name: str, batch: str) -> bool:
+    """Whether a load has finished this batch before."""
+    log = read_log(t.spark, f"{t.root}/_batches", BATCH_LOG)
+    return not log.where((F.col("table_name") == name) & (F.col("batch") == batch)).isEmpty()
+
+
+def mark_loaded(t: Tables, name: str, batch: str) -> None:
+    t.spark.createDataFrame([(name, batch)], BATCH_LOG).coalesce(1) \
+        .write.mode("append").parquet(f"{t.root}/_batches")
+
+
+def write_rejections(t: Tables, name: str, batch: str, rows: DataFrame) -> None:
+    """Append rows to the batch table's rejections, each with the batch it came in."""
+    rows.withColumn("batch", F.lit(batch)).write.mode("append").parquet(rejections_path(t.root, name))
 
 
 def _taken_by_batch(taken: dict[str, DataFrame], batch: DataFrame,
@@ -109,8 +129,7 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
     taken = _taken_by_batch(_user_taken(users), valid, USER_KEYS)
     free = drop_taken(valid, USER_KEYS, taken)
     winners = first_wins(free, "seq", USER_KEYS)
-    accepted = _materialize(assign_ids(winners, "seq", "user_id", next_id(users, "user_id"),
-                                       bounds=_seq_bounds(reqs)))
+    accepted = assign_ids(winners, "seq", "user_id", next_id(users, "user_id"))
     losers = valid.join(accepted.select("seq"), "seq", "left_anti")
     reasons = taken_reason(losers, "seq", USER_KEYS, taken, accepted, USER_REASONS)
     rejected = (reqs.where(~F.col("__valid")).select("seq", F.lit("invalid").alias("reason"))
@@ -122,11 +141,15 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
 
 def load_user_signups_into(t: Tables) -> DataFrame:
     """Append accepted account requests to users; write skipped ones with reasons."""
+    batch = batch_id(t.user_signups)
+    if is_loaded(t, "user_signups", batch):
+        return plan_user_signups(t.user_signups.limit(0), t.users)[0]
     accepted, rejected = plan_user_signups(t.user_signups, t.users)
     # Reasons are worked out against the stored accounts, so they are written
     # before the accepted rows (already materialized) join them.
-    rejected.write.mode("append").parquet(rejections_path(t.root, "user_signups"))
+    write_rejections(t, "user_signups", batch, rejected)
     write_table(accepted, t.root, "users", mode="append")
+    mark_loaded(t, "user_signups", batch)
     return accepted
 
 
@@ -169,31 +192,29 @@ def listing_submission_violations(submissions: DataFrame, users: DataFrame) -> D
     return per_row.unionByName(unknown).distinct()
 
 
-def apply_listing_defaults(submissions: DataFrame, as_of: dt.datetime | str | None = None
-                           ) -> DataFrame:
-    """Add the declared defaults for columns the batch omits altogether.
+def apply_defaults(batch: DataFrame, table: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Add the declared defaults of ``table`` for columns the batch omits altogether.
 
     Present columns keep their values; an explicit null stays null (and so
     still breaks the not-null rule).  The load time stands for "now".
     """
-    out = submissions
-    for col, default in S.LISTING_DEFAULTS.items():
-        if col in out.columns:
-            continue
-        if default == "now":
-            value = as_of_literal(as_of)
-        elif default is None:
-            value = F.lit(None).cast(S.PROPERTIES.schema[col].dataType)
-        else:
-            value = F.lit(default)
-        out = out.withColumn(col, value)
+    out = batch
+    for col, default in S.DEFAULTS[table].items():
+        if col not in out.columns:
+            value = as_of_literal(as_of) if default == "now" else F.lit(default)
+            out = out.withColumn(col, value.cast(S.STORED_TABLES[table].schema[col].dataType))
     return out
 
 
+def apply_listing_defaults(submissions: DataFrame, as_of: dt.datetime | str | None = None
+                           ) -> DataFrame:
+    """Incoming listings with their omitted columns defaulted."""
+    return apply_defaults(submissions, "properties", as_of)
+
+
 def _listing_rows(subs: DataFrame, start: int, as_of) -> DataFrame:
     """Submissions shaped as stored listings, numbered from ``start`` in seq order."""
-    shaped = _materialize(apply_listing_defaults(subs, as_of))
-    numbered = assign_ids(shaped, "seq", "property_id", start)
+    numbered = assign_ids(apply_listing_defaults(subs, as_of), "seq", "property_id", start)
     return numbered.select(
         "property_id", "seq", "owner_id", "address", "city", "state", "zipcode",
         F.col("price").cast("decimal(12,0)").alias("price"), "description",
@@ -206,66 +227,61 @@ def _listing_rows(subs: DataFrame, start: int, as_of) -> DataFrame:
 def load_listing_submissions_into(t: Tables, as_of=None) -> DataFrame:
     """All or nothing: refuse the batch on any violation, else append every row.
 
-    Violations are written to ``_rejected/listing_submissions``; the returned
-    frame is then empty.  Submissions loaded before (recorded with their new
-    ids in ``_loaded/listing_submissions``) are left out, so running a batch
-    again adds nothing.
+    The violations of a refused batch are written to
+    ``_rejected/listing_violations``; the returned frame is then empty.  So it
+    is for a batch that was loaded or refused before, which adds nothing.
     """
-    log_path = f"{t.root}/_loaded/listing_submissions"
+    batch = batch_id(t.listing_submissions)
     subs = _dedupe(t.listing_submissions)
-    subs = subs.join(_seen_seqs(t.spark, [log_path]), "seq", "left_anti")
+    rows = _listing_rows(subs.limit(0), 1, as_of)
+    if is_loaded(t, "listing_submissions", batch):
+        return rows
     violations = _materialize(listing_submission_violations(subs, t.users))
     if not violations.isEmpty():
-        violations.write.mode("append").parquet(rejections_path(t.root, "listing_submissions"))
-        return _listing_rows(subs, 1, as_of).limit(0)
-    rows = _materialize(_listing_rows(subs, next_id(t.properties, "property_id"), as_of))
-    rows.select("seq", "property_id").write.mode("append").parquet(log_path)
-    write_table(rows, t.root, "properties", mode="append")
+        write_rejections(t, "listing_violations", batch, violations)
+    else:
+        rows = _append_listings(t, subs, batch, as_of)
+    mark_loaded(t, "listing_submissions", batch)
     return rows
 
 
 def load_valid_listings_into(t: Tables, as_of=None) -> DataFrame:
     """Quarantine submissions that break a rule; append the rest with new ids.
 
-    Already stored submissions are not loaded twice: the quarantine table and
-    the load log (``_loaded/listing_submissions``, seq -> property_id) both
-    remember every seq they have seen.
+    Quarantined rows go to ``_rejected/listing_submissions`` with the rules
+    they break.  A batch that was loaded before adds nothing.
     """
+    batch = batch_id(t.listing_submissions)
     subs = _dedupe(t.listing_submissions)
+    if is_loaded(t, "listing_submissions", batch):
+        return _listing_rows(subs.limit(0), 1, as_of)
     violations = _materialize(listing_submission_violations(subs, t.users))
-    log_path = f"{t.root}/_loaded/listing_submissions"
-    quarantine_path = rejections_path(t.root, "listing_submissions")
-    seen = _seen_seqs(t.spark, [log_path, quarantine_path])
-    subs = subs.join(seen, "seq", "left_anti")
-    violations = violations.join(seen, "seq", "left_anti")
-    good = subs.join(violations.select("seq").distinct(), "seq", "left_anti")
-    rows = _materialize(_listing_rows(good, next_id(t.properties, "property_id"), as_of))
-    quarantined = (subs.join(violations.groupBy("seq").agg(
-        F.sort_array(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("rules")),
-        "seq"))
-    quarantined.write.mode("append").parquet(quarantine_path)
-    rows.select("seq", "property_id").write.mode("append").parquet(log_path)
-    write_table(rows, t.root, "properties", mode="append")
+    broken = violations.groupBy("seq").agg(
+        F.sort_array(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("rules"))
+    write_rejections(t, "listing_submissions", batch, subs.join(broken, "seq"))
+    rows = _append_listings(t, subs.join(broken.select("seq"), "seq", "left_anti"), batch, as_of)
+    mark_loaded(t, "listing_submissions", batch)
     return rows
 
 
-def _seen_seqs(spark, paths: list[str]) -> DataFrame:
-    """Distinct seqs recorded in the given logs (created empty when missing)."""
-    frames = []
-    for p in paths:
-        # Appending an empty frame creates a missing log and leaves an existing one alone.
-        spark.createDataFrame([], "seq bigint").write.mode("append").parquet(p)
-        frames.append(spark.read.parquet(p).select("seq"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+def _append_listings(t: Tables, subs: DataFrame, batch: str, as_of) -> DataFrame:
+    """Append submissions to properties; ``_loaded/listing_submissions`` keeps their new ids."""
+    rows = _materialize(_listing_rows(subs, next_id(t.properties, "property_id"), as_of))
+    rows.select(F.lit(batch).alias("batch"), "seq", "property_id").write.mode("append") \
+        .parquet(f"{t.root}/_loaded/listing_submissions")
+    write_table(rows, t.root, "properties", mode="append")
+    return rows
 
 
 # --------------------------------------------------------------------------
 # Photo uploads -> property_images
 # --------------------------------------------------------------------------
 
+def same_url(c: str) -> Column:
+    """Comparison key of photo addresses: trailing spaces and case are ignored, accents count."""
+    return F.upper(F.rtrim(F.col(c)))
+
+
 IMAGE_KEYS = {"slot": ["property_id", "img_order"], "url": ["property_id", "__kurl"]}
 IMAGE_REASONS = {"slot": "slot_taken", "url": "url_taken"}
 
@@ -284,16 +300,15 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
                 F.col("alt_text").isNull() | (char_length("alt_text") <= lim["alt_text"]),
                 F.col("__known").isNotNull()]))
             .drop("__known")
-            .withColumn("__kurl", fold("img_url")))
+            .withColumn("__kurl", same_url("img_url")))
     reqs = _materialize(reqs)
     valid = reqs.where("__valid").drop("__valid")
     taken = _taken_by_batch({"slot": images.select("property_id", "img_order"),
-                             "url": images.select("property_id", fold("img_url").alias("__kurl"))},
+                             "url": images.select("property_id", same_url("img_url").alias("__kurl"))},
                             valid, IMAGE_KEYS)
     free = drop_taken(valid, IMAGE_KEYS, taken)
     winners = first_wins(free, "seq", IMAGE_KEYS)
-    accepted = _materialize(assign_ids(winners, "seq", "img_id", next_id(images, "img_id"),
-                                       bounds=_seq_bounds(reqs)))
+    accepted = assign_ids(winners, "seq", "img_id", next_id(images, "img_id"))
     losers = valid.join(accepted.select("seq"), "seq", "left_anti")
     reasons = taken_reason(losers, "seq", IMAGE_KEYS, taken, accepted, IMAGE_REASONS)
     rejected = (reqs.where(~F.col("__valid")).select("seq", F.lit("invalid").alias("reason"))
@@ -304,11 +319,15 @@ def plan_image_uploads(uploads: DataFrame, images: DataFrame, properties: DataFr
 
 def load_image_uploads_into(t: Tables) -> DataFrame:
     """Append accepted uploads to property_images; write skipped ones with reasons."""
+    batch = batch_id(t.image_uploads)
+    if is_loaded(t, "image_uploads", batch):
+        return plan_image_uploads(t.image_uploads.limit(0), t.property_images, t.properties)[0]
     accepted, rejected = plan_image_uploads(t.image_uploads, t.property_images, t.properties)
     # Reasons are worked out against the stored photos, so they are written
     # before the accepted rows join them.
-    rejected.write.mode("append").parquet(rejections_path(t.root, "image_uploads"))
+    write_rejections(t, "image_uploads", batch, rejected)
     write_table(accepted, t.root, "property_images", mode="append")
+    mark_loaded(t, "image_uploads", batch)
     return accepted
 
 
@@ -324,8 +343,7 @@ def plan_favorite_clicks(clicks: DataFrame, favorites: DataFrame) -> DataFrame:
     firsts = first_per_key(_dedupe(clicks), PAIR, "seq")
     saved = stored_hits(favorites, firsts, PAIR)
     fresh = _materialize(firsts.join(saved, PAIR, "left_anti"))
-    numbered = assign_ids(fresh, "seq", "favorite_id", next_id(favorites, "favorite_id"),
-                          bounds=_seq_bounds(clicks))
+    numbered = assign_ids(fresh, "seq", "favorite_id", next_id(favorites, "favorite_id"))
     return numbered.select("favorite_id", "seq", "user_id", "property_id",
                            to_seconds("clicked_at").alias("created_at"))
 

@@ -126,11 +126,12 @@ def _missing_links(t, links: dict[str, tuple[str, str, str, str]], label: str,
     parts = []
     parents: dict[str, DataFrame] = {}
     for link, (child, col, parent, pk) in links.items():
-        # One distinct key set per parent table, shared by all links to it, so
-        # the plan holds identical exchanges that Spark computes once.
+        # The parent keys come straight from the scan: with an aggregate in
+        # between, adaptive execution could not split a child key that very
+        # many rows share.
         if parent not in parents:
             parents[parent] = (t[parent].select(F.col(pk).alias("__pk"))
-                               .where("__pk is not null").distinct())
+                               .where("__pk is not null"))
         known = parents[parent]
         rows = (t[child].where(F.col(col).isNotNull())
                 .select(F.col(_row_id(child)).alias(id_label), F.col(col).alias("missing_id")))

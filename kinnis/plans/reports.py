@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinnis.functions.text import as_of_literal, fold, minus_days, norm_enum
-from kinnis.operators.relational import project_alias
+from kinnis.functions.text import as_of_literal, fold, minus_days, norm_enum, timestamp_literal
+from kinnis.operators.keys import assign_ids
 from kinnis.operators.topk import attach_counts, top_k
 
 # Approximate-percentile accuracy: the rank error is at most N / accuracy.
@@ -127,9 +127,7 @@ def listings_by_status(t, status: str = "active") -> DataFrame:
 
 def inquiries_since(t, cutoff: dt.datetime | str = "2025-06-01 00:00:00") -> DataFrame:
     """Every inquiry at or after ``cutoff`` (inclusive), future rows included."""
-    if isinstance(cutoff, str):
-        cutoff = dt.datetime.fromisoformat(cutoff)
-    return (t.inquiries.where(F.col("inquiry_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return (t.inquiries.where(F.col("inquiry_at") >= timestamp_literal(cutoff))
             .select("inquiry_id", "user_id", "property_id", "inquiry_at"))
 
 
@@ -325,28 +323,10 @@ def owner_status_breakdown(t) -> DataFrame:
 
 def users_in_name_order(t) -> DataFrame:
     """Every user ranked 1..N by the collation's username order, ties by user_id.
-
-    The table is range-partitioned on (fold(username), user_id) and sorted
-    inside each partition; the row count of each partition (a handful of
-    numbers) gives its first rank, and a position inside the partition
-    finishes it.  The sorted frame is checkpointed once so both passes see the
-    same partitioning.
     """
     users = t.users.select("user_id", "username", "email").withColumn("__key", fold("username"))
-    ordered = (users.repartitionByRange("__key", "user_id")
-               .sortWithinPartitions("__key", "user_id")
-               .withColumn("__part", F.spark_partition_id())
-               .withColumn("__pos", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),
-                                           F.min("__pos").alias("__first"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", "__first",
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    ranked = ordered.join(F.broadcast(offsets), "__part")
-    return ranked.select(
-        (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("bigint")
-        .alias("name_rank"), "user_id", "username", "email")
+    return assign_ids(users, ["__key", "user_id"], "name_rank").select(
+        "name_rank", "user_id", "username", "email")
 
 
 # --------------------------------------------------------------------------
@@ -393,7 +373,7 @@ REPORT_LABELS = {
 
 def labelled(report: str, df: DataFrame) -> DataFrame:
     """A report's rows under its display labels (keeps only the labelled columns)."""
-    return project_alias(df, REPORT_LABELS[report])
+    return df.select(*[F.col(c).alias(label) for c, label in REPORT_LABELS[report].items()])
 
 
 # The six reports in the order they are run, with their defaults.
@@ -435,6 +415,25 @@ def run_reports(t, out_root: str | None = None) -> DataFrame:
         outcomes, "step int, report string, status string, row_count bigint, seconds double")
 
 
+def labelled_reports(t, out_root: str) -> DataFrame:
+    """Publish the six reports under their display labels, one table each below ``out_root``.
+
+    Returns their cells: (report, position, label, value), the value as text.
+    """
+    cells = None
+    for name, report in REPORTS:
+        df = labelled(name, report(t))
+        path = f"{out_root.rstrip('/')}/{name}"
+        # A report is short and already sorted, so one task can number its rows.
+        (df.withColumn("position", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).cast("bigint"))
+         .write.parquet(path))
+        rows = t.spark.read.parquet(path)
+        text = [F.struct(F.lit(c).alias("label"), rows[f"`{c}`"].cast("string").alias("value")) for c in df.columns]
+        part = rows.select(F.lit(name).alias("report"), "position", F.inline(F.array(*text)))
+        cells = part if cells is None else cells.unionByName(part)
+    return cells
+
+
 # --------------------------------------------------------------------------
 # Market and workload reports
 # --------------------------------------------------------------------------
@@ -489,7 +488,7 @@ def agent_weekly_load(t) -> DataFrame:
     """Per known agent and week (starting Monday): inquiries naming them and distinct askers."""
     per_week = (t.inquiries.where(F.col("agent_id").isNotNull())
                 .groupBy("agent_id",
-                         F.to_date(F.date_trunc("week", "inquiry_at")).alias("week_start"))
+                         F.date_sub(F.to_date("inquiry_at"), F.weekday("inquiry_at")).alias("week_start"))
                 .agg(F.count(F.lit(1)).alias("inquiry_count"),
                      F.count_distinct("user_id").alias("askers")))
     known = t.users.select(F.col("user_id").alias("agent_id")).distinct()
@@ -501,19 +500,17 @@ def favorite_to_inquiry_conversion(t) -> DataFrame:
     """Per city (spellings merged): saved user-listing pairs and how many led to an inquiry.
 
     A saved pair converts when the same user sent an inquiry about the same
-    listing (at any time).  Both sides are reduced to distinct pairs first, so
-    the semi join compares pairs, and a listing popular on both sides spreads
-    over many (user, listing) keys instead of one.
+    listing after first saving it.  Both sides are reduced to one row per pair
+    first, so a listing popular on both sides spreads over many (user, listing)
+    keys instead of one.
     """
-    saved = t.favorites.select("user_id", "property_id").where(
-        "user_id is not null and property_id is not null").distinct()
-    asked = t.inquiries.select("user_id", "property_id").where(
-        "user_id is not null and property_id is not null").distinct()
-    converted = saved.join(asked, ["user_id", "property_id"], "left_semi") \
-        .withColumn("__hit", F.lit(1))
-    pairs = saved.join(converted, ["user_id", "property_id"], "left")
-    per_listing = pairs.groupBy("property_id").agg(
-        F.count(F.lit(1)).alias("saved_pairs"), F.count("__hit").alias("converted_pairs"))
+    pair = ["user_id", "property_id"]
+    saved = (t.favorites.where("user_id is not null and property_id is not null")
+             .groupBy(*pair).agg(F.min("created_at").alias("__saved")))
+    asked = t.inquiries.groupBy(*pair).agg(F.max("inquiry_at").alias("__asked"))
+    per_listing = saved.join(asked, pair, "left").groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("saved_pairs"),
+        F.count_if(F.col("__asked") > F.col("__saved")).alias("converted_pairs"))
     cities = t.properties.select("property_id", "city")
     props = cities.join(per_listing, "property_id")
     extra = {"saved_pairs": (F.sum("saved_pairs"), F.sum),

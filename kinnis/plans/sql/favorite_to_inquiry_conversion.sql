@@ -1,12 +1,12 @@
 -- Per folded city: distinct saved pairs of known listings and those followed by an inquiry.
-WITH saved AS (SELECT DISTINCT user_id, property_id FROM favorites
-               WHERE user_id IS NOT NULL AND property_id IS NOT NULL),
-     asked AS (SELECT DISTINCT user_id, property_id FROM inquiries
-               WHERE user_id IS NOT NULL AND property_id IS NOT NULL),
+WITH saved AS (SELECT user_id, property_id, min(created_at) AS first_save FROM favorites
+               WHERE user_id IS NOT NULL AND property_id IS NOT NULL GROUP BY ALL),
      per_listing AS (
        SELECT s.property_id, count(*) AS saved_pairs,
-              count(a.user_id) AS converted_pairs
-       FROM saved s LEFT JOIN asked a ON a.user_id = s.user_id AND a.property_id = s.property_id
+              count(*) FILTER (WHERE EXISTS (
+                SELECT 1 FROM inquiries i WHERE i.user_id = s.user_id
+                AND i.property_id = s.property_id AND i.inquiry_at > s.first_save)) AS converted_pairs
+       FROM saved s
        GROUP BY s.property_id),
      f AS (SELECT translate(upper(rtrim(p.city)), 'ÄÖÕÜŠŽ', 'AOOUSZ') AS city_key, p.city,
                   p.property_id, l.saved_pairs, l.converted_pairs

@@ -159,10 +159,33 @@ FAVORITE_CLICKS = TableSpec(
     uint_columns=("user_id", "property_id"),
 )
 
+# Logs of what became of listings and inquiries.
+ASKING_PRICES = TableSpec(
+    name="asking_prices",
+    schema=_struct(("change_id", LONG), ("property_id", LONG), ("price", PRICE), ("changed_at", NTZ)),
+    key="change_id",
+    required=("change_id", "property_id", "price", "changed_at"),
+)
+
+SOLD_LISTINGS = TableSpec(
+    name="sold_listings",
+    schema=_struct(("sale_id", LONG), ("property_id", LONG), ("sold_price", PRICE), ("sold_at", NTZ)),
+    key="sale_id",
+    required=("sale_id", "property_id", "sold_price", "sold_at"),
+)
+
+INQUIRY_REPLIES = TableSpec(
+    name="inquiry_replies",
+    schema=_struct(("reply_id", LONG), ("inquiry_id", LONG), ("replied_at", NTZ)),
+    key="reply_id",
+    required=("reply_id", "inquiry_id", "replied_at"),
+)
+
 STORED_TABLES = {s.name: s for s in (USERS, PROPERTIES, PROPERTY_IMAGES, FAVORITES, INQUIRIES)}
 BATCH_TABLES = {s.name: s for s in (USER_SIGNUPS, LISTING_SUBMISSIONS, IMAGE_UPLOADS,
                                      FAVORITE_CLICKS)}
-ALL_TABLES = {**STORED_TABLES, **BATCH_TABLES}
+LOG_TABLES = {s.name: s for s in (ASKING_PRICES, SOLD_LISTINGS, INQUIRY_REPLIES)}
+ALL_TABLES = {**STORED_TABLES, **BATCH_TABLES, **LOG_TABLES}
 
 # Parents are loaded before children; truncation runs the other way round.
 LOAD_ORDER = ["users", "properties", "property_images", "favorites", "inquiries"]
@@ -171,3 +194,10 @@ TRUNCATE_ORDER = ["inquiries", "favorites", "property_images", "properties", "us
 # Declared column defaults, applied only to columns a batch omits altogether.
 # ``None`` is the SQL NULL default; "now" is the load time.
 LISTING_DEFAULTS = {"listing_at": "now", "status": "active", "zipcode": None, "description": None}
+DEFAULTS = {
+    "users": {"phone_number": None, "created_at": "now"},
+    "properties": LISTING_DEFAULTS,
+    "favorites": {"created_at": "now"},
+    "property_images": {"img_order": 1, "alt_text": None},
+    "inquiries": {"agent_id": None, "message": None, "phone_number": None, "inquiry_at": "now"},
+}

@@ -75,6 +75,14 @@ def create_tables(spark: SparkSession, root: str,
         ensure_table(spark, root, name)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log table with its fixed schema; empty when nothing was logged yet."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def clone_tables(spark: SparkSession, src_root: str, dst_root: str,
                  names: Iterable[str]) -> None:
     """Copy tables into another root, for example a sandbox a load can change."""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinnis.functions.text import to_hours
 from kinnis.plans import reports
 from kinnis.plans.quality import inquiry_has_contact
-from kinnis.sources.tables import Tables
-from kinnis.streaming.common import CATCH_UP, ensure_log, read_stream, start_batches
+from kinnis.sources.tables import Tables, read_log
+from kinnis.streaming.common import CATCH_UP, read_stream, start_batches
 
 
 RESULT_BUCKETS = 64
@@ -78,14 +79,13 @@ def hourly_click_counts_stream(spark: SparkSession, landing: str, state: str, re
     def handle(batch: DataFrame, batch_id: int) -> None:
         clicks = (batch.dropDuplicates(["seq"])
                   .select("seq", "property_id", "user_id",
-                          F.date_trunc("hour", "clicked_at").cast("timestamp_ntz")
-                          .alias("window_start"))
+                          to_hours("clicked_at").alias("window_start"))
                   .withColumn("day", F.to_date("window_start")))
         clicks = clicks.checkpoint(eager=True)
         days = [r["day"] for r in clicks.select("day").distinct().collect()]
         if not days:
             return
-        seen = ensure_log(spark, state, CLICK_LOG).where(F.col("day").isin(days))
+        seen = read_log(spark, state, CLICK_LOG).where(F.col("day").isin(days))
         new = clicks.join(seen.select("seq"), "seq", "left_anti")
         new.write.mode("append").partitionBy("day").parquet(state)
         touched = spark.read.parquet(state).where(F.col("day").isin(days))
@@ -119,7 +119,7 @@ def recent_inquiries_stream(spark: SparkSession, landing: str, root: str, result
         tables = SimpleNamespace(users=fixed.users, properties=fixed.properties,
                                  inquiries=batch)
         fresh = reports.recent_inquiries(tables, as_of=as_of, days=days, k=k)
-        current = ensure_log(spark, result, empty_top)
+        current = read_log(spark, result, empty_top)
         merged = current.unionByName(fresh).dropDuplicates(["inquiry_id"])
         top = merged.orderBy(F.col("inquiry_at").desc(), F.col("inquiry_id").asc()).limit(k)
         top = top.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinnis import schema as S
-from kinnis.sources.tables import Tables, write_table
+from kinnis.sources.tables import Tables, read_log, write_table
 
 
 def read_stream(spark: SparkSession, landing: str, table: str,
@@ -37,12 +37,6 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def ensure_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a log table, creating it empty when missing."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
-
-
 class LoggedAppend:
     """Append accepted rows to a stored table exactly once per micro-batch.
 
@@ -58,7 +52,7 @@ class LoggedAppend:
         self.log_path, self.log_schema = log_path, log_schema
 
     def log(self) -> DataFrame:
-        return ensure_log(self.spark, self.log_path, self.log_schema)
+        return read_log(self.spark, self.log_path, self.log_schema)
 
     def repair(self) -> None:
         """Append the last logged micro-batch if the table does not hold it yet.

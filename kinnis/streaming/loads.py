@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinnis.plans import loads as L
-from kinnis.sources.tables import Tables
-from kinnis.streaming.common import LoggedAppend, ensure_log, read_stream, start_batches
+from kinnis.sources.tables import Tables, read_log
+from kinnis.streaming.common import LoggedAppend, read_stream, start_batches
 
 FAVORITE_LOG = ("batch_id bigint, favorite_id bigint, seq bigint, user_id bigint, "
                 "property_id bigint, created_at timestamp_ntz")
@@ -62,7 +62,7 @@ def user_signups_stream(spark: SparkSession, landing: str, root: str, checkpoint
         sink.repair()
         if sink.seen_batch(batch_id):
             return
-        rejected_log = ensure_log(spark, rejected_path, REJECT_LOG)
+        rejected_log = read_log(spark, rejected_path, REJECT_LOG)
         fresh = batch.join(sink.seen_seqs(batch, rejected_log), "seq", "left_anti")
         accepted, rejected = L.plan_user_signups(fresh, Tables(spark, root).users)
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -84,7 +84,7 @@ def image_uploads_stream(spark: SparkSession, landing: str, root: str, checkpoin
         sink.repair()
         if sink.seen_batch(batch_id):
             return
-        rejected_log = ensure_log(spark, rejected_path, REJECT_LOG)
+        rejected_log = read_log(spark, rejected_path, REJECT_LOG)
         fresh = batch.join(sink.seen_seqs(batch, rejected_log), "seq", "left_anti")
         t = Tables(spark, root)
         accepted, rejected = L.plan_image_uploads(fresh, t.property_images, t.properties)
@@ -101,4 +101,4 @@ def accepted_rows(spark: SparkSession, root: str, name: str, columns: list[str])
     accepted_path, _ = _paths(root, name)
     schema = {"favorite_clicks": FAVORITE_LOG, "user_signups": USER_LOG,
               "image_uploads": IMAGE_LOG}[name]
-    return ensure_log(spark, accepted_path, schema).select(*columns)
+    return read_log(spark, accepted_path, schema).select(*columns)

@@ -58,7 +58,8 @@ def uploads(root):
     images = read(root, "property_images")
     known = set(read(root, "properties").property_id.dropna().astype(int))
     slots = {(a, b) for a, b in zip(images.property_id, images.img_order) if _nn(a) and _nn(b)}
-    urls = {(a, fold(b)) for a, b in zip(images.property_id, images.img_url) if _nn(a) and _nn(b)}
+    same_url = lambda u: u.rstrip(" ").upper()
+    urls = {(a, same_url(b)) for a, b in zip(images.property_id, images.img_url) if _nn(a) and _nn(b)}
     nxt = int(images.img_id.max()) + 1 if len(images) else 1
     acc, rej = {}, {}
     for r in _rows(read(root, "image_uploads")):
@@ -69,13 +70,13 @@ def uploads(root):
             rej[r["seq"]] = "invalid"
         elif (pid, order) in slots:
             rej[r["seq"]] = "slot_taken"
-        elif (pid, fold(url)) in urls:
+        elif (pid, same_url(url)) in urls:
             rej[r["seq"]] = "url_taken"
         else:
             acc[r["seq"]] = nxt
             nxt += 1
             slots.add((pid, order))
-            urls.add((pid, fold(url)))
+            urls.add((pid, same_url(url)))
     return acc, rej
 
 
