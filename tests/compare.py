@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["users", "properties", "property_images", "favorites", "inquiries",
-          "user_signups", "listing_submissions", "image_uploads", "favorite_clicks"]
+          "user_signups", "listing_submissions", "image_uploads", "favorite_clicks",
+          "asking_prices", "sold_listings", "inquiry_replies"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
