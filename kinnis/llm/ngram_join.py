@@ -6,7 +6,8 @@ threshold.  The join runs in four steps:
 1. Texts with equal sets are merged into classes; one text stands for each.
 2. Each set is cut into parts by hash, as many as similar sets may differ in
    shingles and a few more, so two linked sets always agree on whole parts.  Texts that
-   agree on a part are compared with one leader; what links forms the groups.
+   agree on a part are compared with one leader, unless they agree on fewer parts
+   than linked texts must; what links forms the groups.
 3. A text that met a group without joining it queries that group.  The group's
    union of shingles bounds the overlap with any of its members, and only
    groups whose bound reaches the threshold are opened and compared in full.
@@ -36,9 +37,8 @@ from kinnis.llm.common import materialize
 from kinnis.llm.components import components
 from kinnis.llm.shingles import mixed, overlap, shingle_set
 
-SETS = "doc_id long, n_shingles long, digest_a long, digest_b long"
-GROUP_TEXTS = 512
-
+SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, "
+        "size_class int, marks binary, marks_below binary")
 
 @cache
 def parts_of_class(size_class: int, threshold: Fraction) -> tuple[int, int]:
@@ -61,42 +61,78 @@ def size_class(n: int, threshold: Fraction) -> int:
     return c
 
 
+def part_sums(found: np.ndarray, c: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and number of the shingles in each part that class ``c`` cuts a set into."""
+    count, _ = parts_of_class(c, threshold)
+    part = (((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    sums = np.zeros(count, np.uint64)
+    sums[part[first]] = np.add.reduceat(mixed(found), first)
+    return mixed(sums + mixed(np.arange(count, dtype=np.uint64) + np.uint64((c << 32) + 1))), \
+        np.bincount(part, minlength=count)
+
+
 def part_keys(found: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Keys of a set's parts; two sets that link have at least one in common."""
     own = size_class(len(found), threshold)
     keys = []
     for c in {own, max(own - 1, 0)}:
-        count, spare = parts_of_class(c, threshold)
-        part = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        sums = np.zeros(count, np.uint64)
-        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums[part[first]] = np.add.reduceat(mixed(found), first)
-        sizes = np.bincount(part.astype(np.int64), minlength=count)
-        # Parts of one shingle or none say little.  Of the parts that surely
-        # agree, more than ``spare`` cannot all be such unless the set has more.
-        strong = sizes > 1
-        pick = np.flatnonzero(strong) if count - strong.sum() <= spare else np.arange(count)
-        keys.append(mixed(sums[pick] + mixed((pick + (c << 32) + 1).astype(np.uint64))))
+        sums, sizes = part_sums(found, c, threshold)
+        # Parts of one shingle say little, and empty ones nothing.  More than
+        # ``spare`` parts of a linked pair agree, so they can be left out
+        # when the set has no more of them than that.
+        spare = parts_of_class(c, threshold)[1]
+        least = next(n for n in (2, 1, 0) if n == 0 or (sizes < n).sum() <= spare)
+        keys.append(sums[sizes >= least])
     return np.concatenate(keys)
 
 
-def shingle_classes(documents: DataFrame, words: int) -> DataFrame:
-    """Per document the size of its set and ``first``, the smallest id with the same set."""
+def part_marks(found: np.ndarray, threshold: Fraction) -> tuple[int, bytes, bytes]:
+    """A set's size class and one byte per part, cut for its own class and for the one below."""
+    if not len(found):
+        return -1, b"", b""
+    own = size_class(len(found), threshold)
+    return own, *((part_sums(found, c, threshold)[0] >> np.uint64(56)).astype(np.uint8).tobytes()
+                  for c in (own, max(own - 1, 0)))
+
+
+def shingle_classes(documents: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Per document the size of its set and ``first``, the smallest id with the same set; and its marks."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
             sums = np.array([(s.sum(), mixed(s).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "digest_a": sums[:, 0], "digest_b": sums[:, 1]})
+                                "digest_a": sums[:, 0], "digest_b": sums[:, 1]}).join(pd.DataFrame(
+                [part_marks(s, threshold) for s in sets], columns=["size_class", "marks", "marks_below"]))
 
     sets = materialize(documents.select("doc_id", "text").mapInPandas(digest, SETS), "shingle-sets")
     key = ["n_shingles", "digest_a", "digest_b"]
     shared = materialize(sets.where("n_shingles > 0").groupBy(*key)
                          .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
                          .where("copies > 1").drop("copies"), "shingle-classes")
-    return materialize(sets.join(shared, key, "left")
-                       .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "classes")
+    classes = materialize(sets.select("doc_id", *key).join(shared, key, "left")
+                          .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "classes")
+    return classes, sets.select("doc_id", "size_class", "marks", "marks_below")
+
+
+def possible_links(pairs: DataFrame, marks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that agree on as many parts as linked texts must; no link is lost."""
+
+    def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for a, b, in_a, in_b, below_a, below_b in zip(*(batch[c] for c in columns)):
+                left, right = (in_a if a <= b else below_a), (in_b if b <= a else below_b)
+                keep.append(abs(a - b) <= 1 and int((np.frombuffer(left, np.uint8) == np.frombuffer(right, np.uint8))
+                                                    .sum()) > parts_of_class(min(a, b), threshold)[1])
+            yield batch.loc[keep, ["a", "b", "shared"]]
+
+    columns = [f"{c}_{side}" for c in ("size_class", "marks", "marks_below") for side in "ab"]
+    of = lambda side: marks.select(F.col("doc_id").alias(side), *[
+        F.col(c).alias(f"{c}_{side}") for c in ("size_class", "marks", "marks_below")])
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(filtered, "a long, b long, shared long")
 
 
 def leaders(key: np.ndarray, doc: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -185,10 +221,15 @@ def qualifying_groups(queries: DataFrame, groups: DataFrame, texts: DataFrame, w
                 found = shingle_set(text, words).view(np.int64)
                 yield pd.DataFrame({"doc_id": doc, "token": found, "size": len(found)})
 
-    rows = texts.select("doc_id", "text").mapInPandas(tokens, "doc_id long, token long, size long")
-    used = groups.join(queries.select("component").distinct(), "component", "left_semi")
-    matrix = rows.join(used, rows["doc_id"] == used["id"]).select("component", "token").distinct()
-    asked = rows.join(queries, rows["doc_id"] == queries["a"]).select("a", "component", "token", "size")
+    def shingled(ids: DataFrame) -> DataFrame:
+        return (texts.select("doc_id", "text").join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+                .mapInPandas(tokens, "doc_id long, token long, size long"))
+
+    used = materialize(groups.join(queries.select("component").distinct(), "component", "left_semi"), "asked-groups")
+    members = shingled(used.select("id"))
+    matrix = members.join(used, members["doc_id"] == used["id"]).select("component", "token").distinct()
+    askers = shingled(queries.select("a"))
+    asked = askers.join(queries, askers["doc_id"] == queries["a"]).select("a", "component", "token", "size")
     return (asked.join(matrix, ["component", "token"]).groupBy("a", "component")
             .agg(F.count("*").alias("bound"), F.first("size").alias("size"))
             .where(F.col("bound") * threshold.denominator >= F.col("size") * threshold.numerator)
@@ -203,13 +244,14 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     least ``threshold``.
     """
     limit = Fraction(threshold)
-    classes = shingle_classes(documents, words)
+    classes, marks = shingle_classes(documents, words, limit)
     first = lambda side: classes.select(F.col("doc_id").alias(side), F.col("first").alias(f"{side}_first"))
     met = materialize(candidates(documents, words, limit), "candidates")
-    pairs = materialize(met.join(first("doc"), "doc").join(first("leader"), "leader")
-                        .select(F.greatest("doc_first", "leader_first").alias("a"),
-                                F.least("doc_first", "leader_first").alias("b"), "shared")
-                        .where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidate-pairs")
+    pairs = (met.join(first("doc"), "doc").join(first("leader"), "leader")
+             .select(F.greatest("doc_first", "leader_first").alias("a"),
+                     F.least("doc_first", "leader_first").alias("b"), "shared")
+             .where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+    pairs = materialize(possible_links(pairs, marks, limit), "candidate-pairs")
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     texts = materialize(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "candidate-texts")
 
@@ -220,12 +262,14 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     met_groups = _across(pairs, _groups(links, involved))
     links = links.unionByName(compare(met_groups.groupBy("a", "b_group").agg(likeliest), texts, words, limit))
 
-    # What still lies apart after that queries the other group as a whole.
+    # What still lies apart after that queries the other group as a whole.  A
+    # group of one text needs no query: the text itself was compared just now.
     groups = _groups(links, involved)
+    larger = materialize(groups.groupBy("component").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
     across = _across(pairs, groups)
     queries = materialize(across.select("a", F.col("b_group").alias("component"))
                           .union(across.select(F.col("b").alias("a"), F.col("a_group").alias("component")))
-                          .distinct(), "group-queries")
+                          .distinct().join(larger, "component", "left_semi").select("a", "component"), "group-queries")
     opened = materialize(qualifying_groups(queries, groups, texts, words, limit), "open-groups")
     inside = opened.join(groups, "component").select("a", F.col("id").alias("b")).where("a <> b")
     more = compare(inside, texts, words, limit)
