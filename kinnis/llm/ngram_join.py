@@ -8,9 +8,10 @@ threshold.  The join runs in four steps:
    shingles and a few more, so two linked sets always agree on whole parts.  Texts that
    agree on a part are compared with one leader, unless they agree on fewer parts
    than linked texts must; what links forms the groups.
-3. A text that met a group without joining it queries that group.  The group's
-   union of shingles bounds the overlap with any of its members, and only
-   groups whose bound reaches the threshold are opened and compared in full.
+3. A text that met a group without joining it is compared with the group's
+   centre, and then queries the group.  The group's union of shingles bounds the
+   overlap with any of its members and so their sizes; only groups whose bound
+   reaches the threshold are opened, and only members of such sizes are compared.
 4. Connected components over all links.
 
 Long passages that many texts share do not attract comparisons: a part agrees
@@ -210,9 +211,10 @@ def qualifying_groups(queries: DataFrame, groups: DataFrame, texts: DataFrame, w
                       threshold: Fraction) -> DataFrame:
     """Those of the pairs ``a``, ``component`` whose group may hold a member similar to ``a``.
 
-    The token-group matrix has one row per group and shingle of any member.  A
-    similar member would share at least the threshold's part of the query's
-    shingles, and the group's union bounds what it can share.
+    The token-group matrix has one row per group and shingle of any member.  The
+    group's union bounds what the query can share with a member.  For a given
+    similarity, sets that share so much have a limited size: a similar member
+    has between ``least`` and ``most`` shingles.
     """
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,8 +234,10 @@ def qualifying_groups(queries: DataFrame, groups: DataFrame, texts: DataFrame, w
     asked = askers.join(queries, askers["doc_id"] == queries["a"]).select("a", "component", "token", "size")
     return (asked.join(matrix, ["component", "token"]).groupBy("a", "component")
             .agg(F.count("*").alias("bound"), F.first("size").alias("size"))
-            .where(F.col("bound") * threshold.denominator >= F.col("size") * threshold.numerator)
-            .select("a", "component"))
+            .withColumn("least", F.col("size") * threshold.numerator / threshold.denominator)
+            .withColumn("most", F.col("bound") * (threshold.numerator + threshold.denominator) / threshold.numerator
+                        - F.col("size"))
+            .where("least <= most + 0.001").select("a", "component", "least", "most"))
 
 
 def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8") -> DataFrame:
@@ -262,17 +266,27 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     met_groups = _across(pairs, _groups(links, involved))
     links = links.unionByName(compare(met_groups.groupBy("a", "b_group").agg(likeliest), texts, words, limit))
 
+    # Then with the text that most others of the group are linked with, which is
+    # close to what the group has in common.
+    groups = _groups(links, involved)
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    centres = materialize(groups.join(degree, "id").groupBy("component")
+                          .agg(F.max_by("id", F.struct("degree", "id")).alias("centre")), "centres")
+    central = (_queries(_across(pairs, groups)).join(centres, "component")
+               .select("a", F.col("centre").alias("b"), F.lit(0).alias("shared")))
+    links = links.unionByName(compare(possible_links(central, marks, limit), texts, words, limit))
+
     # What still lies apart after that queries the other group as a whole.  A
     # group of one text needs no query: the text itself was compared just now.
     groups = _groups(links, involved)
     larger = materialize(groups.groupBy("component").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
-    across = _across(pairs, groups)
-    queries = materialize(across.select("a", F.col("b_group").alias("component"))
-                          .union(across.select(F.col("b").alias("a"), F.col("a_group").alias("component")))
-                          .distinct().join(larger, "component", "left_semi").select("a", "component"), "group-queries")
+    queries = materialize(_queries(_across(pairs, groups)).join(larger, "component", "left_semi"), "group-queries")
     opened = materialize(qualifying_groups(queries, groups, texts, words, limit), "open-groups")
-    inside = opened.join(groups, "component").select("a", F.col("id").alias("b")).where("a <> b")
-    more = compare(inside, texts, words, limit)
+    members = groups.join(classes.select(F.col("doc_id").alias("id"), "n_shingles").distinct(), "id")
+    inside = (opened.join(members, "component")
+              .where("a <> id and n_shingles between least - 0.001 and most + 0.001")
+              .select("a", F.col("id").alias("b"), F.lit(0).alias("shared")))
+    more = compare(materialize(possible_links(inside, marks, limit), "group-pairs"), texts, words, limit)
 
     final = components(links.unionByName(more)).select(F.col("id").alias("first"), "component")
     return (classes.join(final, "first", "left")
@@ -285,6 +299,12 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.join(group("a"), "a").join(group("b"), "b").where("a_group <> b_group")
 
 
+def _queries(across: DataFrame) -> DataFrame:
+    """Each text ``a`` with every other ``component`` that it met, from either side."""
+    return (across.select("a", F.col("b_group").alias("component"))
+            .union(across.select(F.col("b").alias("a"), F.col("a_group").alias("component"))).distinct())
+
+
 def _groups(links: DataFrame, involved: DataFrame) -> DataFrame:
     """Component of every involved text, also of those without a link."""
     found = components(links)
