@@ -145,6 +145,25 @@ def test_similarity_join_matches_brute_force(spark, odd_documents, no_documents)
     assert ngram_join.similarity_join(no_documents).count() == 0
 
 
+def test_similarity_join_of_one_large_group(spark):
+    """Copies that differ more and more from one text lie on both sides of the threshold."""
+    rng = random.Random(12)
+    base = [f"w{rng.randrange(900)}" for _ in range(160)]
+    rows = []
+    for i in range(240):
+        copy = base[:rng.randint(140, 160)]
+        for _ in range(rng.randint(0, 8)):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(900)}"
+        rows.append((i, " ".join(copy)))
+    sets = {i: {tuple(w[k:k + 4]) for k in range(len(w) - 3)} for i, t in rows for w in [t.split()]}
+    links = [(a, b) for a in sets for b in sets if a < b
+             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = roots(sets, links)
+    assert 1 < len(set(expected.values())) < 200
+    found = ngram_join.similarity_join(spark.createDataFrame(rows, "doc_id long, text string"), 4, "0.85").collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows, near = [], rng.standard_normal(16)
