@@ -31,7 +31,7 @@ from kinnis.functions.text import as_of_literal, char_length, fold, norm_enum, \
     to_seconds
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
     stored_hits, taken_reason
-from kinnis.plans.quality import domain_rules
+from kinnis.plans.quality import check_domains, check_foreign_keys, check_not_null, domain_rules
 from kinnis.sources.tables import Tables, read_log, write_table
 
 
@@ -264,6 +264,32 @@ def load_valid_listings_into(t: Tables, as_of=None) -> DataFrame:
     return rows
 
 
+def load_inquiries_into(t: Tables, requests: DataFrame, as_of=None) -> DataFrame:
+    """All or nothing: append contact requests, unless any of them breaks a rule.
+
+    ``requests`` has ``seq`` and the columns of ``inquiries`` except its key;
+    omitted columns get their defaults.  Returns ``seq`` and ``rule`` of every
+    violation, so no rows if the batch was appended.  A batch that was appended
+    before adds nothing.
+    """
+    batch = batch_id(requests)
+    rows = _materialize(apply_defaults(_dedupe(requests), "inquiries", as_of))
+    named = {"users": t.users, "properties": t.properties,
+             "inquiries": rows.withColumn("inquiry_id", F.col("seq"))}
+    own = ["inquiries"]
+    column_rule = lambda df, kind: df.select(F.col("row_id").alias("seq"),
+                                             F.concat(F.lit(f"{kind}:"), "column_name").alias("rule"))
+    violations = _materialize(
+        check_foreign_keys(named, own).select(F.col("row_id").alias("seq"), F.col("constraint_name").alias("rule"))
+        .unionByName(column_rule(check_not_null(named, own), "not_null"))
+        .unionByName(column_rule(check_domains(named, own), "domain")))
+    if violations.isEmpty() and not is_loaded(t, "inquiries", batch):
+        numbered = assign_ids(rows, "seq", "inquiry_id", next_id(t.inquiries, "inquiry_id"))
+        write_table(_materialize(numbered.select(*S.INQUIRIES.columns)), t.root, "inquiries", mode="append")
+        mark_loaded(t, "inquiries", batch)
+    return violations
+
+
 def _append_listings(t: Tables, subs: DataFrame, batch: str, as_of) -> DataFrame:
     """Append submissions to properties; ``_loaded/listing_submissions`` keeps their new ids."""
     rows = _materialize(_listing_rows(subs, next_id(t.properties, "property_id"), as_of))

@@ -154,9 +154,10 @@ FAVORITE_LINKS = {
 }
 
 
-def check_foreign_keys(t) -> DataFrame:
-    """Child rows whose non-null link names no parent row."""
-    return _missing_links(t, FOREIGN_KEYS, "constraint_name", "row_id")
+def check_foreign_keys(t, tables: Iterable[str] = STORED) -> DataFrame:
+    """Child rows of ``tables`` whose non-null link names no parent row."""
+    links = {name: link for name, link in FOREIGN_KEYS.items() if link[0] in tables}
+    return _missing_links(t, links, "constraint_name", "row_id")
 
 
 def check_favorite_links(t) -> DataFrame:
