@@ -18,7 +18,7 @@ def test_truncate_empties_children_first_and_keeps_schema(spark, tmp_path):
     assert [r.table_name for r in steps] == S.TRUNCATE_ORDER
     assert all(r.rows_after == 0 and r.rows_before > 0 for r in steps)
     t = Tables(spark, root)
-    assert t.users.schema == S.USERS.schema or t.users.count() == 0
+    assert t.users.schema == S.USERS.schema
 
 
 def test_seed_then_resume_finishes_without_duplicates(spark, tmp_path):
