@@ -12,7 +12,10 @@ threshold.  The join runs in four steps:
    centre, and then queries the group.  The group's union of shingles bounds the
    overlap with any of its members and so their sizes; only groups whose bound
    reaches the threshold are opened, and only members of such sizes are compared.
-4. Connected components over all links.
+4. Texts that agree on a part with a text of another group after all that are
+   compared with each other.  Parity sketches, from which the number of shingles
+   that differ is never overrated, pick the pairs whose texts are read.
+5. Connected components over all links.
 
 Long passages that many texts share do not attract comparisons: a part agrees
 only if nothing else falls into it.  A group of near copies costs a comparison
@@ -40,6 +43,9 @@ from kinnis.llm.shingles import mixed, overlap, shingle_set
 
 SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, "
         "size_class int, marks binary, marks_below binary")
+# Texts under one part are dealt out in blocks of about this many.
+BLOCK = 2048
+
 
 @cache
 def parts_of_class(size_class: int, threshold: Fraction) -> tuple[int, int]:
@@ -186,6 +192,95 @@ def candidates(documents: DataFrame, words: int, threshold: Fraction) -> DataFra
             .groupBy("doc", "leader").agg(F.sum("shared").alias("shared")))
 
 
+def parity_sketch(found: np.ndarray) -> tuple[bytes, bytes]:
+    """Parities of a set's shingles over four to eight bits per shingle, and over half as many.
+
+    Each shingle in only one of two sets turns one bit, so no more bits differ
+    than shingles do.
+    """
+    bits = 1 << max(int(4 * len(found) - 1).bit_length(), 7)
+    odd = np.bincount((mixed(found) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd).tobytes(), np.packbits(odd[:bits // 2] ^ odd[bits // 2:]).tobytes()
+
+
+def near_pairs(doc: np.ndarray, group: np.ndarray, side: np.ndarray, size: np.ndarray, sketch: list[bytes],
+               half: list[bytes], threshold: Fraction, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs from different groups (and sides, if ``across``) whose sketches allow a link."""
+    width, found = np.array([len(s) for s in sketch]), [(doc[:0], doc[:0])]
+    for w in np.unique(width):
+        small = np.flatnonzero(width == w)
+        large = np.flatnonzero(width == 2 * w)
+        own = np.frombuffer(b"".join([sketch[i] for i in small]), np.uint64).reshape(len(small), w // 8)
+        rest = np.frombuffer(b"".join([half[i] for i in large]), np.uint64).reshape(len(large), w // 8)
+        other, bits = np.concatenate([small, large]), np.concatenate([own, rest])
+        for n, i in enumerate(small):
+            j = other[n + 1:]
+            fits = group[j] != group[i]
+            if across:
+                fits &= side[j] != side[i]
+            at = np.flatnonzero(fits)
+            differ = np.bitwise_count(bits[n + 1:][at] ^ own[n]).sum(axis=1, dtype=np.int64)
+            t = threshold
+            near = j[at[differ * (t.denominator + t.numerator)
+                        <= (size[j[at]] + size[i]) * (t.denominator - t.numerator)]]
+            found.append((np.full(len(near), doc[i]), doc[near]))
+    return tuple(np.concatenate(ends) for ends in zip(*found))
+
+
+def apart_under_parts(documents: DataFrame, groups: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Pairs ``a``, ``b`` from different groups that agree on a part and may link; no link is lost.
+
+    ``documents`` are those of ``groups``.  The texts under a part are dealt out in blocks, and
+    each pair of blocks is compared by itself, so a part of many texts spreads over many tasks.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                yield pd.DataFrame({"key": np.unique(part_keys(shingle_set(text, words), threshold)).view(np.int64),
+                                    "id": doc})
+
+    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, words) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "size": [len(s) for s in sets]}).join(
+                pd.DataFrame([parity_sketch(s) for s in sets], columns=["sketch", "half"]))
+
+    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell = ["key", "low", "high"]
+        open_cell = None
+        for batch in batches:
+            batch = batch if open_cell is None else pd.concat([open_cell, batch], ignore_index=True)
+            last = (batch[cell] == batch[cell].iloc[-1]).all(axis=1)
+            yield from pairs_of(batch[~last], cell)
+            open_cell = batch[last]
+        if open_cell is not None:
+            yield from pairs_of(open_cell, cell)
+
+    def pairs_of(rows: pd.DataFrame, cell: list[str]) -> Iterator[pd.DataFrame]:
+        for (_, low, high), part in rows.groupby(cell, sort=False):
+            a, b = near_pairs(*(part[c].to_numpy() for c in ("id", "component", "side", "size")),
+                              part["sketch"].tolist(), part["half"].tolist(), threshold, low != high)
+            yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    keys = materialize(documents.select("doc_id", "text").mapInPandas(read, "key long, id long")
+                       .join(groups, "id"), "part-keys")
+    mixed_keys = (keys.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.count("*").alias("n"))
+                  .where("least <> most").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    rows = materialize(keys.join(mixed_keys, "key"), "mixed-parts")
+    used = documents.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sketches = materialize(used.select("doc_id", "text").mapInPandas(
+        sketched, "id long, size long, sketch binary, half binary"), "sketches")
+    side = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    cells = (rows.withColumn("side", side)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                     "side", "id", "component").join(sketches, "id"))
+    return (cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .mapInPandas(paired, "a long, b long").distinct())
+
+
 def compare(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets reach the threshold."""
 
@@ -251,11 +346,11 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     classes, marks = shingle_classes(documents, words, limit)
     first = lambda side: classes.select(F.col("doc_id").alias(side), F.col("first").alias(f"{side}_first"))
     met = materialize(candidates(documents, words, limit), "candidates")
-    pairs = (met.join(first("doc"), "doc").join(first("leader"), "leader")
-             .select(F.greatest("doc_first", "leader_first").alias("a"),
-                     F.least("doc_first", "leader_first").alias("b"), "shared")
-             .where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")))
-    pairs = materialize(possible_links(pairs, marks, limit), "candidate-pairs")
+    agree = materialize(met.join(first("doc"), "doc").join(first("leader"), "leader")
+                        .select(F.greatest("doc_first", "leader_first").alias("a"),
+                                F.least("doc_first", "leader_first").alias("b"), "shared")
+                        .where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "agreeing-pairs")
+    pairs = materialize(possible_links(agree, marks, limit), "candidate-pairs")
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     texts = materialize(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "candidate-texts")
 
@@ -288,7 +383,14 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
               .select("a", F.col("id").alias("b"), F.lit(0).alias("shared")))
     more = compare(materialize(possible_links(inside, marks, limit), "group-pairs"), texts, words, limit)
 
-    final = components(links.unionByName(more)).select(F.col("id").alias("first"), "component")
+    # A text can resemble one that it never met, when other texts lead every part that the two share.
+    links = links.unionByName(more)
+    sharing = agree.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sharing_texts = materialize(documents.select("doc_id", "text").join(sharing, "doc_id", "left_semi"), "part-texts")
+    apart = apart_under_parts(sharing_texts, _groups(links, sharing), words, limit)
+    links = links.unionByName(compare(materialize(apart, "pairs-apart"), sharing_texts, words, limit))
+
+    final = components(links).select(F.col("id").alias("first"), "component")
     return (classes.join(final, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 

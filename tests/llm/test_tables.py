@@ -164,6 +164,25 @@ def test_similarity_join_of_one_large_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_similarity_join_of_short_texts_that_resemble_no_leader(spark):
+    """Of many copies of a short text, each changed at one word, only those changed at the same word link."""
+    rng = random.Random(21)
+    rows, sets = [], {}
+    for family in range(12):
+        base = [f"f{family}w{i}" for i in range(53)]
+        places = rng.sample(range(4, 49), 40)
+        for place in [*places, places[-1]]:  # the last two are changed at the same place
+            copy = list(base)
+            copy[place] = f"x{len(rows)}"
+            sets[len(rows)] = {tuple(copy[k:k + 4]) for k in range(50)}
+            rows.append((len(rows), " ".join(copy)))
+    links = [(a, b) for a in sets for b in sets if a < b
+             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert len(links) == 12
+    found = ngram_join.similarity_join(spark.createDataFrame(rows, "doc_id long, text string"), 4, "0.85").collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == roots(sets, links)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows, near = [], rng.standard_normal(16)
