@@ -4,7 +4,7 @@ The models are interpolated Kneser-Ney models of order four, counted over every
 text whose language is known.  A text gets the language with the lowest
 cross-entropy per symbol.  Its score is the probability of that language among
 the learned ones, on a scale fitted to known texts.  A text that even its best
-model explains worse than nearly all known texts is marked ``rejected``.
+model explains far worse than is usual for known texts is marked ``rejected``.
 
 Defined results: a null text or one without a letter gets ``und``, a score of 0
 and is not rejected; so does every text when no language is known.  Of equally
@@ -14,7 +14,7 @@ good languages the first in code-point order wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ from kinnis.llm.char_model import CharModels
 from kinnis.llm.common import in_sample
 
 UNKNOWN = "und"
+# With fewer long texts than this, a language is judged by the figures of all.
+FEWEST = 20
 RESULT = "lang_pred string, score double, entropy double, rejected boolean"
 
 
@@ -33,13 +35,22 @@ RESULT = "lang_pred string, score double, entropy double, rejected boolean"
 class LanguageModel:
     models: CharModels | None
     scale: float = 1.0
-    usual: float = 0.0    # mean cross-entropy of known texts
-    spread: float = 1.0   # its deviation between long texts
-    noise: float = 1.0    # deviation of one symbol, which short texts average less
+    usual: np.ndarray | None = None   # per language: median cross-entropy of its known texts
+    spread: np.ndarray | None = None  # and its deviation between long texts
+    noise: float = 2.0                # deviation of one symbol, which short texts average less
     limit: float = np.inf
 
-    def strangeness(self, entropy: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return (entropy - self.usual) / np.sqrt(self.spread ** 2 + self.noise ** 2 / np.maximum(size, 1))
+    def strangeness(self, entropy: np.ndarray, size: np.ndarray, lang: np.ndarray) -> np.ndarray:
+        """Deviations by which texts lie above what is usual in the language with index ``lang``."""
+        if self.usual is None:
+            return np.zeros(len(entropy))
+        return (entropy - self.usual[lang]) / np.sqrt(self.spread[lang] ** 2 + self.noise ** 2 / np.maximum(size, 1))
+
+
+def _middle(values: np.ndarray) -> tuple[float, float]:
+    """Median and deviation, the latter from the median distance, so that few odd values do not count."""
+    middle = float(np.median(values))
+    return middle, max(1.4826 * float(np.median(np.abs(values - middle))), 1e-3)
 
 
 def _probabilities(sums: np.ndarray, sizes: np.ndarray, scale: float) -> np.ndarray:
@@ -50,12 +61,13 @@ def _probabilities(sums: np.ndarray, sizes: np.ndarray, scale: float) -> np.ndar
 
 
 def fit(known: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000,
-        max_chars: int = 50_000, tolerance: float = 1e-3) -> LanguageModel:
+        max_chars: int = 50_000, tolerance: float = 8.0) -> LanguageModel:
     """Count all rows with a text and a language, then calibrate on a bounded sample.
 
     The sample holds about ``sample`` known texts, picked by their hash among
-    those of at most ``max_chars`` characters.  The rejection limit lies half as far
-    again from the usual value as the share ``tolerance`` of them reaches.
+    those of at most ``max_chars`` characters.  The rejection limit lies ``tolerance``
+    deviations above the median.  Medians hold it in place when some of the known
+    texts are themselves gibberish or in an unlearned language.
     """
     models = char_model.fit(known, text, lang)
     if models is None:
@@ -71,13 +83,16 @@ def fit(known: DataFrame, text: str = "text", lang: str = "lang", sample: int =
     scales = 2.0 ** np.arange(-6, 4)
     loss = [-np.log(np.maximum(_probabilities(sums, sizes, s)[np.arange(len(truth)), truth], 1e-9)).mean()
             for s in scales]
-    entropy = -sums.max(axis=1) / sizes
+    entropy, best = -sums.max(axis=1) / sizes, sums.argmax(axis=1)
     long = sizes >= np.median(sizes)
-    fitted = LanguageModel(models, float(scales[int(np.argmin(loss))]), float(entropy.mean()),
-                           max(float(entropy[long].std()), 1e-3), 2.0)
-    far = fitted.strangeness(entropy, sizes)
-    return LanguageModel(models, fitted.scale, fitted.usual, fitted.spread, fitted.noise,
-                         max(1.5 * float(np.quantile(far, 1 - tolerance)), 6.0))
+    usual = [_middle(entropy[long])] * len(models.names)
+    for k in range(len(usual)):
+        own = entropy[long & (best == k)]
+        if len(own) >= FEWEST:
+            usual[k] = _middle(own)
+    fitted = LanguageModel(models, float(scales[int(np.argmin(loss))]), *np.array(usual).T)
+    middle, deviation = _middle(fitted.strangeness(entropy, sizes, best))
+    return replace(fitted, limit=middle + tolerance * max(deviation, 1.0))
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
@@ -94,7 +109,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
     out.loc[some, "lang_pred"] = np.array(model.models.names, object)[best]
     out.loc[some, "score"] = _probabilities(sums, sizes, model.scale).max(axis=1)
     out.loc[some, "entropy"] = entropy
-    out.loc[some, "rejected"] = model.strangeness(entropy, sizes) > model.limit
+    out.loc[some, "rejected"] = model.strangeness(entropy, sizes, best) > model.limit
     return out
 
 

@@ -63,6 +63,17 @@ def test_language_is_found(labelled, odd_documents):
     assert [odd[i]["lang_pred"] for i in (2, 3, 4, 5)] == ["und"] * 4 and odd[2]["score"] == 0
 
 
+def test_gibberish_among_known_texts_is_rejected(spark):
+    """Made-up texts, of which one in fifty is random letters under a language's name."""
+    rng = random.Random(6)
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(60))
+    rows = [(i, noise() if i % 50 == 0 else made_up_text(rng, lang), lang)
+            for i in range(1000) for lang in [rng.choice(["en", "de"])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify([r[1] for r in rows], language_id.fit(docs))
+    assert found["rejected"].tolist() == [i % 50 == 0 for i in range(1000)]
+
+
 def test_language_without_known_texts(no_documents):
     model = language_id.fit(no_documents)
     assert list(language_id.identify(["some text", None], model)["lang_pred"]) == ["und", "und"]
