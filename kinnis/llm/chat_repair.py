@@ -13,7 +13,8 @@ one chunk of turns.
 
 Defined results: exact copies of a turn count once.  Turns are ordered by
 number (null last), then role and text.  A null or unknown role can become any
-role at a small cost.  A null text is rendered as an empty one.  Of equally
+role at a small cost.  A null text is rendered as an empty one.  All turns with
+a null ``conv_id`` form one conversation, whose ``conv_id`` stays null.  Of equally
 cheap repairs the one with the earlier role in ``ROLES`` wins.
 """
 
@@ -146,13 +147,13 @@ def repair_chats(conversations: DataFrame) -> DataFrame:
              .withColumn("leaves", _chain("links.costs")))
     placed = links.select("conv_id", F.size("links").alias("chunks"), F.posexplode("links").alias("at", "link"),
                           "leaves", "links").select(
-        "conv_id", "link.chunk", (F.col("at") + 1 == F.col("chunks")).alias("last"),
+        F.col("conv_id").alias("of_conv"), F.col("link.chunk").alias("of_chunk"), (F.col("at") + 1 == F.col("chunks")).alias("last"),
         F.when(F.col("at") == 0, F.lit(START)).otherwise(F.get("leaves", F.col("at") - 1)).alias("enter"),
         F.get("leaves", F.col("at")).alias("leave"),
         F.aggregate(F.slice("links.size", F.lit(1), F.col("at")), F.lit(0).cast("long"), lambda s, n: s + n)
         .alias("before"))
     safe = F.regexp_replace(F.coalesce("turn.text", F.lit("")), r"<\|", "< |")
-    return (chunks.join(placed, ["conv_id", "chunk"])
+    return (chunks.join(placed, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("chunk") == F.col("of_chunk")))
             .withColumn("repairs", _repair("turns.role", "enter", "leave"))
             .select("conv_id", "before", "last", F.size("turns").alias("size"),
                     F.posexplode(F.arrays_zip("turns", "repairs")).alias("at", "both"))

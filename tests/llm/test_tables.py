@@ -238,3 +238,11 @@ def test_chats_are_rendered(spark, monkeypatch):
     assert out[2] == turn("user", "") + turn("assistant", "late")
     assert out[3] == turn("user", "x")
     assert chat_repair.repair_chats(table.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stay(spark):
+    # Made-up turns.
+    rows = [(None, 1, "assistant", "b"), (None, 0, "user", "a"), (1, 0, "user", "c")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r["conv_id"], r["position"], r["turn"], r["repair"]) for r in chat_repair.repair_chats(table).collect()}
+    assert found == {(None, 0, 0, "keep"), (None, 1, 1, "keep"), (1, 0, 0, "keep")}
