@@ -6,7 +6,8 @@ over the automaton of legal turns finds the cheapest mix of three repairs:
 merging a turn into the one before, giving it another role, and inserting an
 empty turn.
 
-Long conversations are cut into chunks.  Each chunk is summed up by the cheapest
+All turns are numbered in order, and long conversations are cut into chunks of
+consecutive numbers.  Each chunk is summed up by the cheapest
 cost between any two states of the automaton, these sums are chained, and then
 every chunk is repaired between its two known states.  No task holds more than
 one chunk of turns.
@@ -113,6 +114,25 @@ def repair_turns(roles: list[str | None], enter: int, leave: int) -> list[tuple[
     return out
 
 
+def numbered(turns: DataFrame) -> DataFrame:
+    """The distinct turns with ``at``, their place in the order of conversations and turns.
+
+    The rows are dealt out by ranges of that order, so the turns of one
+    conversation may spread over many tasks.
+    """
+    turns = materialize(turns.select("conv_id", "turn", "role", "text").distinct(), "distinct-turns")
+    order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
+    placed = materialize(turns.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("row", F.monotonically_increasing_id()), "placed-turns")
+    # The upper bits of the row number name the partition, the lower 33 count its rows.
+    part = F.shiftright("row", 33)
+    before, starts = 0, {}
+    for r in placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect():
+        starts[r["part"]], before = before, before + r["n"]
+    start = F.get(F.lit([starts.get(p, 0) for p in range(max(starts, default=0) + 1)]), part.cast("int"))
+    return placed.withColumn("at", start.cast("long") + F.col("row").bitwiseAND((1 << 33) - 1)).drop("row")
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _chunk_costs(roles: pd.Series) -> pd.Series:
     return roles.map(lambda r: chunk_costs(list(r)))
@@ -137,9 +157,9 @@ def repair_chats(conversations: DataFrame) -> DataFrame:
     a conversation, joined by position, are its training text.
     """
     turn = F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text")
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS), F.lit((1 << 62)))
-    chunks = materialize(conversations.groupBy("conv_id", chunk.alias("chunk"))
-                         .agg(F.array_distinct(F.array_sort(F.collect_list(turn))).alias("turns")), "chat-chunks")
+    chunk = F.floor(F.col("at") / CHUNK_TURNS)
+    chunks = materialize(numbered(conversations).groupBy("conv_id", chunk.alias("chunk"))
+                         .agg(F.array_sort(F.collect_list(turn)).alias("turns")), "chat-chunks")
     # One small row per chunk: its size and its costs between states.
     links = (chunks.select("conv_id", F.struct("chunk", F.size("turns").alias("size"),
                                                _chunk_costs("turns.role").alias("costs")).alias("link"))

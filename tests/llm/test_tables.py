@@ -246,3 +246,24 @@ def test_turns_without_a_conversation_stay(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {(r["conv_id"], r["position"], r["turn"], r["repair"]) for r in chat_repair.repair_chats(table).collect()}
     assert found == {(None, 0, 0, "keep"), (None, 1, 1, "keep"), (1, 0, 0, "keep")}
+
+
+def test_no_chunk_of_turns_is_too_long(spark, monkeypatch):
+    """Made-up conversations whose turns have no number, or all the same one."""
+    rows = [(conv, turn, ("user", "assistant")[i % 2], f"{i:03}") for conv, turn in ((1, None), (2, 7)) for i in range(90)]
+    table = spark.createDataFrame(rows + rows, "conv_id long, turn long, role string, text string")
+    columns = ["conv_id", "position", "turn", "role", "repair", "rendered"]
+    whole = sorted(chat_repair.repair_chats(table).select(*columns).collect(), key=lambda r: r[:2])
+    chunks, write = [], chat_repair.materialize
+
+    def watched(df, label):
+        out = write(df, label)
+        if "turns" in out.columns:
+            chunks.extend(len(r["turns"]) for r in out.collect())
+        return out
+
+    monkeypatch.setattr(chat_repair, "materialize", watched)
+    monkeypatch.setattr(chat_repair, "CHUNK_TURNS", 8)
+    assert sorted(chat_repair.repair_chats(table).select(*columns).collect(), key=lambda r: r[:2]) == whole
+    assert len(whole) == sum(chunks) == 180 and max(chunks) <= 8
+    assert [r["position"] for r in whole] == [*range(90)] * 2
