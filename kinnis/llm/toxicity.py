@@ -3,8 +3,10 @@
 Writers hide abuse by swapping letters for look-alikes, repeating them, or
 spacing them out.  Each disguised word becomes a lattice of the letters it may
 stand for, and a Viterbi search picks the reading that a character model of the
-corpus and the costs of the disguises make likeliest.  The restored words are then scored
-against a lexicon learned from labelled texts.
+corpus and the costs of the disguises make likeliest.  White space is part of the
+lattice: in a run of single letters, and wherever pieces side by side could spell the start of a
+lexicon word, each gap is read as a word break or as nothing.  The restored words are
+then scored against a lexicon learned from labelled texts.
 
 Defined results: a null text, an empty one or one without any known toxic word
 gets the score of texts without evidence.  When labels of either class are
@@ -33,7 +35,7 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
     "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
-SWAP_COST, DROP_COST, REPEAT_COST = 1.0, 1.5, 0.5
+SWAP_COST, DROP_COST, REPEAT_COST, JOIN_COST = 1.0, 1.5, 0.5, 1.0
 # Leaving out a symbol that could be a letter costs this much more.
 LOST_LETTER_COST = 3.0
 EDGES = ".,;:?\"'()[]{}<>%&*#|~`=+-_/\\!"
@@ -41,6 +43,9 @@ EDGES = ".,;:?\"'()[]{}<>%&*#|~`=+-_/\\!"
 DECORATION = re.compile(r"([^\w\s])\1\1+")
 LONG_RUN = re.compile(r"(\w)\1\1")
 RUN = re.compile(r"(.)\1+")
+SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
+# What may stand between the letters of a word: white space and symbols that are no look-alikes.
+GAP = "[^\\w" + re.escape("".join(c for c in LOOK_ALIKES if not c.isalnum())) + "]*+"
 # A lexicon entry starts a word or is one; word starts of these lengths are tried.
 STARTS = range(4, 9)
 WORD_CACHE = 1_000_000
@@ -51,6 +56,7 @@ class Restorer:
 
     def __init__(self, model: CharModels | None):
         self.model, self.table, self.costs = model, char_model.symbol_table(), {}
+        self.runs: dict[str, list[str]] = {}
 
     def _cost(self, context: int, letter: str) -> tuple[float, int]:
         code = (context << 6 | int(self.table[ord(letter)])) & 0xFFFFFF
@@ -59,8 +65,11 @@ class Restorer:
                                 if self.model else 0.0)
         return self.costs[code], code & 0x3FFFF
 
-    def decode(self, word: str) -> str:
-        """The cheapest reading of a word's lattice."""
+    def decode(self, word: str, stretched: bool = True) -> str:
+        """The cheapest reading of a word's lattice, or of several words' with the gaps between them.
+
+        Only in a ``stretched`` word may a repeated letter be read as one.
+        """
         paths = {(0, ""): (0.0, "")}  # (last three symbols, last letter) -> cost and reading
         for ch in word:
             best: dict[tuple[int, str], tuple[float, str]] = {}
@@ -70,9 +79,12 @@ class Restorer:
                     best[key] = cost, read
 
             for (context, last), (cost, read) in paths.items():
-                if ch.isalpha():
+                if ch == " ":
+                    offer((context, last), cost + JOIN_COST, read)
+                    letters, paid = " ", 0.0
+                elif ch.isalpha():
                     letters, paid = ch, 0.0
-                    if ch == last:
+                    if ch == last and stretched:
                         offer((context, last), cost + REPEAT_COST, read)
                 else:
                     letters, paid = LOOK_ALIKES.get(ch, ""), SWAP_COST
@@ -92,25 +104,64 @@ class Restorer:
         return self.decode(core) if any(map(str.isalpha, core)) else ""
 
 
-def pieces(text: str) -> set[str]:
-    """Distinct lower-cased pieces between white space, with spaced-out words joined."""
-    parts = text.lower().split()
-    found = set(parts)
-    if sum(len(p) == 1 for p in found) > 2:
-        run: list[str] = []
-        for part in [*parts, ""]:
-            if len(part) == 1:
-                run.append(part)
-                continue
-            if len(run) > 2:  # a one-letter word may stand before a spaced-out one
-                found.update(("".join(run), "".join(run[1:])))
-            run = []
+    def words(self, run: str) -> list[str]:
+        """The plain words behind pieces of text side by side."""
+        run = " ".join(DECORATION.sub("", p).strip(EDGES) or p for p in run.split())
+        if not any(map(str.isalpha, run)):
+            return []
+        if run not in self.runs:
+            if len(self.runs) >= WORD_CACHE:
+                self.runs.clear()
+            self.runs[run] = self.decode(run, bool(LONG_RUN.search(run.replace(" ", "")))).split()
+        return self.runs[run]
+
+
+def split_words(lexicon: dict[str, float]) -> re.Pattern | None:
+    """Finds where a piece of text, maybe with those after it, spells the start of a lexicon word."""
+    tree: dict = {}
+    for entry in sorted({RUN.sub(r"\1", e.strip()) if len(RUN.sub(r"\1", e.strip())) > 2 else e.strip()
+                         for e in lexicon}):
+        node = tree
+        for letter in entry:
+            if None in node:  # a shorter entry covers this one
+                break
+            node = node.setdefault(letter, {})
+        else:
+            node[None] = {}
+
+    def pattern(node: dict) -> str:
+        if None in node:
+            return ""
+        ways = []
+        for letter, after in node.items():
+            signs = "[" + re.escape(letter + "".join(c for c, of in LOOK_ALIKES.items() if letter in of)) + "]"
+            # Signs for i may stand for l too, so those are given back when needed; so are double letters.
+            shared = letter in "il" or letter in after
+            ways.append((f"(?:{signs}{GAP}){{1,4}}" if shared else f"(?:{signs}++{GAP}){{1,4}}+") + pattern(after))
+        return "(?:" + "|".join(ways) + ")"
+
+    return re.compile(rf"(?<!\S){GAP}{pattern(tree)}") if tree else None
+
+
+def pieces(text: str, restorer: Restorer, split: re.Pattern | None = None) -> set[str]:
+    """Distinct lower-cased pieces between white space, and the words restored from several of them."""
+    text = text.lower()
+    found = set(text.split())
+    for run in SPACED.finditer(text):
+        found.update(restorer.words(run.group()))
+    for match in split.finditer(text) if split else ():
+        if len(match.group().split()) > 1 or match.group()[-1].isspace():
+            end = match.end()
+            while end < len(text) and not text[end].isspace():
+                end += 1
+            found.update(restorer.words(text[match.start():end]))
     return found
 
 
 def entries(word: str) -> list[str]:
     """What the lexicon may know a word by: its starts and itself, runs of a letter as one."""
-    word = RUN.sub(r"\1", word)
+    short = RUN.sub(r"\1", word)
+    word = short if len(short) > 2 else word
     return [word[:n] for n in STARTS if n < len(word)] + [word + " "] if len(word) > 2 else []
 
 
@@ -124,6 +175,7 @@ class ToxicityModel:
 class Scorer:
     def __init__(self, letters: CharModels | None, lexicon: dict[str, float]):
         self.restorer, self.lexicon, self.known = Restorer(letters), lexicon, {}
+        self.split = split_words(lexicon)
 
     def weight(self, piece: str) -> float:
         """Weight of the strongest lexicon entry that the restored piece matches."""
@@ -136,7 +188,7 @@ class Scorer:
 
     def evidence(self, text: str | None) -> tuple[float, float, float]:
         """Strongest and summed weight of a text's words, and the sum per root of its distinct words."""
-        words = pieces(text or "")
+        words = pieces(text or "", self.restorer, self.split)
         weights = [w for w in map(self.weight, words) if w]
         total = sum(sorted(weights))
         return max(weights, default=0.0), math.log1p(total), total / math.sqrt(len(words) + 10)
@@ -152,7 +204,7 @@ def learn_lexicon(sample: list[tuple[str, int]], restorer: Restorer, least: int
     seen, size, words = (Counter(), Counter()), Counter(y for _, y in sample), {}
     for text, y in sample:
         found = set()
-        for piece in pieces(text):
+        for piece in pieces(text, restorer):
             if piece not in words:
                 words[piece] = entries(restorer.restore(piece))
             found.update(words[piece])

@@ -102,6 +102,27 @@ def test_toxicity_sees_through_disguises(labelled):
     assert score("the green house by the river") < 0.3 and score(None) == score("")
 
 
+def test_toxicity_reads_words_across_spaces(labelled):
+    docs, labels = labelled
+    model = toxicity.fit(docs, labels)
+    scorer = toxicity.Scorer(model.letters, model.lexicon)
+    plain = scorer.evidence("you nitwit")[0]
+    # Made-up insults: wholly letter-spaced texts, and words split into longer bits.
+    for text in ("y o u n i t w i t", "o v e r y o u n 1 t w i t", "you nit wit", "you nitw it", "you scoun drel",
+                 "a sc0un drel"):
+        assert scorer.evidence(text)[0] > 0.5 * plain, text
+    for text in ("a b c d e", "the n it", "1 2 3 4", "$ $ $ $ " * 5000, "0 0 1 1 " * 5000):
+        assert scorer.evidence(text)[0] == 0, text[:20]
+
+
+def test_short_words_with_double_letters_are_known():
+    gram, n = np.unique(char_model.grams(["the class of an ass has a pass as it was"])[0], return_counts=True)
+    letters = char_model.estimate(pd.DataFrame({"name": "x", "gram": gram, "n": n}))
+    scorer = toxicity.Scorer(letters, {"ass ": 3.0})
+    assert scorer.weight("ass") == 3.0 and scorer.weight("as") == 0
+    assert scorer.evidence("a s s")[0] == 3.0
+
+
 def test_rules_count_words_and_lines():
     text = "a b c\na b c\nx | y | z | w\nplain words here"
     words, chars, symbols, duplicates, repeats, failed, kept, removed, clean = quality_rules.judge(text)
