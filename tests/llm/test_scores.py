@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from kinnis.llm import char_model, language_id, quality_classifier, quality_rules, toxicity
 
 WORDS = {"en": "the of and house water green light river stone over under quick brown".split(),
@@ -51,6 +52,14 @@ def test_quality_of_odd_rows(odd_documents, no_documents, labelled):
     assert {r[0] for r in odd_documents.select(quality_classifier.quality_score("text", nothing)).collect()} == {0.5}
 
 
+def test_documents_likelier_bad_than_good_go(spark, labelled, workdir, monkeypatch):
+    labelled[1].write.parquet(f"{workdir}/labels.parquet")
+    monkeypatch.setattr(quality_classifier, "quality_score", lambda text, model: text.cast("double"))
+    docs = spark.createDataFrame([("0.1",), ("0.3",), ("0.49",), ("0.5",), ("0.9",)], "text string")
+    monkeypatch.setattr(quality_classifier, "fit", lambda docs, labels: None)
+    assert {r[0] for r in corpus_pipeline.keep_good_text(spark, docs, workdir).collect()} == {"0.5", "0.9"}
+
+
 def test_language_is_found(labelled, odd_documents):
     docs, _ = labelled
     model = language_id.fit(docs.where("doc_id % 2 = 0"))
