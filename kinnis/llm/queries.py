@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinnis.llm import (
-    chat_repair, embedding_dedup, language_id, mixing, ngram_join, packing, quality_classifier, quality_rules,
+    byte_pairs, chat_repair, embedding_dedup, language_id, mixing, ngram_join, packing, quality_classifier, quality_rules,
     token_files, toxicity,
 )
 from kinnis.llm.common import fold_of, ready
@@ -95,3 +95,12 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def training_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every turn of every conversation, repaired to a legal order of roles and rendered."""
     return chat_repair.repair_chats(_table(spark, root, "conversations"))
+
+
+def rank_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's byte-pair ids, and of the bytes that the ids are decoded to."""
+    path = byte_pairs.rank_path("byte_bpe_multi_50k.tiktoken")
+    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.encode("text", path).alias("ids"))
+    return (encoded.withColumn("decoded", byte_pairs.decode("ids", path))
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
