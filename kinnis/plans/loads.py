@@ -12,11 +12,10 @@ The relational loader's behaviour is rebuilt set-wise:
   consecutive ids from the stored maximum plus one, in arrival order.
 
 ``plan_*`` functions only compute (accepted rows and rejected rows with a
-reason).  ``*_into`` functions also write: they materialize the result to the
-checkpoint folder first (the target is also an input), append the accepted
-rows to the table and write the rejections next to it.  A finished batch is
-remembered by its contents, so running it again adds nothing to any table or
-log, while a new file may number its rows from 1 again.
+reason).  ``*_into`` functions also write: they append the accepted rows to the
+table (see :mod:`kinnis.plans.batch_log`) and write the rejections next to it.
+A finished batch is remembered by its contents, so running it again adds nothing
+to any table or log, while a new file may number its rows from 1 again.
 """
 
 from __future__ import annotations
@@ -31,8 +30,9 @@ from kinnis.functions.text import as_of_literal, char_length, fold, norm_enum, \
     to_seconds
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
     stored_hits, taken_reason
+from kinnis.plans.batch_log import append_once, batch_id, is_loaded, write_rejections
 from kinnis.plans.quality import check_domains, check_foreign_keys, check_not_null, domain_rules
-from kinnis.sources.tables import Tables, read_log, write_table
+from kinnis.sources.tables import Tables, write_table
 
 
 def _dedupe(df: DataFrame) -> DataFrame:
@@ -51,31 +51,6 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def batch_id(batch: DataFrame) -> str:
-    """Fingerprint of a batch's contents: equal for the same rows in any order or number of copies."""
-    row = _dedupe(batch).agg(F.bit_xor(F.xxhash64(*batch.columns)), F.count(F.lit(1))).first()
-    return f"{(row[0] or 0) & (1 << 64) - 1:016x}-{row[1]}"
-
-
-BATCH_LOG = "table_name string, batch string"
-
-
-def is_loaded(t: Tables, name: str, batch: str) -> bool:
-    """Whether a load has finished this batch before."""
-    log = read_log(t.spark, f"{t.root}/_batches", BATCH_LOG)
-    return not log.where((F.col("table_name") == name) & (F.col("batch") == batch)).isEmpty()
-
-
-def mark_loaded(t: Tables, name: str, batch: str) -> None:
-    t.spark.createDataFrame([(name, batch)], BATCH_LOG).coalesce(1) \
-        .write.mode("append").parquet(f"{t.root}/_batches")
-
-
-def write_rejections(t: Tables, name: str, batch: str, rows: DataFrame) -> None:
-    """Append rows to the batch table's rejections, each with the batch it came in."""
-    rows.withColumn("batch", F.lit(batch)).write.mode("append").parquet(rejections_path(t.root, name))
-
-
 def _taken_by_batch(taken: dict[str, DataFrame], batch: DataFrame,
                     keys: dict[str, list[str]]) -> dict[str, DataFrame]:
     """The stored key values the batch actually hits, per key, materialized once.
@@ -88,10 +63,6 @@ def _taken_by_batch(taken: dict[str, DataFrame], batch: DataFrame,
             for name in keys if name in taken}
 
 
-def rejections_path(root: str, batch: str) -> str:
-    return f"{root.rstrip('/')}/_rejected/{batch}"
-
-
 # --------------------------------------------------------------------------
 # Account requests -> users
 # --------------------------------------------------------------------------
@@ -148,9 +119,7 @@ def load_user_signups_into(t: Tables) -> DataFrame:
     # Reasons are worked out against the stored accounts, so they are written
     # before the accepted rows (already materialized) join them.
     write_rejections(t, "user_signups", batch, rejected)
-    write_table(accepted, t.root, "users", mode="append")
-    mark_loaded(t, "user_signups", batch)
-    return accepted
+    return append_once(t, "user_signups", batch, "users", accepted)
 
 
 # --------------------------------------------------------------------------
@@ -228,21 +197,19 @@ def load_listing_submissions_into(t: Tables, as_of=None) -> DataFrame:
     """All or nothing: refuse the batch on any violation, else append every row.
 
     The violations of a refused batch are written to
-    ``_rejected/listing_violations``; the returned frame is then empty.  So it
-    is for a batch that was loaded or refused before, which adds nothing.
+    ``_rejected/listing_violations``; the returned frame is then empty.  The
+    same batch may be sent again, for example once a missing owner has an
+    account.  A batch that was loaded before adds nothing.
     """
     batch = batch_id(t.listing_submissions)
     subs = _dedupe(t.listing_submissions)
-    rows = _listing_rows(subs.limit(0), 1, as_of)
     if is_loaded(t, "listing_submissions", batch):
-        return rows
+        return _listing_rows(subs.limit(0), 1, as_of)
     violations = _materialize(listing_submission_violations(subs, t.users))
-    if not violations.isEmpty():
-        write_rejections(t, "listing_violations", batch, violations)
-    else:
-        rows = _append_listings(t, subs, batch, as_of)
-    mark_loaded(t, "listing_submissions", batch)
-    return rows
+    if violations.isEmpty():
+        return _append_listings(t, subs, batch, as_of)
+    write_rejections(t, "listing_violations", batch, violations)
+    return _listing_rows(subs.limit(0), 1, as_of)
 
 
 def load_valid_listings_into(t: Tables, as_of=None) -> DataFrame:
@@ -259,9 +226,7 @@ def load_valid_listings_into(t: Tables, as_of=None) -> DataFrame:
     broken = violations.groupBy("seq").agg(
         F.sort_array(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("rules"))
     write_rejections(t, "listing_submissions", batch, subs.join(broken, "seq"))
-    rows = _append_listings(t, subs.join(broken.select("seq"), "seq", "left_anti"), batch, as_of)
-    mark_loaded(t, "listing_submissions", batch)
-    return rows
+    return _append_listings(t, subs.join(broken.select("seq"), "seq", "left_anti"), batch, as_of)
 
 
 def load_inquiries_into(t: Tables, requests: DataFrame, as_of=None) -> DataFrame:
@@ -285,18 +250,14 @@ def load_inquiries_into(t: Tables, requests: DataFrame, as_of=None) -> DataFrame
         .unionByName(column_rule(check_domains(named, own), "domain")))
     if violations.isEmpty() and not is_loaded(t, "inquiries", batch):
         numbered = assign_ids(rows, "seq", "inquiry_id", next_id(t.inquiries, "inquiry_id"))
-        write_table(_materialize(numbered.select(*S.INQUIRIES.columns)), t.root, "inquiries", mode="append")
-        mark_loaded(t, "inquiries", batch)
+        append_once(t, "inquiries", batch, "inquiries", numbered.select(*S.INQUIRIES.columns))
     return violations
 
 
 def _append_listings(t: Tables, subs: DataFrame, batch: str, as_of) -> DataFrame:
-    """Append submissions to properties; ``_loaded/listing_submissions`` keeps their new ids."""
-    rows = _materialize(_listing_rows(subs, next_id(t.properties, "property_id"), as_of))
-    rows.select(F.lit(batch).alias("batch"), "seq", "property_id").write.mode("append") \
-        .parquet(f"{t.root}/_loaded/listing_submissions")
-    write_table(rows, t.root, "properties", mode="append")
-    return rows
+    """Append submissions to properties; returns them with their new ids."""
+    rows = _listing_rows(subs, next_id(t.properties, "property_id"), as_of)
+    return append_once(t, "listing_submissions", batch, "properties", rows)
 
 
 # --------------------------------------------------------------------------
@@ -352,9 +313,7 @@ def load_image_uploads_into(t: Tables) -> DataFrame:
     # Reasons are worked out against the stored photos, so they are written
     # before the accepted rows join them.
     write_rejections(t, "image_uploads", batch, rejected)
-    write_table(accepted, t.root, "property_images", mode="append")
-    mark_loaded(t, "image_uploads", batch)
-    return accepted
+    return append_once(t, "image_uploads", batch, "property_images", accepted)
 
 
 # --------------------------------------------------------------------------
