@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
-from kinnis.plans import generate, loads, market, quality, reports, seeding
+from kinnis.plans import accounts, generate, loads, market, quality, repair, reports, seeding
 from kinnis.session import checkpoint_root, scratch_dir
 from kinnis.sources import jdbc
 from kinnis.sources.tables import Tables, clone_tables, write_table
@@ -286,6 +286,16 @@ def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
     return loads.dedupe_favorites_into(t)
 
 
+def repair_database(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired copies of the five tables go to a fresh folder; returns every removed row's id and reason."""
+    return repair.repair_database_into(_t(spark, root), scratch_dir(spark, "repaired"))
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the tables with one account per person go to a fresh folder; returns the merged accounts."""
+    return accounts.merge_duplicate_accounts_into(_t(spark, root), scratch_dir(spark, "merged-accounts"))
+
+
 # Generation and table lifecycle ------------------------------------------------
 #
 # Seeding takes its sizes from the given tables (one candidate per stored row);

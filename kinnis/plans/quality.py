@@ -243,7 +243,7 @@ def check_domains(t, tables: Iterable[str] = DOMAIN_SOURCES) -> DataFrame:
     return _union(parts).distinct()
 
 
-def _identity_fails() -> Column:
+def identity_fails() -> Column:
     return (fold("username") == F.lit("")) & (fold("email") == F.lit(""))
 
 
@@ -252,7 +252,7 @@ def check_user_identity(t, include_batches: bool = True) -> DataFrame:
     sources = [("users", t.users)]
     if include_batches:
         sources.append(("user_signups", t.user_signups))
-    parts = [df.where(_identity_fails())
+    parts = [df.where(identity_fails())
              .select(F.lit(name).alias("source"), F.col(_row_id(name)).alias("row_id"))
              .distinct() for name, df in sources]
     return _union(parts)
