@@ -12,10 +12,23 @@ from kinnis.functions.text import to_hours
 from kinnis.plans import reports
 from kinnis.plans.quality import inquiry_has_contact
 from kinnis.sources.tables import Tables, read_log
-from kinnis.streaming.common import CATCH_UP, read_stream, start_batches
+from kinnis.streaming.common import CATCH_UP, Versions, read_stream, start_batches
 
 
 RESULT_BUCKETS = 64
+INQUIRY_COUNTS = "property_id bigint, inquiry_count bigint, last_inquiry_at timestamp_ntz"
+RECENT_INQUIRIES = "inquiry_id bigint, username string, address string, message string, inquiry_at timestamp_ntz"
+
+
+def inquiry_counts(spark: SparkSession, result: str) -> DataFrame:
+    """The running counts as of the last complete micro-batch."""
+    return Versions(spark, result, INQUIRY_COUNTS).current().drop("part")
+
+
+def newest_inquiries(spark: SparkSession, result: str) -> DataFrame:
+    """The newest inquiries as of the last complete micro-batch, newest first."""
+    return (Versions(spark, result, RECENT_INQUIRIES).current().drop("part")
+            .orderBy(F.col("inquiry_at").desc(), F.col("inquiry_id").asc()))
 
 
 def inquiry_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
@@ -28,33 +41,22 @@ def inquiry_counts_stream(spark: SparkSession, landing: str, result: str, checkp
     aggregated before the state update, so a listing holding a tenth of all
     inquiries costs one state row.  In update mode only the listings a
     micro-batch touched come out, with their new totals; they replace the old
-    rows in ``result``, which is partitioned by a hash bucket of the listing
-    so only touched buckets are rewritten.  A replayed micro-batch yields the
-    same totals, so rewriting is idempotent.
+    rows in ``result``, which is split by a hash of the listing so that only
+    touched parts get a new version.  A replayed micro-batch yields the same
+    totals.  Read the result with :func:`inquiry_counts`.
     """
     counts = (read_stream(spark, landing, "inquiries", max_files_per_trigger)
               .groupBy("property_id")
               .agg(F.count(F.lit(1)).alias("inquiry_count"),
                    F.max("inquiry_at").alias("last_inquiry_at")))
-    schema = ("property_id bigint, inquiry_count bigint, last_inquiry_at timestamp_ntz, "
-              "bucket int")
+    table = Versions(spark, result, INQUIRY_COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("property_id"),
-                                                    F.lit(buckets)).cast("int"))
-        updates = updates.checkpoint(eager=True)
-        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        # Appending zero rows creates the result folder on first use.
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("bucket") \
-            .parquet(result)
-        current = spark.read.schema(schema).parquet(result).where(F.col("bucket").isin(touched))
-        kept = current.join(updates.select("property_id"), "property_id", "left_anti")
-        merged = kept.unionByName(updates.select(*[c.split(" ")[0] for c in schema.split(", ")]))
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(result))
+        updates = batch.withColumn("part", F.pmod(F.xxhash64("property_id"), F.lit(buckets))).checkpoint(eager=True)
+        kept = (table.current(before=batch_id).join(updates.select("part").distinct(), "part", "left_semi")
+                .join(updates.select(F.col("property_id").alias("updated")),
+                      F.col("property_id").eqNullSafe(F.col("updated")), "left_anti"))
+        table.write(kept.unionByName(updates), batch_id)
 
     return (counts.writeStream.queryName("inquiry_counts").outputMode("update")
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -109,21 +111,20 @@ def recent_inquiries_stream(spark: SparkSession, landing: str, root: str, result
 
     Users and listings are fixed tables joined to each micro-batch; the
     state is just the current top ``k``, merged with each micro-batch's own
-    top ``k`` and rewritten, so replays cannot duplicate rows.
+    top ``k`` into a new version, so a replay repeats nothing and a stop loses
+    nothing.  Read the result with :func:`newest_inquiries`.
     """
     fixed = Tables(spark, root)
-    empty_top = ("inquiry_id bigint, username string, address string, message string, "
-                 "inquiry_at timestamp_ntz")
+    table = Versions(spark, result, RECENT_INQUIRIES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = SimpleNamespace(users=fixed.users, properties=fixed.properties,
                                  inquiries=batch)
         fresh = reports.recent_inquiries(tables, as_of=as_of, days=days, k=k)
-        current = read_log(spark, result, empty_top)
+        current = table.current(before=batch_id).drop("part")
         merged = current.unionByName(fresh).dropDuplicates(["inquiry_id"])
         top = merged.orderBy(F.col("inquiry_at").desc(), F.col("inquiry_id").asc()).limit(k)
-        top = top.checkpoint(eager=True)
-        top.write.mode("overwrite").parquet(result)
+        table.write(top.withColumn("part", F.lit(0).cast("bigint")), batch_id)
 
     stream = read_stream(spark, landing, "inquiries", max_files_per_trigger)
     return start_batches(stream, handle, checkpoint, "recent_inquiries", trigger)

@@ -105,3 +105,32 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CATCH_UP))
             .start())
+
+
+class Versions:
+    """A result table that micro-batches replace part by part without a moment at which rows are missing.
+
+    Each micro-batch writes the parts that it changes as a new version, and notes the
+    version once it is complete.  Readers take the newest noted version of every
+    part, so a stop during a write leaves the result as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.columns = [c.strip().split(" ")[0] for c in schema.split(", ")]
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Rows of the newest versions, with their ``part``; ``before`` leaves out that version and later ones."""
+        noted = read_log(self.spark, f"{self.path}/complete", "version bigint, part bigint")
+        if before is not None:
+            noted = noted.where(F.col("version") < before)
+        newest = noted.groupBy("part").agg(F.max("version").alias("version"))
+        rows = read_log(self.spark, f"{self.path}/rows", f"{self.schema}, version bigint, part bigint")
+        return rows.join(newest, ["version", "part"], "left_semi").select(*self.columns, "part")
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Replace the parts that ``rows`` (with its column ``part``) holds; a repeated version replaces itself."""
+        rows = rows.withColumn("version", F.lit(version).cast("bigint")).checkpoint(eager=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version", "part").parquet(f"{self.path}/rows"))
+        rows.select("version", "part").distinct().coalesce(1).write.mode("append").parquet(f"{self.path}/complete")

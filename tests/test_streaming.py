@@ -87,9 +87,8 @@ def test_inquiry_counts_and_recent_inquiries(spark, odd, tmp_path):
                                                     ckpt + "/r")])
     want = odd.inquiries.groupBy("property_id").agg(
         F.count(F.lit(1)).alias("inquiry_count"), F.max("inquiry_at").alias("last_inquiry_at"))
-    assert same(spark.read.parquet(counts).select(*want.columns), want)
-    got = [r.inquiry_id for r in spark.read.parquet(recent)
-           .orderBy(F.col("inquiry_at").desc(), "inquiry_id").collect()]
+    assert same(analytics.inquiry_counts(spark, counts).select(*want.columns), want)
+    got = [r.inquiry_id for r in analytics.newest_inquiries(spark, recent).collect()]
     assert got == [r.inquiry_id for r in reports.recent_inquiries(odd).collect()]
 
 
