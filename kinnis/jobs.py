@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kinnis import schema as S
-from kinnis.plans import accounts, generate, loads, market, quality, repair, reports, seeding
+from kinnis.plans import (
+    accounts, generate, key_index, loads, market, quality, repair, reports, seeding, similar_listings, valuation,
+)
 from kinnis.session import checkpoint_root, scratch_dir
 from kinnis.sources import jdbc
 from kinnis.sources.tables import Tables, clone_tables, write_table
@@ -286,6 +288,11 @@ def dedupe_favorites(spark: SparkSession, root: str) -> DataFrame:
     return loads.dedupe_favorites_into(t)
 
 
+def index_taken_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming rows whose unique keys stored rows hold, looked up in an index built in a fresh folder."""
+    return key_index.index_taken_keys(_t(spark, root), scratch_dir(spark, "key-index"))
+
+
 def repair_database(spark: SparkSession, root: str) -> DataFrame:
     """Repaired copies of the five tables go to a fresh folder; returns every removed row's id and reason."""
     return repair.repair_database_into(_t(spark, root), scratch_dir(spark, "repaired"))
@@ -396,6 +403,26 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return market.listing_price_changes(_t(spark, root))
 
 
+def monthly_market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and month: listings on the market and their median asking price."""
+    return market.monthly_market_index(_t(spark, root))
+
+
+def also_saved_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: the ten others most often saved by the same users."""
+    return similar_listings.also_saved_listings(_t(spark, root))
+
+
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per active listing: the five most similar homes already sold."""
+    return valuation.comparable_sales(_t(spark, root))
+
+
+def estimate_sale_prices(spark: SparkSession, root: str) -> DataFrame:
+    """What every listing would sell for, learned from other listings' sales."""
+    return valuation.estimate_sale_prices(_t(spark, root))
+
+
 def price_per_sqft_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Per city: asking price per square foot."""
     return reports.price_per_sqft_by_city(_t(spark, root))

@@ -54,6 +54,12 @@ def finish_loads(t: Tables) -> None:
         _note(t, "_batches", (plan["table_name"], plan["batch"]), LOADED)
 
 
+def planned_batches(t: Tables, name: str) -> DataFrame:
+    """Batches of ``name`` that are loaded or will be finished, as ``delivery``."""
+    log = read_log(t.spark, f"{t.root}/_planned", PLANNED)
+    return log.where(F.col("table_name") == name).select(F.col("batch").alias("delivery"))
+
+
 def append_once(t: Tables, name: str, batch: str, target: str, rows: DataFrame) -> DataFrame:
     """Append the accepted rows of a batch to ``target``; returns them as stored for the load."""
     path = f"{t.root}/_loads/{name}-{uuid.uuid4().hex}"

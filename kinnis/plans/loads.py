@@ -21,6 +21,7 @@ to any table or log, while a new file may number its rows from 1 again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ from kinnis.functions.text import as_of_literal, char_length, fold, norm_enum, \
     to_seconds
 from kinnis.operators.keys import assign_ids, drop_taken, first_per_key, first_wins, next_id, \
     stored_hits, taken_reason
-from kinnis.plans.batch_log import append_once, batch_id, is_loaded, write_rejections
-from kinnis.plans.quality import check_domains, check_foreign_keys, check_not_null, domain_rules
-from kinnis.sources.tables import Tables, write_table
+from kinnis.plans.batch_log import append_once, batch_id, finish_loads, is_loaded, planned_batches, write_rejections
+from kinnis.plans.quality import check_domains, check_foreign_keys, check_not_null, domain_rules, inquiry_has_contact
+from kinnis.sources.tables import Tables, read_log, write_table
 
 
 def _dedupe(df: DataFrame) -> DataFrame:
@@ -254,6 +255,53 @@ def load_inquiries_into(t: Tables, requests: DataFrame, as_of=None) -> DataFrame
     return violations
 
 
+INQUIRY_BATCHES = "delivery string, batch_start timestamp_ntz, batch string"
+
+
+def load_inquiry_batches_into(t: Tables, requests: DataFrame) -> DataFrame:
+    """Load many batches of contact requests, each all or nothing, in the order of ``batch_start``.
+
+    ``requests`` has ``seq`` (the order within a batch), ``batch_start`` and the columns
+    of ``inquiries`` except its key.  A request with an unknown user, listing or
+    agent, a value beyond its column's limit or no usable contact makes its batch
+    refused; the others are appended by one write, with ids that run on from batch
+    to batch.  Returns batch_start, status, row_count, bad_rows, first_id and last_id.
+    Batches that were loaded before are left out and add nothing; a refused one may
+    be sent again.  Its bad rows go to ``_rejected/inquiry_batches`` with their rules.
+    """
+    finish_loads(t)
+    spark, log = t.spark, f"{t.root}/_inquiry_batches"
+    content = F.bit_xor(F.xxhash64(*requests.columns)).cast("string")
+    arrived = requests.groupBy("batch_start").agg(F.count(F.lit(1)).alias("row_count"),
+                                                  F.concat_ws("-", content, F.count(F.lit(1))).alias("batch"))
+    # A delivery counts from the moment its append is planned, see kinnis.plans.batch_log.
+    done = read_log(spark, log, INQUIRY_BATCHES).join(planned_batches(t, "inquiry_batches"), "delivery", "left_semi")
+    batches = _materialize(arrived.join(done, ["batch_start", "batch"], "left_anti"))
+    rows = _materialize(requests.join(batches.select("batch_start"), "batch_start", "left_semi"))
+
+    named = {"users": t.users, "properties": t.properties, "inquiries": rows.withColumn("inquiry_id", F.col("seq"))}
+    broken = _materialize(
+        check_foreign_keys(named, ["inquiries"]).select("row_id", F.col("constraint_name").alias("rule"))
+        .unionByName(check_domains(named, ["inquiries"]).select("row_id", F.concat(F.lit("domain:"), "column_name").alias("rule")))
+        .unionByName(rows.where(~inquiry_has_contact()).select(F.col("seq").alias("row_id"), F.lit("no_contact").alias("rule")))
+        .groupBy(F.col("row_id").alias("seq")).agg(F.sort_array(F.collect_set("rule")).alias("rules")))
+    bad = _materialize(rows.join(broken, "seq"))
+    write_rejections(t, "inquiry_batches", "refused", bad)
+    refused = bad.groupBy("batch_start").agg(F.count(F.lit(1)).alias("bad_rows"))
+    batches = batches.join(refused, "batch_start", "left")
+    accepted = batches.where("bad_rows is null")
+
+    delivery = uuid.uuid4().hex
+    numbered = assign_ids(rows.join(accepted.select("batch_start"), "batch_start", "left_semi"),
+                          ["batch_start", "seq"], "inquiry_id", next_id(t.inquiries, "inquiry_id"))
+    accepted.select(F.lit(delivery).alias("delivery"), "batch_start", "batch").write.mode("append").parquet(log)
+    loaded = append_once(t, "inquiry_batches", delivery, "inquiries", numbered.select("batch_start", *S.INQUIRIES.columns))
+    ids = loaded.groupBy("batch_start").agg(F.min("inquiry_id").alias("first_id"), F.max("inquiry_id").alias("last_id"))
+    return batches.join(ids, "batch_start", "left").select(
+        "batch_start", F.when(F.col("bad_rows").isNull(), "loaded").otherwise("refused").alias("status"), "row_count",
+        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"), "first_id", "last_id")
+
+
 def _append_listings(t: Tables, subs: DataFrame, batch: str, as_of) -> DataFrame:
     """Append submissions to properties; returns them with their new ids."""
     rows = _listing_rows(subs, next_id(t.properties, "property_id"), as_of)

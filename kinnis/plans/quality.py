@@ -74,33 +74,29 @@ UNIQUE_KEYS = {
 }
 
 
-def _unique_key_rows(t) -> DataFrame:
-    """(constraint_name, row_id, a, b, s) for every row and unique key with no null part.
+def unique_key_rows(rows: DataFrame, name: str, id_col: str | None = None) -> DataFrame:
+    """(constraint_name, row_id, a, b, s) for every row and unique key of table ``name`` with no null part.
 
-    Each table is scanned once for all of its keys: one struct per key is
-    exploded.
+    The rows are scanned once for all keys: one struct per key is exploded.
     """
-    by_table: dict[str, list] = {}
-    for constraint, (name, parts) in UNIQUE_KEYS.items():
+    structs = []
+    for constraint, (table, parts) in UNIQUE_KEYS.items():
+        if table != name:
+            continue
         a, b, text = parts()
-        present = [p for p in (a, b, text) if p is not None]
         complete = F.lit(True)
-        for p in present:
-            complete = complete & p.isNotNull()
-        by_table.setdefault(name, []).append(F.struct(
+        for p in (a, b, text):
+            if p is not None:
+                complete = complete & p.isNotNull()
+        structs.append(F.struct(
             F.lit(constraint).alias("constraint_name"),
             (a if a is not None else F.lit(None)).cast("bigint").alias("a"),
             (b if b is not None else F.lit(None)).cast("bigint").alias("b"),
             (text if text is not None else F.lit(None)).cast("string").alias("s"),
             complete.alias("complete")))
-    frames = []
-    for name, structs in by_table.items():
-        frames.append(t[name].select(F.col(_row_id(name)).alias("row_id"),
-                                     F.explode(F.array(*structs)).alias("k"))
-                      .where("k.complete")
-                      .select(F.col("k.constraint_name").alias("constraint_name"), "row_id",
-                              "k.a", "k.b", "k.s"))
-    return _union(frames)
+    return (rows.select(F.col(id_col or _row_id(name)).alias("row_id"), F.explode(F.array(*structs)).alias("k"))
+            .where("k.complete")
+            .select(F.col("k.constraint_name").alias("constraint_name"), "row_id", "k.a", "k.b", "k.s"))
 
 
 def check_unique_keys(t) -> DataFrame:
@@ -110,7 +106,7 @@ def check_unique_keys(t) -> DataFrame:
     shuffle); only key values held by more than one row are joined back to
     their rows, with null-safe equality on the unused key parts.
     """
-    keyed = _unique_key_rows(t)
+    keyed = _union([unique_key_rows(t[name], name) for name in dict.fromkeys(table for table, _ in UNIQUE_KEYS.values())])
     cols = ["constraint_name", "a", "b", "s"]
     groups = (keyed.groupBy(*cols)
               .agg(F.min("row_id").alias("kept_id"), F.count(F.lit(1)).alias("__n"))

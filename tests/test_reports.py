@@ -17,7 +17,8 @@ REPORTS = ["cheapest_listings", "listings_per_owner", "popular_cities", "favorit
            "top_favorited_listings", "city_price_summary", "owner_status_breakdown",
            "users_in_name_order", "table_key_bounds", "scan_properties",
            "price_per_sqft_by_city", "stale_active_listings", "agent_weekly_load",
-           "favorite_to_inquiry_conversion", "listing_search", "agent_response_times"]
+           "favorite_to_inquiry_conversion", "listing_search", "agent_response_times",
+           "monthly_market_index", "also_saved_listings", "comparable_sales"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
