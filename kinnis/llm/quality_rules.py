@@ -54,10 +54,10 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def line_fails(line: str, words: list[str], rules: Rules) -> bool:
+def line_fails(line: str, words: list[bytes], rules: Rules) -> bool:
     """Whether a line is decoration, navigation or boilerplate."""
     if any(c in line for c in SYMBOLS) or "!!" in line:
-        decorated = sum(w[-1] in SYMBOLS or w.endswith("!!") for w in words)
+        decorated = sum(w[-1] in SYMBOLS.encode() or w.endswith(b"!!") for w in words)
         if decorated > rules.max_decorated * len(words):
             return True
     if sum(map(line.count, SEPARATORS)) >= rules.min_separators:
@@ -75,7 +75,7 @@ def judge(text: str | None, rules: Rules = Rules(), with_text: bool = True) -> t
     seen: set[str] = set()
     good, duplicates, removed, lost = [], 0, 0, 0
     for line in text.split("\n"):
-        parts = line.split()
+        parts = line.encode("utf-8", "replace").split()
         if parts:
             again = line in seen
             duplicates += again

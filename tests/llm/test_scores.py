@@ -144,6 +144,11 @@ def brute_repeats(words):
     return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)})
 
 
+def test_only_ascii_spaces_part_words():
+    text = "\u00a0\n\u00a0\na\u2003b\x1cc\n \t\n \t"
+    assert quality_rules.judge(text)[:4] == (3, 7, 0, 1)
+
+
 def test_repeated_words_match_brute_force():
     rng = random.Random(3)
     for _ in range(200):
