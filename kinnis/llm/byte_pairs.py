@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts handled together hold about this many characters.
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 23
 # Stand for the start of a text, and for a space that follows white space.
 HEAD, INNER = "\1", "\0"
 # Parts that surely hold nothing but letters, whatever the version of Unicode.
@@ -44,8 +44,10 @@ SPACE_AFTER_SPACE = re.compile(r"(?<=\s) ")
 # Matches of more bytes get a tree of their own.
 LONGEST_ROW = 64
 # Leaves of all trees that are merged side by side.
-LEAVES = 1 << 21
+LEAVES = 1 << 18
 NONE = 1 << 40
+# About how much a worker returns at a time.
+PIECE_BYTES = 1 << 22
 
 
 def rank_path(name: str, folder: str | None = None) -> str:
@@ -53,16 +55,18 @@ def rank_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file with their ranks, which are their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class RankEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids by the ranks of a file."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks = read_ranks(path)
         self.split = regex.compile(PATTERN).findall
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         # Every way to join two tokens to a third, sorted by the two.
         joins = sorted((self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
@@ -223,9 +227,6 @@ class RankEncoder:
             yield next(rest) if i in whole else b"".join(
                 map(of_part.__getitem__, used[edges[i]:edges[i + 1]].tolist()))
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-
 
 @cache
 def rank_encoder(path: str) -> RankEncoder:
@@ -233,23 +234,53 @@ def rank_encoder(path: str) -> RankEncoder:
     return RankEncoder(path)
 
 
+@cache
+def tokens_by_id(path: str) -> list[bytes]:
+    """The bytes of every id of a rank file, one list per worker process."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def in_pieces(results: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Results of many rows as frames of a few megabytes each."""
+    held, size = [], 0
+    for row in results:
+        held.append(row)
+        size += sum(map(len, row))
+        if size >= PIECE_BYTES:
+            yield pd.DataFrame(held, columns=["ids", "decoded"])
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=["ids", "decoded"])
+
+
+def decode(ids: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(text: Column | str, path: str) -> Column:
-    """Ids of each text as little-endian unsigned 32-bit integers."""
+    """The ``ids`` of each text as little-endian unsigned 32-bit integers, and the bytes they are ``decoded`` to.
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Both come from one pass through the Python workers.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series(list(rank_encoder(path).encode_all(texts)), dtype=object)
+            tokens = tokens_by_id(path)
+            yield from in_pieces((ids, decode(ids, tokens)) for ids in rank_encoder(path).encode_all(texts))
 
     return encoded(text)
 
 
-def decode(ids: Column | str, path: str) -> Column:
+def decode_ids(ids: Column | str, path: str) -> Column:
     """The bytes that the ids of each row stand for."""
-
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series(list(map(rank_encoder(path).decode, rows)), dtype=object)
+    def decoded(rows: pd.Series) -> pd.Series:
+        tokens = tokens_by_id(path)
+        return pd.Series([decode(row, tokens) for row in rows], dtype=object)
 
     return decoded(ids)

@@ -100,7 +100,6 @@ def training_chats(spark: SparkSession, root: str) -> DataFrame:
 def rank_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Checksums of every document's byte-pair ids, and of the bytes that the ids are decoded to."""
     path = byte_pairs.rank_path("byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.encode("text", path).alias("ids"))
-    return (encoded.withColumn("decoded", byte_pairs.decode("ids", path))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (_table(spark, root, "documents").select("doc_id", byte_pairs.encode("text", path).alias("found"))
+            .select("doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256")))

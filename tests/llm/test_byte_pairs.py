@@ -43,11 +43,13 @@ def test_every_character_is_split_alike(encoder, reference):
     assert [ids(x) for x in encoder.encode_all(texts)] == [reference.encode_ordinary(t) for t in texts]
 
 
-def test_ids_are_decoded_to_the_text(spark, path, odd_documents):
-    rows = (odd_documents.select("doc_id", "text", byte_pairs.encode("text", path).alias("ids"))
-            .withColumn("decoded", byte_pairs.decode("ids", path).cast("string")))
+def test_ids_are_decoded_to_the_text(path, odd_documents):
+    rows = (odd_documents.select("doc_id", "text", byte_pairs.encode("text", path).alias("found"))
+            .select("text", "found.ids", F.col("found.decoded").cast("string").alias("decoded"),
+                    byte_pairs.decode_ids("found.ids", path).cast("string").alias("again")))
     assert rows.count() == odd_documents.count()
     assert rows.where(F.col("decoded") != F.coalesce("text", F.lit(""))).isEmpty()
+    assert rows.where("decoded <> again").isEmpty()
     assert rows.where("text is null").first()["ids"] == b""
 
 
