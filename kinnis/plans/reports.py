@@ -428,7 +428,9 @@ def labelled_reports(t, out_root: str) -> DataFrame:
         (df.withColumn("position", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).cast("bigint"))
          .write.parquet(path))
         rows = t.spark.read.parquet(path)
-        text = [F.struct(F.lit(c).alias("label"), rows[f"`{c}`"].cast("string").alias("value")) for c in df.columns]
+        shown = lambda c, kind: (F.date_format(rows[f"`{c}`"], "yyyy-MM-dd HH:mm:ss") if kind == "timestamp_ntz"
+                                 else rows[f"`{c}`"].cast("string"))
+        text = [F.struct(F.lit(c).alias("label"), shown(c, kind).alias("value")) for c, kind in df.dtypes]
         part = rows.select(F.lit(name).alias("report"), "position", F.inline(F.array(*text)))
         cells = part if cells is None else cells.unionByName(part)
     return cells
