@@ -1,25 +1,23 @@
 """Similarity join of texts on word shingles through a token-group matrix.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
-threshold.  The join runs in four steps:
+threshold.  The join runs in five steps:
 
 1. Texts with equal sets are merged into classes; one text stands for each.
-2. Each set is cut into parts by hash, as many as similar sets may differ in
-   shingles and a few more, so two linked sets always agree on whole parts.  Texts that
-   agree on a part are compared with one leader, unless they agree on fewer parts
-   than linked texts must; what links forms the groups.
-3. A text that met a group without joining it is compared with the group's
-   centre, and then queries the group.  The group's union of shingles bounds the
-   overlap with any of its members and so their sizes; only groups whose bound
-   reaches the threshold are opened, and only members of such sizes are compared.
-4. Texts that agree on a part with a text of another group after all that are
-   compared with each other.  Parity sketches, from which the number of shingles
-   that differ is never overrated, pick the pairs whose texts are read.
+2. Near copies form groups: each text is compared with the text that leads most
+   of its MinHash bands, and groups that met are compared through one pair.
+3. Each set is sorted from rare to common shingles.  Two linked sets share one
+   of their first ``n - ceil(t * n) + 1``, so only those are indexed.  A text
+   that shares one with a larger group asks that group.
+4. The asked group's centre is compared first.  If it differs too much, the
+   token-group matrix bounds what the text can share with any member; only
+   groups whose bound reaches the threshold are opened, and only members of
+   fitting sizes are compared.
 5. Connected components over all links.
 
-Long passages that many texts share do not attract comparisons: a part agrees
-only if nothing else falls into it.  A group of near copies costs a comparison
-per text, not per pair.
+Steps 1 and 2 only save work, and a link between two groups is never lost.  A
+group of near copies costs a comparison per text, not per pair, and passages
+that many texts share are too common to be indexed.
 
 Defined results: a text without words has an empty set and links with nothing.
 A text of fewer words than a shingle holds is one shingle.  Repeated rows link
@@ -30,258 +28,161 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinnis.llm.common import materialize
 from kinnis.llm.components import components
-from kinnis.llm.shingles import mixed, overlap, shingle_set
+from kinnis.llm.shingles import MULTIPLIER, mixed, overlap, shingle_set
 
-SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, "
-        "size_class int, marks binary, marks_below binary")
-# Texts under one part are dealt out in blocks of about this many.
-BLOCK = 2048
+SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, "
+        "block int, counts binary")
+BANDS, BAND_ROWS = 8, 4
+# Shingles are counted in this many slots by hash, which are stored in blocks.
+SLOT_BITS, BLOCK_SLOTS = 22, 1 << 16
+# Hashes that a task gathers before it counts them.
+COUNTED_TOGETHER = 1 << 22
 
 
-@cache
-def parts_of_class(size_class: int, threshold: Fraction) -> tuple[int, int]:
-    """Parts for pairs whose smaller set is in a size class, and how many of them surely agree.
-
-    Class ``c`` holds the sizes from ``t**-c`` up to ``t**-(c + 1)``, so a
-    linked pair lies in one class or in two neighbouring ones.
-    """
-    low = int(threshold ** -(size_class + 1))
-    high = int(low / threshold)
-    differ = int((1 - threshold) / (1 + threshold) * (low + high))
-    spare = differ // 10 + 1
-    return differ + 1 + spare, spare
-
-
-def size_class(n: int, threshold: Fraction) -> int:
-    c = max(int(np.log(n) / -np.log(float(threshold))) - 1, 0)
-    while threshold ** -(c + 1) <= n:
-        c += 1
-    return c
-
-
-def part_sums(found: np.ndarray, c: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of the shingles in each part that class ``c`` cuts a set into."""
-    count, _ = parts_of_class(c, threshold)
-    part = (((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-    sums = np.zeros(count, np.uint64)
-    sums[part[first]] = np.add.reduceat(mixed(found), first)
-    return mixed(sums + mixed(np.arange(count, dtype=np.uint64) + np.uint64((c << 32) + 1))), \
-        np.bincount(part, minlength=count)
-
-
-def part_keys(found: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of a set's parts; two sets that link have at least one in common."""
-    own = size_class(len(found), threshold)
-    keys = []
-    for c in {own, max(own - 1, 0)}:
-        sums, sizes = part_sums(found, c, threshold)
-        # Parts of one shingle say little, and empty ones nothing.  More than
-        # ``spare`` parts of a linked pair agree, so they can be left out
-        # when the set has no more of them than that.
-        spare = parts_of_class(c, threshold)[1]
-        least = next(n for n in (2, 1, 0) if n == 0 or (sizes < n).sum() <= spare)
-        keys.append(sums[sizes >= least])
-    return np.concatenate(keys)
-
-
-def part_marks(found: np.ndarray, threshold: Fraction) -> tuple[int, bytes, bytes]:
-    """A set's size class and one byte per part, cut for its own class and for the one below."""
+def band_keys(found: np.ndarray) -> np.ndarray:
+    """One key per band of MinHash values; similar sets agree on most keys."""
     if not len(found):
-        return -1, b"", b""
-    own = size_class(len(found), threshold)
-    return own, *((part_sums(found, c, threshold)[0] >> np.uint64(56)).astype(np.uint8).tobytes()
-                  for c in (own, max(own - 1, 0)))
+        return np.zeros(0, np.int64)
+    odd = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.array([(found * m).min() for m in odd]).reshape(BANDS, BAND_ROWS)
+    key = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for row in range(BAND_ROWS):
+        key = mixed(key * MULTIPLIER + least[:, row])
+    return key.view(np.int64)
 
 
-def shingle_classes(documents: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Per document the size of its set and ``first``, the smallest id with the same set; and its marks."""
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow column of number lists."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *arrays]))
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            sums = np.array([(s.sum(), mixed(s).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "digest_a": sums[:, 0], "digest_b": sums[:, 1]}).join(pd.DataFrame(
-                [part_marks(s, threshold) for s in sets], columns=["size_class", "marks", "marks_below"]))
 
-    sets = materialize(documents.select("doc_id", "text").mapInPandas(digest, SETS), "shingle-sets")
-    key = ["n_shingles", "digest_a", "digest_b"]
-    shared = materialize(sets.where("n_shingles > 0").groupBy(*key)
-                         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-                         .where("copies > 1").drop("copies"), "shingle-classes")
-    classes = materialize(sets.select("doc_id", *key).join(shared, key, "left")
-                          .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "classes")
-    return classes, sets.select("doc_id", "size_class", "marks", "marks_below")
+def slots_of(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def possible_links(pairs: DataFrame, marks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that agree on as many parts as linked texts must; no link is lost."""
+def shingle_sets(documents: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+    """Size, digests and band keys of every text's set, and how common each slot of hashes is.
 
-    def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for a, b, in_a, in_b, below_a, below_b in zip(*(batch[c] for c in columns)):
-                left, right = (in_a if a <= b else below_a), (in_b if b <= a else below_b)
-                keep.append(abs(a - b) <= 1 and int((np.frombuffer(left, np.uint8) == np.frombuffer(right, np.uint8))
-                                                    .sum()) > parts_of_class(min(a, b), threshold)[1])
-            yield batch.loc[keep, ["a", "b", "shared"]]
-
-    columns = [f"{c}_{side}" for c in ("size_class", "marks", "marks_below") for side in "ab"]
-    of = lambda side: marks.select(F.col("doc_id").alias(side), *[
-        F.col(c).alias(f"{c}_{side}") for c in ("size_class", "marks", "marks_below")])
-    return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(filtered, "a long, b long, shared long")
-
-
-def leaders(key: np.ndarray, doc: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """Pairs of each document and the smallest one under the same key, and one document per key."""
-    order = np.lexsort((doc, key))
-    key, doc = key[order], doc[order]
-    new = np.ones(len(key), bool)
-    new[1:] = key[1:] != key[:-1]
-    at = np.flatnonzero(new)
-    leader = np.repeat(doc[at], np.diff(np.append(at, len(key))))
-    apart = doc != leader
-    pairs = (pd.DataFrame({"doc": doc[apart], "leader": leader[apart]})
-             .groupby(["doc", "leader"]).size().reset_index(name="shared"))
-    return pairs, key[at], doc[at]
-
-
-def candidates(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Columns doc, leader and shared: documents that agree on parts with an earlier one.
-
-    Each task first settles the documents it has read among themselves, so a
-    part that very many documents share reaches the shuffle once per task.
+    The second result has a fixed size.  It only orders shingles, so that slots
+    shared by several of them cost time and no links.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, size = np.zeros(1 << SLOT_BITS, np.uint32), [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            digests, bands = np.zeros((3, len(batch)), np.uint64), []
+            for i, text in enumerate(batch["text"].to_pylist()):
                 found = shingle_set(text, words)
-                if len(found):
-                    keys.append(part_keys(found, threshold))
-                    docs.append(np.full(len(keys[-1]), doc))
-        pairs, key, doc = leaders(np.concatenate(keys).view(np.int64), np.concatenate(docs))
-        yield pairs.assign(key=0)[["key", "doc", "leader", "shared"]]
-        for i in range(0, len(key), 1 << 16):
-            yield pd.DataFrame({"key": key[i:i + (1 << 16)], "doc": doc[i:i + (1 << 16)], "leader": -1, "shared": 0})
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                digests[:, i] = len(found), found.sum(), mixed(found).sum()
+                bands.append(band_keys(found))
+                waiting.append(slots_of(found).astype(np.int32))
+                size += len(found)
+                if size >= COUNTED_TOGETHER:
+                    counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+                    waiting, size = [], 0
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, digests.view(np.int64)), lists(bands),
+                 pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], columns)
+        if size:
+            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+        if counts.any():
+            blocks = np.minimum(counts, 65535).astype("<u2").reshape(-1, BLOCK_SLOTS)
+            none = pa.nulls(len(blocks), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [none, none, none, none, pa.nulls(len(blocks), pa.list_(pa.int64())),
+                 pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])], columns)
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            done = batch["leader"].to_numpy() >= 0
-            yield batch.loc[done, ["doc", "leader", "shared"]]
-            keys.append(batch["key"].to_numpy()[~done])
-            docs.append(batch["doc"].to_numpy()[~done])
-        yield leaders(np.concatenate(keys), np.concatenate(docs))[0]
+            for block, counts in zip(batch["block"], batch["counts"]):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        for block, counts in sums.items():
+            # Steps of a thousandth of a doubling are fine enough to order by.
+            rank = (np.log2(counts + 1.0) * 1000).astype("<u2")
+            yield pd.DataFrame({"block": [block], "counts": [rank.tobytes()]})
+
+    columns = [c.split()[0] for c in SETS.split(", ")]
+    stored = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, SETS), "shingle-sets")
+    common = np.zeros(1 << SLOT_BITS, "<u2").reshape(-1, BLOCK_SLOTS)
+    for row in (stored.where("block is not null").select("block", "counts").repartition("block")
+                .mapInPandas(total, "block int, counts binary").collect()):
+        common[row["block"]] = np.frombuffer(row["counts"], "<u2")
+    return stored.where("block is null").drop("block", "counts"), common.reshape(-1)
+
+
+def shingle_classes(sets: DataFrame) -> DataFrame:
+    """Per document the size of its set and ``first``, the smallest id with the same set."""
+    key = ["n_shingles", "digest_a", "digest_b"]
+    shared = (sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+              .where("copies > 1").drop("copies"))
+    return materialize(sets.join(shared, key, "left")
+                       .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"),
+                               F.when(F.coalesce("first", "doc_id") == F.col("doc_id"), F.col("bands")).alias("bands")),
+                       "classes")
 
-    parts = documents.select("doc_id", "text").mapInPandas(read, "key long, doc long, leader long, shared long")
-    # Pairs that are settled already carry no key; they spread by document.
-    spread = F.when(F.col("leader") < 0, F.col("key")).otherwise(F.xxhash64("doc"))
-    return (parts.repartition(spread).mapInPandas(settle, "doc long, leader long, shared long")
-            .groupBy("doc", "leader").agg(F.sum("shared").alias("shared")))
 
+def band_leaders(classes: DataFrame) -> DataFrame:
+    """Per text ``a`` the smallest ids under its bands, and as ``b`` the one that leads most of them."""
+    bands = classes.where("bands is not null").select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("a").alias("leader"), F.max("a").alias("last")).where("leader < last")
+    return materialize(bands.join(leaders, "band").where("a <> leader")
+                       .groupBy("a").agg(F.mode("leader", True).alias("b"), F.collect_set("leader").alias("leaders")),
+                       "band-leaders")
 
-def parity_sketch(found: np.ndarray) -> tuple[bytes, bytes]:
-    """Parities of a set's shingles over four to eight bits per shingle, and over half as many.
 
-    Each shingle in only one of two sets turns one bit, so no more bits differ
-    than shingles do.
-    """
-    bits = 1 << max(int(4 * len(found) - 1).bit_length(), 7)
-    odd = np.bincount((mixed(found) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd).tobytes(), np.packbits(odd[:bits // 2] ^ odd[bits // 2:]).tobytes()
-
-
-def near_pairs(doc: np.ndarray, group: np.ndarray, side: np.ndarray, size: np.ndarray, sketch: list[bytes],
-               half: list[bytes], threshold: Fraction, across: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs from different groups (and sides, if ``across``) whose sketches allow a link."""
-    width, found = np.array([len(s) for s in sketch]), [(doc[:0], doc[:0])]
-    for w in np.unique(width):
-        small = np.flatnonzero(width == w)
-        large = np.flatnonzero(width == 2 * w)
-        own = np.frombuffer(b"".join([sketch[i] for i in small]), np.uint64).reshape(len(small), w // 8)
-        rest = np.frombuffer(b"".join([half[i] for i in large]), np.uint64).reshape(len(large), w // 8)
-        other, bits = np.concatenate([small, large]), np.concatenate([own, rest])
-        for n, i in enumerate(small):
-            j = other[n + 1:]
-            fits = group[j] != group[i]
-            if across:
-                fits &= side[j] != side[i]
-            at = np.flatnonzero(fits)
-            differ = np.bitwise_count(bits[n + 1:][at] ^ own[n]).sum(axis=1, dtype=np.int64)
-            t = threshold
-            near = j[at[differ * (t.denominator + t.numerator)
-                        <= (size[j[at]] + size[i]) * (t.denominator - t.numerator)]]
-            found.append((np.full(len(near), doc[i]), doc[near]))
-    return tuple(np.concatenate(ends) for ends in zip(*found))
-
-
-def apart_under_parts(documents: DataFrame, groups: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Pairs ``a``, ``b`` from different groups that agree on a part and may link; no link is lost.
-
-    ``documents`` are those of ``groups``.  The texts under a part are dealt out in blocks, and
-    each pair of blocks is compared by itself, so a part of many texts spreads over many tasks.
-    """
+def rare_shingles(documents: DataFrame, common: np.ndarray, words: int, threshold: Fraction) -> DataFrame:
+    """The rarest shingles of each set, so many that linked sets have one in common."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                yield pd.DataFrame({"key": np.unique(part_keys(shingle_set(text, words), threshold)).view(np.int64),
-                                    "id": doc})
+            ids, sizes, tokens = [], [], []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                found = shingle_set(text, words)
+                n = len(found)
+                # A smaller set links with equal ones only.
+                if n and n >= threshold * (n + 1):
+                    token = (common[slots_of(found)].astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16))
+                    kept = n - -(-n * threshold.numerator // threshold.denominator) + 1
+                    ids.append(doc)
+                    sizes.append(n)
+                    tokens.append(np.partition(token, kept - 1)[:kept].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists(tokens)], ["id", "n", "tokens"])
 
-    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "size": [len(s) for s in sets]}).join(
-                pd.DataFrame([parity_sketch(s) for s in sets], columns=["sketch", "half"]))
+    return materialize(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+                       .mapInArrow(read, "id long, n long, tokens array<long>"), "rare-shingles")
 
-    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cell = ["key", "low", "high"]
-        open_cell = None
-        for batch in batches:
-            batch = batch if open_cell is None else pd.concat([open_cell, batch], ignore_index=True)
-            last = (batch[cell] == batch[cell].iloc[-1]).all(axis=1)
-            yield from pairs_of(batch[~last], cell)
-            open_cell = batch[last]
-        if open_cell is not None:
-            yield from pairs_of(open_cell, cell)
-
-    def pairs_of(rows: pd.DataFrame, cell: list[str]) -> Iterator[pd.DataFrame]:
-        for (_, low, high), part in rows.groupby(cell, sort=False):
-            a, b = near_pairs(*(part[c].to_numpy() for c in ("id", "component", "side", "size")),
-                              part["sketch"].tolist(), part["half"].tolist(), threshold, low != high)
-            yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    keys = materialize(documents.select("doc_id", "text").mapInPandas(read, "key long, id long")
-                       .join(groups, "id"), "part-keys")
-    mixed_keys = (keys.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                          F.count("*").alias("n"))
-                  .where("least <> most").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    rows = materialize(keys.join(mixed_keys, "key"), "mixed-parts")
-    used = documents.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sketches = materialize(used.select("doc_id", "text").mapInPandas(
-        sketched, "id long, size long, sketch binary, half binary"), "sketches")
-    side = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    cells = (rows.withColumn("side", side)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-                     "side", "id", "component").join(sketches, "id"))
-    return (cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInPandas(paired, "a long, b long").distinct())
-
-
-def compare(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+
+def asked_groups(rare: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Texts ``a`` with each other ``component`` that may hold a similar text.
+
+    Of two groups that share a rare shingle, the texts of the smaller one ask.
+    """
+    keys = rare.join(groups, "id").select(F.explode("tokens").alias("token"), "id", "n", "component", "members")
+    several = (keys.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("token"))
+    shared = materialize(keys.join(several, "token"), "shared-shingles")
+    asked = shared.groupBy("token", "component", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    asked = asked.toDF("token", "other", "other_members", "least", "most")
+    fits = ((F.col("n") * threshold.numerator <= F.col("most") * threshold.denominator)
+            & (F.col("least") * threshold.numerator <= F.col("n") * threshold.denominator))
+    return materialize(shared.join(asked, "token")
+                       .where((F.struct("members", "component") < F.struct("other_members", "other")) & fits)
+                       .select(F.col("id").alias("a"), F.col("other").alias("component")).distinct(), "group-queries")
+
+
+def compare(pairs: DataFrame, documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets reach the threshold."""
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -297,7 +198,10 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction)
                             >= threshold.numerator * (len(own) + len(found) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    def text(side: str) -> DataFrame:
+        used = documents.join(pairs.select(F.col(side).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        return used.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+
     return materialize(pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b")
                        .mapInPandas(linked, "a long, b long"), "similar-pairs")
 
@@ -343,75 +247,56 @@ def similarity_join(documents: DataFrame, words: int = 5, threshold: str = "0.8"
     least ``threshold``.
     """
     limit = Fraction(threshold)
-    classes, marks = shingle_classes(documents, words, limit)
-    first = lambda side: classes.select(F.col("doc_id").alias(side), F.col("first").alias(f"{side}_first"))
-    met = materialize(candidates(documents, words, limit), "candidates")
-    agree = materialize(met.join(first("doc"), "doc").join(first("leader"), "leader")
-                        .select(F.greatest("doc_first", "leader_first").alias("a"),
-                                F.least("doc_first", "leader_first").alias("b"), "shared")
-                        .where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "agreeing-pairs")
-    pairs = materialize(possible_links(agree, marks, limit), "candidate-pairs")
-    involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
-    texts = materialize(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "candidate-texts")
-
-    # Every text joins the group of the leader that it shares most parts with;
-    # then it is compared with the likeliest member of each other group it met.
-    likeliest = F.max_by("b", F.struct("shared", "b")).alias("b")
-    links = compare(pairs.groupBy("a").agg(likeliest), texts, words, limit)
-    met_groups = _across(pairs, _groups(links, involved))
-    links = links.unionByName(compare(met_groups.groupBy("a", "b_group").agg(likeliest), texts, words, limit))
-
-    # Then with the text that most others of the group are linked with, which is
-    # close to what the group has in common.
-    groups = _groups(links, involved)
+    sets, common = shingle_sets(documents, words)
+    classes = shingle_classes(sets)
+    firsts = classes.where("doc_id = first and n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles")
+
+    met = band_leaders(classes)
+    links = compare(met.select("a", "b"), documents, words, limit)
+    groups = grouped(firsts, links)
+    apart = across(met.select("a", F.explode("leaders").alias("b")), groups)
+    pair = apart.groupBy("a_group", "b_group").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+    links = links.unionByName(compare(materialize(pair, "group-pairs"), documents, words, limit))
+
+    groups = grouped(firsts, links)
+    queries = asked_groups(rare_shingles(documents, common, words, limit), groups, limit)
+    # The text that most others of a group are linked with is close to what the group has in common.
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    centres = materialize(groups.join(degree, "id").groupBy("component")
-                          .agg(F.max_by("id", F.struct("degree", "id")).alias("centre")), "centres")
-    central = (_queries(_across(pairs, groups)).join(centres, "component")
-               .select("a", F.col("centre").alias("b"), F.lit(0).alias("shared")))
-    links = links.unionByName(compare(possible_links(central, marks, limit), texts, words, limit))
-
-    # What still lies apart after that queries the other group as a whole.  A
-    # group of one text needs no query: the text itself was compared just now.
-    groups = _groups(links, involved)
-    larger = materialize(groups.groupBy("component").agg(F.count("*").alias("size")).where("size > 1"), "group-sizes")
-    queries = materialize(_queries(_across(pairs, groups)).join(larger, "component", "left_semi"), "group-queries")
-    opened = materialize(qualifying_groups(queries, groups, texts, words, limit), "open-groups")
-    members = groups.join(classes.select(F.col("doc_id").alias("id"), "n_shingles").distinct(), "id")
-    inside = (opened.join(members, "component")
+    centres = (groups.join(degree, "id", "left").groupBy("component")
+               .agg(F.max_by("id", F.struct(F.coalesce("degree", F.lit(0)), "id")).alias("b")))
+    central = materialize(queries.join(centres, "component").select("a", "b", "component"), "central-pairs")
+    links = links.unionByName(compare(central, documents, words, limit))
+
+    # A group of one text needs no further query: the text itself was compared just now.
+    merged = grouped(firsts, links)
+    larger = groups.where("members > 1")
+    still = across(central, merged).select("a", "component").join(
+        larger.select("component").distinct(), "component", "left_semi")
+    opened = materialize(qualifying_groups(materialize(still, "open-queries"), larger.select("id", "component"),
+                                           documents, words, limit), "open-groups")
+    inside = (opened.join(larger.join(firsts, "id"), "component")
               .where("a <> id and n_shingles between least - 0.001 and most + 0.001")
-              .select("a", F.col("id").alias("b"), F.lit(0).alias("shared")))
-    more = compare(materialize(possible_links(inside, marks, limit), "group-pairs"), texts, words, limit)
-
-    # A text can resemble one that it never met, when other texts lead every part that the two share.
-    links = links.unionByName(more)
-    sharing = agree.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sharing_texts = materialize(documents.select("doc_id", "text").join(sharing, "doc_id", "left_semi"), "part-texts")
-    apart = apart_under_parts(sharing_texts, _groups(links, sharing), words, limit)
-    links = links.unionByName(compare(materialize(apart, "pairs-apart"), sharing_texts, words, limit))
+              .select("a", F.col("id").alias("b")))
+    links = links.unionByName(compare(materialize(inside, "member-pairs"), documents, words, limit))
 
     final = components(links).select(F.col("id").alias("first"), "component")
     return (classes.join(final, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
 
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose texts are in different groups."""
     group = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
     return pairs.join(group("a"), "a").join(group("b"), "b").where("a_group <> b_group")
 
 
-def _queries(across: DataFrame) -> DataFrame:
-    """Each text ``a`` with every other ``component`` that it met, from either side."""
-    return (across.select("a", F.col("b_group").alias("component"))
-            .union(across.select(F.col("b").alias("a"), F.col("a_group").alias("component"))).distinct())
-
-
-def _groups(links: DataFrame, involved: DataFrame) -> DataFrame:
-    """Component of every involved text, also of those without a link."""
-    found = components(links)
-    return materialize(involved.withColumnRenamed("doc_id", "id").join(found, "id", "left")
-                       .select("id", F.coalesce("component", "id").alias("component")), "groups")
+def grouped(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Component of every text ``id`` and how many members that has, also without a link."""
+    found = materialize(components(links), "components")
+    sizes = found.groupBy("component").agg(F.count("*").alias("members"))
+    return materialize(texts.select("id").distinct().join(found.join(sizes, "component"), "id", "left")
+                       .select("id", F.coalesce("component", "id").alias("component"),
+                               F.coalesce("members", F.lit(1)).alias("members")), "groups")
 
 
 def one_per_group(documents: DataFrame, **options) -> DataFrame:
