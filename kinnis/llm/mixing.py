@@ -108,6 +108,30 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
                          edge(F.col("before") + 1).alias("end"))
 
 
+def shuffle_key(doc_id: Column, size: Column, seed: int, chunks: int) -> Column:
+    """A document's place in the shuffled order of its source, as a sortable struct."""
+    order = F.xxhash64(F.lit(seed), doc_id)
+    return F.struct(F.pmod(F.shiftright(order, 20), F.lit(chunks)).alias("chunk"), order.alias("order"),
+                    doc_id.alias("doc_id"), size.alias("size"))
+
+
+def shuffled_places(documents: DataFrame, weights: tuple[float, ...], most: int,
+                    seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Every document with the words ``before`` it in its shuffled source; the targets; the number of chunks."""
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+    targets = materialize(source_targets(sized, weights, most).coalesce(1), "mix-targets")
+    # About as many chunks as documents per chunk, so neither grows with all documents.
+    chunks = math.isqrt(max(sized.count(), 1)) + 1
+    known = (sized.join(targets.select("source", "source_id", "source_size", "target"),
+                        sized["source"].eqNullSafe(targets["source"]))
+             .select("source_id", "source_size", "target",
+                     shuffle_key(F.col("doc_id"), F.col("size"), seed, chunks).alias("key")).select("*", "key.*"))
+    placed = materialize(
+        running_total(known, "source_id", "chunk", ["order", "doc_id", "size"], F.col("size"))
+        .withColumnRenamed("before", "begin").drop("sum", "order", "chunk"), "mix-places")
+    return placed, targets, chunks
+
+
 def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
         block_words: int = 1024, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Mix ``doc_id``, ``text`` and ``source``.
@@ -118,18 +142,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
     ``first_word`` on, ``words`` of them, in the order of ``slot`` and
     ``place``.
     """
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    targets = materialize(source_targets(sized, weights, most).coalesce(1), "mix-targets")
-    count = max(sized.count(), 1)
-    # About as many chunks as documents per chunk, so neither grows with all documents.
-    shuffled = F.xxhash64(F.lit(seed), "doc_id")
-    known = (sized.join(targets.select("source", "source_id", "source_size", "target"),
-                        sized["source"].eqNullSafe(targets["source"]))
-             .select("doc_id", "size", "source_id", "source_size", "target", shuffled.alias("order"))
-             .withColumn("chunk", F.pmod(F.shiftright("order", 20), F.lit(math.isqrt(count) + 1))))
-    placed = materialize(
-        running_total(known, "source_id", "chunk", ["order", "doc_id", "size"], F.col("size"))
-        .withColumnRenamed("before", "begin").drop("sum", "order", "chunk"), "mix-places")
+    placed, targets, _ = shuffled_places(documents, weights, most, seed)
     total = targets.agg(F.max("total")).first()[0] or 0
     slots = schedule(targets, -(-int(total) // block_words))
     # A slot's words may run over the end of the source: one row per round.
@@ -157,13 +170,26 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
     return result, mixed.select("slot", "place", "doc_id", "first_word", "words")
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
+                    seed: int = 1) -> DataFrame:
     """The documents with all their columns, each as often as the mix takes its first word.
 
-    Rows that share an id each appear as often as the most taken of them.
+    A source is taken from its start as often as its target holds it, and then
+    up to one last document.  So that document's place and the number of whole
+    rounds decide on every other one, and no text is shuffled.  Rows that
+    repeat an id and a size appear equally often.
     """
-    taken = mix(documents, **options)[0].where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = taken.select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    return (documents.join(times, documents["doc_id"] == F.col("_taken_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[documents[c] for c in documents.columns]))
+    placed, targets, chunks = shuffled_places(documents, weights, most, seed)
+    words = F.floor("target")
+    last = (placed.where((F.col("size") > 0) & (F.col("begin") < words % F.col("source_size")))
+            .groupBy("source_id").agg(F.max("key").alias("last")))
+    cuts = materialize(targets.where("source_size > 0").join(last, "source_id", "left")
+                       .select("source", F.floor(words / F.col("source_size")).cast("int").alias("rounds"), "last"),
+                       "mix-cuts")
+    # The documents' own columns stay in one struct, away from those made here.
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"),
+                            word_count(documents["text"]).alias("size"))
+    key = shuffle_key(F.col("row.doc_id"), F.col("size"), seed, chunks)
+    times = F.col("rounds") + F.coalesce((key <= F.col("last")).cast("int"), F.lit(0))
+    return (rows.where("size > 0").join(cuts, F.col("row.source").eqNullSafe(cuts["source"]))
+            .select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*"))

@@ -17,10 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-PIECE_CACHE = 800_000
+# Pieces are remembered until they fill about this many bytes; long ones are never kept.
+CACHE_BYTES = 96 << 20
+ENTRY_BYTES = 200
 LONGEST_CACHED = 64
 # Texts handled together hold about this many characters.
-GROUP_CHARS = 1 << 23
+GROUP_CHARS = 1 << 21
 # A special token of the vocabularies, which keeps joined pieces apart.
 BARRIER = "<|endoftext|>"
 # Marks a piece that no space precedes.
@@ -107,7 +109,7 @@ class PieceEncoder:
             yield from self._encode_group(group)
 
     def _encode_group(self, group: list[str]) -> Iterator[bytes]:
-        if len(self.known) > PIECE_CACHE:
+        if len(self.known) * ENTRY_BYTES > CACHE_BYTES:
             self.known.clear()
         # A text that holds the mark itself is encoded in one go.
         marked = [HEAD + t if HEAD not in t else "" for t in group]
@@ -119,6 +121,8 @@ class PieceEncoder:
             self._learn([pieces[i] for i in missing])
             for i in missing:
                 found[i] = self.known[pieces[i]]
+                if len(pieces[i]) > LONGEST_CACHED:
+                    del self.known[pieces[i]]
         odd = np.flatnonzero(np.fromiter((f is False for f in found), bool, len(found)))
         for i in odd:
             found[i] = b""

@@ -46,6 +46,10 @@ RUN = re.compile(r"(.)\1+")
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 # What may stand between the letters of a word: white space and symbols that are no look-alikes.
 GAP = "[^\\w" + re.escape("".join(c for c in LOOK_ALIKES if not c.isalnum())) + "]*+"
+# Long gaps (blanks, dotted leaders) read like one blank, and a letter repeated more often like four.
+LONG_GAP = re.compile(GAP.removesuffix("*+") + "{8,}+")
+BLANK = re.compile(r"\s")
+LONG_REPEAT = re.compile(r"(\w)\1{4,}+")
 # A lexicon entry starts a word or is one; word starts of these lengths are tried.
 STARTS = range(4, 9)
 WORD_CACHE = 1_000_000
@@ -145,7 +149,8 @@ def split_words(lexicon: dict[str, float]) -> re.Pattern | None:
 
 def pieces(text: str, restorer: Restorer, split: re.Pattern | None = None) -> set[str]:
     """Distinct lower-cased pieces between white space, and the words restored from several of them."""
-    text = text.lower()
+    text = LONG_GAP.sub(lambda gap: " " if BLANK.search(gap.group()) else gap.group(), text.lower())
+    text = LONG_REPEAT.sub(r"\1\1\1\1", text)
     found = set(text.split())
     for run in SPACED.finditer(text):
         found.update(restorer.words(run.group()))
