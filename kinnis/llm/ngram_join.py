@@ -6,9 +6,9 @@ threshold.  The join runs in five steps:
 1. Texts with equal sets are merged into classes; one text stands for each.
 2. Near copies form groups: each text is compared with the text that leads most
    of its MinHash bands, and groups that met are compared through one pair.
-3. Each set is sorted from rare to common shingles.  Two linked sets share one
-   of their first ``n - ceil(t * n) + 1``, so only those are indexed.  A text
-   that shares one with a larger group asks that group.
+3. Each set is sorted from rare to common shingles.  Two linked sets share at
+   least ``k`` of their first ``n - ceil(t * n) + k``, so only those are indexed.
+   A text that shares so many with a larger group asks that group.
 4. The asked group's centre is compared first.  If it differs too much, the
    token-group matrix bounds what the text can share with any member; only
    groups whose bound reaches the threshold are opened, and only members of
@@ -42,6 +42,8 @@ from kinnis.llm.shingles import MULTIPLIER, mixed, overlap, shingle_set
 SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, "
         "block int, counts binary")
 BANDS, BAND_ROWS = 8, 4
+# Linked sets have this many of their rarest shingles in common, or all they share if that is less.
+RARE_SHARED = 4
 # Shingles are counted in this many slots by hash, which are stored in blocks.
 SLOT_BITS, BLOCK_SLOTS = 22, 1 << 16
 # Hashes that a task gathers before it counts them.
@@ -52,11 +54,11 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     """One key per band of MinHash values; similar sets agree on most keys."""
     if not len(found):
         return np.zeros(0, np.int64)
-    odd = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    least = np.array([(found * m).min() for m in odd]).reshape(BANDS, BAND_ROWS)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(BAND_ROWS):
-        key = mixed(key * MULTIPLIER + least[:, row])
+    # The smallest hash of each equal stretch of all hashes; an empty stretch takes the next one's.
+    edges = np.arange(BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64((1 << 64) // (BANDS * BAND_ROWS))
+    least = found[np.searchsorted(found, edges) % len(found)].reshape(BANDS, BAND_ROWS)
+    odd = np.array([2 * row + 1 for row in range(BAND_ROWS)], np.uint64) * MULTIPLIER
+    key = mixed((mixed(least) * odd).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
     return key.view(np.int64)
 
 
@@ -142,7 +144,7 @@ def band_leaders(classes: DataFrame) -> DataFrame:
 
 
 def rare_shingles(documents: DataFrame, common: np.ndarray, words: int, threshold: Fraction) -> DataFrame:
-    """The rarest shingles of each set, so many that linked sets have one in common."""
+    """The rarest shingles of each set, so many that linked sets have ``RARE_SHARED`` in common."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +155,7 @@ def rare_shingles(documents: DataFrame, common: np.ndarray, words: int, threshol
                 # A smaller set links with equal ones only.
                 if n and n >= threshold * (n + 1):
                     token = (common[slots_of(found)].astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16))
-                    kept = n - -(-n * threshold.numerator // threshold.denominator) + 1
+                    kept = min(n, n - -(-n * threshold.numerator // threshold.denominator) + RARE_SHARED)
                     ids.append(doc)
                     sizes.append(n)
                     tokens.append(np.partition(token, kept - 1)[:kept].view(np.int64))
@@ -170,16 +172,19 @@ def asked_groups(rare: DataFrame, groups: DataFrame, threshold: Fraction) -> Dat
     Of two groups that share a rare shingle, the texts of the smaller one ask.
     """
     keys = rare.join(groups, "id").select(F.explode("tokens").alias("token"), "id", "n", "component", "members")
-    several = (keys.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("token"))
+    several = materialize(keys.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                          .where("low < high").select("token"), "several-groups")
     shared = materialize(keys.join(several, "token"), "shared-shingles")
     asked = shared.groupBy("token", "component", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     asked = asked.toDF("token", "other", "other_members", "least", "most")
     fits = ((F.col("n") * threshold.numerator <= F.col("most") * threshold.denominator)
             & (F.col("least") * threshold.numerator <= F.col("n") * threshold.denominator))
+    needed = F.ceil(F.col("n") * threshold.numerator / threshold.denominator - 1e-6)
     return materialize(shared.join(asked, "token")
                        .where((F.struct("members", "component") < F.struct("other_members", "other")) & fits)
-                       .select(F.col("id").alias("a"), F.col("other").alias("component")).distinct(), "group-queries")
+                       .groupBy(F.col("id").alias("a"), F.col("other").alias("component"), "n").agg(F.count("*").alias("common"))
+                       .where(F.col("common") >= F.least(F.lit(RARE_SHARED), needed)).select("a", "component"),
+                       "group-queries")
 
 
 def compare(pairs: DataFrame, documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
