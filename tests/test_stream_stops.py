@@ -1,5 +1,6 @@
 """Streams that stop during a write and run again, against plain Python over the whole tables."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -75,3 +76,22 @@ def test_results_survive_a_stop_in_each_write(spark, workdir, monkeypatch):
                                              max_files_per_trigger=None)
     run_with_stops(t.inquiries, "inquiry_id", f"{workdir}/again", newest, monkeypatch, (2, None, 1))
     assert newest_inquiries(spark, f"{workdir}/recent").collect() == reports.recent_inquiries(t).collect()
+
+
+def test_last_prices_survive_a_stop_in_each_write(spark, workdir, monkeypatch):
+    # Made up: three listings whose prices fall, rise or stay over six changes each, saved by two known users and an unknown one.
+    at = lambda day: dt.datetime(2025, 1, day)
+    prices = {1: [9, 8, 8, 7, 9, 5], 2: [5, 6, 7, 8, 9, 9], 3: [6, 5, 4, 3, 2, 1]}
+    changes = [(3 * i + p, p, series[i], at(i + 1)) for p, series in prices.items() for i in range(6)]
+    write_table(spark.createDataFrame(changes, "change_id long, property_id long, price int, changed_at timestamp_ntz"),
+                workdir, "asking_prices")
+    saved = [(1, 1, 1, at(1)), (2, 1, 1, at(3)), (3, 2, 3, at(4)), (4, 99, 3, at(1)), (5, 2, 2, at(1))]
+    write_table(spark.createDataFrame(saved, "favorite_id long, user_id long, property_id long, created_at timestamp_ntz"),
+                workdir, "favorites")
+    clone_tables(spark, sf_dir("sf0.001"), f"{workdir}/given", ["users"])
+    write_table(Tables(spark, f"{workdir}/given").users.where("user_id <= 2"), workdir, "users")
+    t = Tables(spark, workdir)
+    start = lambda: price_drop_alerts_stream(spark, f"{workdir}/landing", workdir, f"{workdir}/alerts", f"{workdir}/ckpt", None)
+    run_with_stops(t.asking_prices, "change_id", f"{workdir}/landing", start, monkeypatch, (1, 2, 3))
+    found = [tuple(r) for r in sent_alerts(spark, f"{workdir}/alerts").collect()]
+    assert sorted(found) == sorted(expected_alerts(t)) and len(found) == 6
