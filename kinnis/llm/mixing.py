@@ -108,41 +108,27 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
                          edge(F.col("before") + 1).alias("end"))
 
 
-def shuffle_key(doc_id: Column, size: Column, seed: int, chunks: int) -> Column:
-    """A document's place in the shuffled order of its source, as a sortable struct."""
-    order = F.xxhash64(F.lit(seed), doc_id)
-    return F.struct(F.pmod(F.shiftright(order, 20), F.lit(chunks)).alias("chunk"), order.alias("order"),
-                    doc_id.alias("doc_id"), size.alias("size"))
-
-
 def shuffled_places(documents: DataFrame, weights: tuple[float, ...], most: int,
-                    seed: int) -> tuple[DataFrame, DataFrame, int]:
-    """Every document with the words ``before`` it in its shuffled source; the targets; the number of chunks."""
+                    seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with the words ``before`` it in its shuffled source, and the targets."""
     sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, most).coalesce(1), "mix-targets")
     # About as many chunks as documents per chunk, so neither grows with all documents.
     chunks = math.isqrt(max(sized.count(), 1)) + 1
-    known = (sized.join(targets.select("source", "source_id", "source_size", "target"),
-                        sized["source"].eqNullSafe(targets["source"]))
-             .select("source_id", "source_size", "target",
-                     shuffle_key(F.col("doc_id"), F.col("size"), seed, chunks).alias("key")).select("*", "key.*"))
+    known = (sized.join(targets.select(F.col("source").alias("_source"), "source_id", "source_size", "target"),
+                        F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+             .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
+             .withColumn("chunk", F.pmod(F.shiftright("order", 20), F.lit(chunks))))
     placed = materialize(
         running_total(known, "source_id", "chunk", ["order", "doc_id", "size"], F.col("size"))
         .withColumnRenamed("before", "begin").drop("sum", "order", "chunk"), "mix-places")
-    return placed, targets, chunks
-
+    return placed, targets
 
-def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
-        block_words: int = 1024, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Mix ``doc_id``, ``text`` and ``source``.
 
-    Returns the documents and the mix.  Documents: doc_id, size, source_size,
-    target, taken (words the mix takes, repeats counted) and copies (how often
-    it takes the first word).  Mix: slot, doc_id, and the words from
-    ``first_word`` on, ``words`` of them, in the order of ``slot`` and
-    ``place``.
-    """
-    placed, targets, _ = shuffled_places(documents, weights, most, seed)
+def dealt_words(documents: DataFrame, weights: tuple[float, ...], most: int, block_words: int,
+                seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents in their shuffled sources, and the words that every slot of the mix takes from them."""
+    placed, targets = shuffled_places(documents, weights, most, seed)
     total = targets.agg(F.max("total")).first()[0] or 0
     slots = schedule(targets, -(-int(total) // block_words))
     # A slot's words may run over the end of the source: one row per round.
@@ -153,15 +139,30 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
               .select("slot", "source_id", "round", (F.greatest("start", round_) - round_).alias("left"),
                       (F.least("end", round_ + F.col("source_size")) - round_).alias("right")))
     grid = lambda a, b: F.sequence(F.floor(F.col(a) / block_words), F.floor((F.col(b) - 1) / block_words))
-    spans = (placed.where("size > 0").select("doc_id", "source_id", "begin", (F.col("begin") + F.col("size"))
-                                             .alias("finish"))
+    spans = (placed.where("size > 0").select("doc_id", "source", "size", "source_id", "begin",
+                                             (F.col("begin") + F.col("size")).alias("finish"))
              .withColumn("cell", F.explode(grid("begin", "finish"))))
     mixed = (pieces.withColumn("cell", F.explode(grid("left", "right"))).join(spans, ["source_id", "cell"])
              .withColumn("from", F.greatest("left", "begin")).withColumn("to", F.least("right", "finish"))
              # Both may share several cells; the one with the first common word counts.
              .where((F.col("from") < F.col("to")) & (F.col("cell") == F.floor(F.col("from") / block_words)))
-             .select("slot", "source_id", "begin", "doc_id", (F.col("round") * (1 << 40) + F.col("from")).alias("place"),
+             .select("slot", "source_id", "source", "begin", "doc_id", "size",
+                     (F.col("round") * (1 << 40) + F.col("from")).alias("place"),
                      (F.col("from") - F.col("begin")).alias("first_word"), (F.col("to") - F.col("from")).alias("words")))
+    return placed, mixed
+
+
+def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
+        block_words: int = 1024, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Mix ``doc_id``, ``text`` and ``source``.
+
+    Returns the documents and the mix.  Documents: doc_id, size, source_size,
+    target, taken (words the mix takes, repeats counted) and copies (how often
+    it takes the first word).  Mix: slot, doc_id, and the words from
+    ``first_word`` on, ``words`` of them, in the order of ``slot`` and
+    ``place``.
+    """
+    placed, mixed = dealt_words(documents, weights, most, block_words, seed)
     used = mixed.groupBy("source_id", "begin", "doc_id").agg(
         F.sum("words").alias("taken"), F.sum((F.col("first_word") == 0).cast("long")).alias("copies"))
     zero = lambda c: F.when(F.col("size") > 0, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("long").alias(c)
@@ -171,25 +172,24 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
-                    seed: int = 1) -> DataFrame:
-    """The documents with all their columns, each as often as the mix takes its first word.
+                    seed: int = 1, block_words: int = 1024) -> DataFrame:
+    """The documents with all their columns, once for each slot of the mix that takes their first word.
 
-    A source is taken from its start as often as its target holds it, and then
-    up to one last document.  So that document's place and the number of whole
-    rounds decide on every other one, and no text is shuffled.  Rows that
-    repeat an id and a size appear equally often.
+    The texts are shuffled once, to meet their slots.  Every partition then
+    holds its documents in the order of the mix, so sources alternate in each
+    file written from it.  Rows that repeat an id, a source and a size appear
+    equally often.
     """
-    placed, targets, chunks = shuffled_places(documents, weights, most, seed)
-    words = F.floor("target")
-    last = (placed.where((F.col("size") > 0) & (F.col("begin") < words % F.col("source_size")))
-            .groupBy("source_id").agg(F.max("key").alias("last")))
-    cuts = materialize(targets.where("source_size > 0").join(last, "source_id", "left")
-                       .select("source", F.floor(words / F.col("source_size")).cast("int").alias("rounds"), "last"),
-                       "mix-cuts")
+    _, mixed = dealt_words(documents, weights, most, block_words, seed)
+    keys = ["doc_id", "source", "size"]
+    slots = (mixed.where("first_word = 0").groupBy(*keys, "begin")
+             .agg(F.collect_list(F.struct("slot", "place")).alias("slots"))
+             .groupBy(*keys).agg(F.min_by("slots", "begin").alias("slots")))
     # The documents' own columns stay in one struct, away from those made here.
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"),
-                            word_count(documents["text"]).alias("size"))
-    key = shuffle_key(F.col("row.doc_id"), F.col("size"), seed, chunks)
-    times = F.col("rounds") + F.coalesce((key <= F.col("last")).cast("int"), F.lit(0))
-    return (rows.where("size > 0").join(cuts, F.col("row.source").eqNullSafe(cuts["source"]))
-            .select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*"))
+                            word_count(documents["text"]).alias("words")).where("words > 0")
+    same = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+            & (F.col("words") == F.col("size")))
+    # The side without texts is the one to be held in memory.
+    return (rows.join(slots.hint("shuffle_hash"), same).select("row", F.explode("slots").alias("at"))
+            .sortWithinPartitions("at").select("row.*"))

@@ -72,3 +72,17 @@ def test_texts_with_a_common_passage_stay_apart_and_near_copies_meet(spark):
     found = ngram_join.similarity_join(spark.createDataFrame(rows, "doc_id long, text string"), 4, "0.85")
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: find(i) for i in sets}
     assert found.where(F.col("doc_id") < 150).where("doc_id = component_id").count() == 150
+
+
+def test_mixed_documents_follow_the_schedule(spark):
+    draw = random.Random(6)
+    rows = [(i, "w " * draw.randrange(1, 90), draw.choice(["a", "b", "c", None])) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix(docs, block_words=64)[1].where("first_word = 0").orderBy("slot", "place").collect()
+    found = mixing.mixed_documents(docs, block_words=64).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    parts = {}
+    for r in found:
+        parts.setdefault(r["part"], []).append(r["doc_id"])
+    assert len(found) == len(mix)
+    for ids in parts.values():
+        assert ids == [r["doc_id"] for r in mix if r["doc_id"] in set(ids)]
