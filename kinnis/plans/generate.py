@@ -6,7 +6,8 @@ time give identical rows at any partition count, and a generator scales with
 the cluster instead of a single loop.  Parent keys are drawn uniformly among
 keys that *exist*: parents are numbered 0..P-1 in key order and a drawn
 position is joined back to its key, so gaps in the parent ids never produce
-orphans.
+orphans.  Only row indexes and positions go through these joins; the other
+columns are drawn afterwards, so no generated text is shuffled.
 """
 
 from __future__ import annotations
@@ -219,21 +220,24 @@ def gen_inquiries(spark: SparkSession, users: DataFrame | KeyIndex,
     if u_count == 0 or p_count == 0:
         raise ValueError("cannot generate inquiries without users and listings")
     i = F.col("id") + F.lit(salt)
+    agent = draw_optional(0.2, draw_int(0, u_count - 1, seed, "inquiries.agent", i),
+                          seed, "inquiries.has_agent", i)
     rows = spark.range(n).select(
-        (F.col("id") + F.lit(start)).alias("inquiry_id"),
+        "id",
         draw_int(0, u_count - 1, seed, "inquiries.user", i).alias("__user_pos"),
         draw_int(0, p_count - 1, seed, "inquiries.property", i).alias("__prop_pos"),
-        draw_optional(0.2, draw_int(0, u_count - 1, seed, "inquiries.agent", i),
-                      seed, "inquiries.has_agent", i).alias("__agent_pos"),
-        draw_sentences(2, WORDS, seed, "inquiries.message", i).alias("message"),
-        F.lit(None).cast("string").alias("phone_number"),
-        draw_past(YEAR_SECONDS, as_of_literal(as_of), seed, "inquiries.sent", i)
-        .alias("inquiry_at"))
+        # Rows without an agent get positions that nobody holds, each its own, so they don't meet in one task.
+        F.coalesce(agent, -1 - F.col("id")).alias("__agent_pos"))
     rows = _pick(rows, "__user_pos", u_index, "user_id", "user_id")
     rows = _pick(rows, "__prop_pos", p_index, "property_id", "property_id")
     agents = u_index.select(F.col("__pos").alias("__agent_pos"), F.col("user_id").alias("agent_id"))
     rows = rows.join(agents, "__agent_pos", "left").drop("__agent_pos")
-    return rows.select(*S.INQUIRIES.columns)
+    return rows.select(
+        (F.col("id") + F.lit(start)).alias("inquiry_id"), "user_id", "property_id", "agent_id",
+        draw_sentences(2, WORDS, seed, "inquiries.message", i).alias("message"),
+        F.lit(None).cast("string").alias("phone_number"),
+        draw_past(YEAR_SECONDS, as_of_literal(as_of), seed, "inquiries.sent", i)
+        .alias("inquiry_at")).select(*S.INQUIRIES.columns)
 
 
 def gen_users(spark: SparkSession, existing: DataFrame, n: int = DEFAULT_ROWS,

@@ -9,6 +9,8 @@ from kinnis.plans import quality
 from kinnis.plans.loads import plan_user_signups
 from kinnis.sources.tables import Tables, write_table
 
+from .test_plans import plan_of
+
 AS_OF = "2025-07-01 00:00:00"
 
 
@@ -87,3 +89,12 @@ def test_favorites_fail_beyond_possible_pairs(spark, generated):
     with pytest.raises(ValueError):
         G.gen_favorites(spark, users, props, 7)
     assert G.gen_favorites(spark, users, props, 6).count() == 6
+
+
+@pytest.mark.parametrize("table, text", [("inquiries", "message")])
+def test_generated_texts_are_not_shuffled(spark, table, text):
+    users, listings = spark.range(50).toDF("user_id"), spark.range(50).toDF("property_id")
+    rows = (G.gen_properties(spark, users, 100) if table == "properties"
+            else G.gen_inquiries(spark, users, listings, 100))
+    above, joins = plan_of(rows, "extended").split("== Optimized Logical Plan ==")[1].split("\n+- Join", 1)
+    assert f"AS {text}#" in above and f"{text}#" not in joins.split("== Physical Plan ==")[0]
