@@ -108,9 +108,10 @@ def gen_properties(spark: SparkSession, users: DataFrame | KeyIndex, n: int = DE
     if count == 0:
         raise ValueError("cannot generate listings: users is empty")
     i = F.col("id") + F.lit(salt)
-    rows = spark.range(n).select(
-        (F.col("id") + F.lit(start)).alias("property_id"),
-        draw_int(0, count - 1, seed, "properties.owner", i).alias("__owner_pos"),
+    rows = spark.range(n).select("id", draw_int(0, count - 1, seed, "properties.owner", i).alias("__owner_pos"))
+    rows = _pick(rows, "__owner_pos", index, "user_id", "owner_id")
+    return rows.select(
+        (F.col("id") + F.lit(start)).alias("property_id"), "owner_id",
         F.concat(draw_choice(STREETS, seed, "properties.street", i), F.lit(" "),
                  draw_choice(STREET_KINDS, seed, "properties.kind", i), F.lit(" "),
                  draw_int(1, 200, seed, "properties.number", i).cast("string")).alias("address"),
@@ -126,9 +127,8 @@ def gen_properties(spark: SparkSession, users: DataFrame | KeyIndex, n: int = DE
         draw_past(2 * YEAR_SECONDS, as_of_literal(as_of), seed, "properties.listed", i)
         .alias("listing_at"),
         draw_choice(S.STATUS_VALUES, seed, "properties.status", i).alias("status"),
-        draw_choice(S.PROPERTY_TYPE_VALUES, seed, "properties.type", i).alias("property_type"))
-    rows = _pick(rows, "__owner_pos", index, "user_id", "owner_id")
-    return rows.select(*S.PROPERTIES.columns)
+        draw_choice(S.PROPERTY_TYPE_VALUES, seed, "properties.type", i).alias("property_type")
+    ).select(*S.PROPERTIES.columns)
 
 
 def gen_property_images(spark: SparkSession, properties: DataFrame | KeyIndex,

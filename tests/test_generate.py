@@ -91,7 +91,7 @@ def test_favorites_fail_beyond_possible_pairs(spark, generated):
     assert G.gen_favorites(spark, users, props, 6).count() == 6
 
 
-@pytest.mark.parametrize("table, text", [("inquiries", "message")])
+@pytest.mark.parametrize("table, text", [("properties", "description"), ("inquiries", "message")])
 def test_generated_texts_are_not_shuffled(spark, table, text):
     users, listings = spark.range(50).toDF("user_id"), spark.range(50).toDF("property_id")
     rows = (G.gen_properties(spark, users, 100) if table == "properties"
