@@ -97,7 +97,8 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
             .withColumn("__kuser", fold("username"))
             .withColumn("__kemail", fold("email")))
     reqs = _materialize(reqs)
-    valid = reqs.where("__valid").drop("__valid")
+    # Only the keys go through the rounds; the accepted requests get their other columns back at the end.
+    valid = reqs.where("__valid").select("seq", "__kuser", "__kemail")
     taken = _taken_by_batch(_user_taken(users), valid, USER_KEYS)
     free = drop_taken(valid, USER_KEYS, taken)
     winners = first_wins(free, "seq", USER_KEYS)
@@ -106,8 +107,9 @@ def plan_user_signups(signups: DataFrame, users: DataFrame) -> tuple[DataFrame,
     reasons = taken_reason(losers, "seq", USER_KEYS, taken, accepted, USER_REASONS)
     rejected = (reqs.where(~F.col("__valid")).select("seq", F.lit("invalid").alias("reason"))
                 .unionByName(reasons.select("seq", "reason")))
-    out = accepted.select("seq", "user_id", "username", "email", "password_hash",
-                          "phone_number", to_seconds("created_at").alias("created_at"))
+    out = (accepted.select("seq", "user_id").join(reqs, "seq")
+           .select("seq", "user_id", "username", "email", "password_hash",
+                   "phone_number", to_seconds("created_at").alias("created_at")))
     return out, rejected
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinnis import schema as S
 from kinnis.plans import generate as G
-from kinnis.plans import quality
+from kinnis.plans import loads, quality
 from kinnis.plans.loads import plan_user_signups
 from kinnis.sources.tables import Tables, write_table
 
@@ -98,3 +98,11 @@ def test_generated_texts_are_not_shuffled(spark, table, text):
             else G.gen_inquiries(spark, users, listings, 100))
     above, joins = plan_of(rows, "extended").split("== Optimized Logical Plan ==")[1].split("\n+- Join", 1)
     assert f"AS {text}#" in above and f"{text}#" not in joins.split("== Physical Plan ==")[0]
+
+
+def test_only_keys_go_through_the_sign_up_rounds(spark, monkeypatch):
+    seen, first_wins = [], loads.first_wins
+    monkeypatch.setattr(loads, "first_wins", lambda rows, *more: seen.append(set(rows.columns)) or first_wins(rows, *more))
+    users = G.gen_users(spark, spark.createDataFrame([], S.USERS.schema), 100)
+    assert seen == [{"seq", "__kuser", "__kemail"}]
+    assert users.columns == S.USERS.columns and users.where("password_hash is null").isEmpty()
