@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kinnis.llm import chat_repair, embedding_dedup, mixing, ngram_join, packing, token_files
+from kinnis.llm import chat_repair, embedding_dedup, mixing, ngram_join, packing, token_files, tokens
 from kinnis.llm.components import components
 from kinnis.llm.huffman import Codebook, code_lengths
 from kinnis.llm.tokens import PieceEncoder
@@ -66,6 +66,24 @@ def test_pieces_encode_like_whole_texts(byte_tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_known_words_are_bounded_and_not_encoded_again(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 60)
+    monkeypatch.setattr(tokens, "CALL_PIECES", 7)
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 150)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["Über", "river", "x"]) + rng.choice("abcdefghijk") * rng.randint(0, 4)
+                      + rng.choice(["", ".", "!?"]) for _ in range(9)) for _ in range(200)]
+    for path in (byte_tokenizer, byte_tokenizer.replace("byte_bpe_50k", "word_bpe_49k")):
+        whole, encoder = Tokenizer.from_file(path), PieceEncoder(path)
+        for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+            assert 0 < len(encoder.known[0]) <= 60
+        encoder = PieceEncoder(path)
+        first = list(encoder.encode_all(texts[:1]))
+        monkeypatch.setattr(encoder, "_learn_words", None)
+        assert list(encoder.encode_all(texts[:1])) == first
+
+
 def test_token_files_round_trip(spark, odd_documents, no_documents, byte_tokenizer, workdir):
     token_files.write_token_files(odd_documents, f"{workdir}/a", byte_tokenizer, 2)
     whole, start = Tokenizer.from_file(byte_tokenizer), 0
