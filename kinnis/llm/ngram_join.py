@@ -8,7 +8,8 @@ threshold.  The join runs in five steps:
    of its MinHash bands, and groups that met are compared through one pair.
 3. Each set is sorted from rare to common shingles.  Two linked sets share at
    least ``k`` of their first ``n - ceil(t * n) + k``, so only those are indexed.
-   A text that shares so many with a larger group asks that group.
+   A text that shares so many with a larger group asks that group, unless too
+   many of the rare shingles on both sides are in no other group.
 4. The asked group's centre is compared first.  If it differs too much, the
    token-group matrix bounds what the text can share with any member; only
    groups whose bound reaches the threshold are opened, and only members of
@@ -32,7 +33,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinnis.llm.common import materialize
@@ -172,14 +173,23 @@ def asked_groups(rare: DataFrame, groups: DataFrame, threshold: Fraction) -> Dat
     Of two groups that share a rare shingle, the texts of the smaller one ask.
     """
     keys = rare.join(groups, "id").select(F.explode("tokens").alias("token"), "id", "n", "component", "members")
-    several = materialize(keys.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                          .where("low < high").select("token"), "several-groups")
-    shared = materialize(keys.join(several, "token"), "shared-shingles")
-    asked = shared.groupBy("token", "component", "members").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asked = asked.toDF("token", "other", "other_members", "least", "most")
-    fits = ((F.col("n") * threshold.numerator <= F.col("most") * threshold.denominator)
-            & (F.col("least") * threshold.numerator <= F.col("n") * threshold.denominator))
+    # A window moves the many shingles once; counting them first and joining would move them twice.
+    same = Window.partitionBy("token")
+    shared = materialize(keys.withColumn("low", F.min("component").over(same))
+                         .withColumn("high", F.max("component").over(same))
+                         .where("low < high").drop("low", "high"), "shared-shingles")
     needed = F.ceil(F.col("n") * threshold.numerator / threshold.denominator - 1e-6)
+    # Of two texts, the one whose rare shingles end first shares all it can among these: no more than
+    # its common shingles and those rare ones that another group has too.
+    reach = shared.groupBy("id", "n").agg((F.greatest(F.lit(0), needed - RARE_SHARED) + F.count("*")).alias("reach"))
+    shared = shared.join(reach, ["id", "n"])
+    asked = (shared.groupBy("token", "component", "members")
+             .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("other_reach"))
+             .withColumnsRenamed({"component": "other", "members": "other_members"}))
+    fits = ((F.col("n") * threshold.numerator <= F.col("most") * threshold.denominator)
+            & (F.col("least") * threshold.numerator <= F.col("n") * threshold.denominator)
+            & (F.greatest("reach", "other_reach") * (threshold.numerator + threshold.denominator)
+               >= (F.col("n") + F.col("least")) * threshold.numerator))
     return materialize(shared.join(asked, "token")
                        .where((F.struct("members", "component") < F.struct("other_members", "other")) & fits)
                        .groupBy(F.col("id").alias("a"), F.col("other").alias("component"), "n").agg(F.count("*").alias("common"))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -182,6 +183,22 @@ def test_similarity_join_of_one_large_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_copies_below_the_threshold_do_not_ask_each_other(spark):
+    """Copies of one text, each changed at four places of its own, share only the rare shingles of that text."""
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(40):
+        copy = list(base)
+        for place in range(4):
+            copy[5 + i % 30 + 35 * place] = f"x{i}p{place}"
+        rows.append((i, " ".join(copy)))
+    documents, limit = spark.createDataFrame(rows, "doc_id long, text string"), Fraction("0.85")
+    _, common = ngram_join.shingle_sets(documents, 4)
+    rare = ngram_join.rare_shingles(documents, common, 4, limit)
+    alone = documents.selectExpr("doc_id id", "doc_id component", "1L members")
+    assert ngram_join.asked_groups(rare, alone, limit).count() == 0
+
+
 def test_similarity_join_of_short_texts_that_resemble_no_leader(spark):
     """Of many copies of a short text, each changed at one word, only those changed at the same word link."""
     rng = random.Random(21)
