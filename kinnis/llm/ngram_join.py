@@ -8,8 +8,8 @@ threshold.  The join runs in five steps:
    of its MinHash bands, and groups that met are compared through one pair.
 3. Each set is sorted from rare to common shingles.  Two linked sets share at
    least ``k`` of their first ``n - ceil(t * n) + k``, so only those are indexed.
-   A text that shares so many with a larger group asks that group, unless too
-   many of the rare shingles on both sides are in no other group.
+   A text that shares so many with a larger group asks that group, unless they
+   come too late in either set for texts of these sizes.
 4. The asked group's centre is compared first.  If it differs too much, the
    token-group matrix bounds what the text can share with any member; only
    groups whose bound reaches the threshold are opened, and only members of
@@ -145,7 +145,7 @@ def band_leaders(classes: DataFrame) -> DataFrame:
 
 
 def rare_shingles(documents: DataFrame, common: np.ndarray, words: int, threshold: Fraction) -> DataFrame:
-    """The rarest shingles of each set, so many that linked sets have ``RARE_SHARED`` in common."""
+    """The rarest shingles of each set, rarest first, so many that linked sets have ``RARE_SHARED`` in common."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,41 +159,50 @@ def rare_shingles(documents: DataFrame, common: np.ndarray, words: int, threshol
                     kept = min(n, n - -(-n * threshold.numerator // threshold.denominator) + RARE_SHARED)
                     ids.append(doc)
                     sizes.append(n)
-                    tokens.append(np.partition(token, kept - 1)[:kept].view(np.int64))
+                    tokens.append(np.sort(np.partition(token, kept - 1)[:kept]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists(tokens)], ["id", "n", "tokens"])
 
-    return materialize(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-                       .mapInArrow(read, "id long, n long, tokens array<long>"), "rare-shingles")
+    return (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(read, "id long, n long, tokens array<long>"))
 
 
 def asked_groups(rare: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Texts ``a`` with each other ``component`` that may hold a similar text.
 
     Of two groups that share a rare shingle, the texts of the smaller one ask.
+    Similar sets have their first common shingles early in both, and the earlier
+    the larger the other set is.  So the place of a shingle gives the size of the
+    ``largest`` set that can be similar and have it among the first in common.
     """
-    keys = rare.join(groups, "id").select(F.explode("tokens").alias("token"), "id", "n", "component", "members")
+    part, whole = threshold.numerator, threshold.denominator
+    keys = (rare.join(groups, "id")
+            .select(F.posexplode("tokens").alias("place", "token"), "id", "n", "component", "members"))
     # A window moves the many shingles once; counting them first and joining would move them twice.
     same = Window.partitionBy("token")
     shared = materialize(keys.withColumn("low", F.min("component").over(same))
                          .withColumn("high", F.max("component").over(same))
                          .where("low < high").drop("low", "high"), "shared-shingles")
-    needed = F.ceil(F.col("n") * threshold.numerator / threshold.denominator - 1e-6)
-    # Of two texts, the one whose rare shingles end first shares all it can among these: no more than
-    # its common shingles and those rare ones that another group has too.
-    reach = shared.groupBy("id", "n").agg((F.greatest(F.lit(0), needed - RARE_SHARED) + F.count("*")).alias("reach"))
-    shared = shared.join(reach, ["id", "n"])
-    asked = (shared.groupBy("token", "component", "members")
-             .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("other_reach"))
+    needed = F.least(F.lit(RARE_SHARED), F.ceil(F.col("n") * part / whole - 1e-6))
+    late = F.greatest(F.lit(0), F.col("place") + 1 - RARE_SHARED)
+    # A similar text has several shingles in common, so the last of these limits its size for all.
+    of_text = (Window.partitionBy("id", "n").orderBy(F.desc("largest"))
+               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    usable = (shared.withColumn("largest", F.floor((F.col("n") * whole - late * (part + whole)) / part))
+              .withColumn("several", F.nth_value("largest", RARE_SHARED).over(of_text))
+              .withColumn("largest", F.when(needed < RARE_SHARED, F.col("largest"))
+                          .when(F.col("several").isNotNull(), F.least("largest", "several")))
+              .where(F.col("largest") * whole >= F.col("n") * part)
+              .select("token", "id", "n", "component", "members", "largest"))
+    usable = materialize(usable, "usable-shingles").repartition("token")
+    asked = (usable.groupBy("token", "component", "members")
+             .agg(F.min("n").alias("least"), F.max("largest").alias("other_largest"))
              .withColumnsRenamed({"component": "other", "members": "other_members"}))
-    fits = ((F.col("n") * threshold.numerator <= F.col("most") * threshold.denominator)
-            & (F.col("least") * threshold.numerator <= F.col("n") * threshold.denominator)
-            & (F.greatest("reach", "other_reach") * (threshold.numerator + threshold.denominator)
-               >= (F.col("n") + F.col("least")) * threshold.numerator))
-    return materialize(shared.join(asked, "token")
+    fits = (F.col("least") <= F.col("largest")) & (F.col("n") <= F.col("other_largest"))
+    return materialize(usable.join(asked, "token")
                        .where((F.struct("members", "component") < F.struct("other_members", "other")) & fits)
                        .groupBy(F.col("id").alias("a"), F.col("other").alias("component"), "n").agg(F.count("*").alias("common"))
-                       .where(F.col("common") >= F.least(F.lit(RARE_SHARED), needed)).select("a", "component"),
+                       .where(F.col("common") >= needed).select("a", "component"),
                        "group-queries")
 
 

@@ -199,6 +199,23 @@ def test_copies_below_the_threshold_do_not_ask_each_other(spark):
     assert ngram_join.asked_groups(rare, alone, limit).count() == 0
 
 
+def test_copies_with_many_changes_ask_no_copies_with_few(spark):
+    """A text whose rarest shingles are its own is compared with none of the many texts that share the later ones."""
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(40):
+        copy = list(base)
+        for place in range(2 if i < 20 else 4):
+            copy[5 + i % 30 + 35 * place] = f"x{i}p{place}"
+        rows.append((i, " ".join(copy)))
+    documents, limit = spark.createDataFrame(rows, "doc_id long, text string"), Fraction("0.85")
+    _, common = ngram_join.shingle_sets(documents, 4)
+    rare = ngram_join.rare_shingles(documents, common, 4, limit)
+    alone = documents.selectExpr("doc_id id", "doc_id component", "1L members")
+    asked = ngram_join.asked_groups(rare, alone, limit)
+    assert asked.where("a >= 20 or component >= 20").count() == 0
+
+
 def test_similarity_join_of_short_texts_that_resemble_no_leader(spark):
     """Of many copies of a short text, each changed at one word, only those changed at the same word link."""
     rng = random.Random(21)
